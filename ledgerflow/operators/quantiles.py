@@ -46,16 +46,20 @@ def exact_quantiles(
     value: str,
     fractions: Sequence[Fraction],
     rules: QuantileRules = DEFAULT_RULES.quantiles,
+    payload: str | None = None,
 ) -> DataFrame:
     """Per group: ``n`` and, for fraction i, ``q{i}_low`` / ``q{i}_high`` (the values at ranks
     floor and ceil of q(n-1), 0-based) and ``q{i}_weight`` (the fractional part of q(n-1)).
 
     The interpolated quantile is ``low + weight * (high - low)``.  NULL values are ignored;
-    groups without values are absent.
+    groups without values are absent.  With ``payload`` (a column equal on rows with equal
+    values, such as a display form of the value), ``q{i}_low_payload`` and
+    ``q{i}_high_payload`` carry it for the two order statistics.
     """
     groups = list(groups)
     v = F.col(value)
-    present = values.select(*groups, v.alias("_v")).where(F.col("_v").isNotNull())
+    p = F.col(payload) if payload else F.lit(None)
+    present = values.select(*groups, v.alias("_v"), p.alias("_p")).where(F.col("_v").isNotNull())
 
     sketch_points: list[float] = []
     for k, m in fractions:
@@ -90,9 +94,9 @@ def exact_quantiles(
         F.array(*[F.when(inside(i), F.lit(i)) for i in range(len(fractions))]), lambda x: x.isNotNull()
     )
     hist = (
-        tagged.select(*groups, "_v", F.explode(which).alias("_i"))
+        tagged.select(*groups, "_v", "_p", F.explode(which).alias("_i"))
         .groupBy(*groups, "_i", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.max("_p").alias("_p"))
     )
     meta = bounds.join(below, groups, "inner")
     pick_rf = F.element_at(F.array(*[F.col(f"_rf{i}") for i in range(len(fractions))]), F.col("_i") + 1)
@@ -103,6 +107,7 @@ def exact_quantiles(
         *groups,
         "_i",
         "_v",
+        "_p",
         "_c",
         pick_rf.alias("_rf"),
         pick_rc.alias("_rc"),
@@ -113,6 +118,8 @@ def exact_quantiles(
     found = ranked.groupBy(*groups, "_i").agg(
         F.max(F.when(covers_f, F.col("_v"))).alias("_low"),
         F.max(F.when(covers_c, F.col("_v"))).alias("_high"),
+        F.max(F.when(covers_f, F.col("_p"))).alias("_low_p"),
+        F.max(F.when(covers_c, F.col("_p"))).alias("_high_p"),
     )
     wide = found.groupBy(*groups).agg(
         *[
@@ -121,6 +128,8 @@ def exact_quantiles(
             for agg in (
                 F.max(F.when(F.col("_i") == i, F.col("_low"))).alias(f"q{i}_low"),
                 F.max(F.when(F.col("_i") == i, F.col("_high"))).alias(f"q{i}_high"),
+                F.max(F.when(F.col("_i") == i, F.col("_low_p"))).alias(f"q{i}_low_payload"),
+                F.max(F.when(F.col("_i") == i, F.col("_high_p"))).alias(f"q{i}_high_payload"),
             )
         ]
     )
@@ -134,6 +143,8 @@ def exact_quantiles(
             .alias(f"q{i}_low")
         )
         checks.append(F.col(f"q{i}_high"))
+        if payload:
+            checks += [F.col(f"q{i}_low_payload"), F.col(f"q{i}_high_payload")]
         checks.append(
             (F.expr(f"((n - 1) * {k}) % {m}").cast("double") / float(m)).alias(f"q{i}_weight")
         )

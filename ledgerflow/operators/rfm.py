@@ -105,32 +105,43 @@ def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date]) -> DataFra
 
 
 def _metric_values(metrics: DataFrame) -> DataFrame:
-    """Long form (as_of, metric, value) with every metric's ranking value as decimal(38,18)."""
+    """Long form (as_of, metric, value, display): the ranking value as decimal(38,18) and the
+    metric as reported (a double; equal ranking values have equal display values)."""
     value = F.explode(
         F.array(
             *[
-                F.struct(F.lit(m).alias("metric"), F.col(RANK_COLUMN[m]).cast("decimal(38,18)").alias("value"))
+                F.struct(
+                    F.lit(m).alias("metric"),
+                    F.col(RANK_COLUMN[m]).cast("decimal(38,18)").alias("value"),
+                    F.col(m).cast("double").alias("display"),
+                )
                 for m in METRICS
             ]
         )
     )
-    return metrics.select("as_of", value.alias("_mv")).select("as_of", "_mv.metric", "_mv.value")
+    return metrics.select("as_of", value.alias("_mv")).select(
+        "as_of", "_mv.metric", "_mv.value", "_mv.display"
+    )
 
 
 def tertile_points(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quantiles) -> DataFrame:
     """Per (as_of, metric): n, the order statistics around both tertile positions and weights."""
-    return exact_quantiles(_metric_values(metrics), ["as_of", "metric"], "value", TERTILES, rules)
+    return exact_quantiles(
+        _metric_values(metrics), ["as_of", "metric"], "value", TERTILES, rules, payload="display"
+    )
 
 
 def tertile_edges(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quantiles) -> DataFrame:
-    """The two exact interpolated tertile edges of each metric (spend in dollars)."""
+    """The two exact interpolated tertile edges of each metric, in the metric's own unit.
+
+    Interpolates between the reported (double) values of the two order statistics.
+    """
     pts = tertile_points(metrics, rules)
-    unit = F.when(F.col("metric") == "monetary_avg", F.lit(100.0)).otherwise(F.lit(1.0))
     return pts.select(
         "as_of",
         "metric",
-        (interpolate("q0_low", "q0_high", "q0_weight") / unit).alias("lower_edge"),
-        (interpolate("q1_low", "q1_high", "q1_weight") / unit).alias("upper_edge"),
+        interpolate("q0_low_payload", "q0_high_payload", "q0_weight").alias("lower_edge"),
+        interpolate("q1_low_payload", "q1_high_payload", "q1_weight").alias("upper_edge"),
     )
 
 

@@ -106,7 +106,11 @@ def write_csv_folder(df: DataFrame, folder: str) -> str:
     Every column is written as text.  An empty frame still yields a header-only file.
     """
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    text.write.mode("errorifexists").option("header", True).option(
-        "emptyValue", ""
-    ).csv(folder)
+    (
+        text.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(folder)
+    )
     return folder
