@@ -114,3 +114,46 @@ def write_csv_folder(df: DataFrame, folder: str) -> str:
         .csv(folder)
     )
     return folder
+
+
+def _batch_parts(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Committed part folder per micro-batch id (the first committed attempt wins)."""
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return {}
+    parts: dict[int, str] = {}
+    for status in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("batch=")):
+            continue
+        if not fs.exists(status.getPath().suffix("/_SUCCESS")):
+            continue
+        batch = int(name[len("batch="):].split(".")[0])
+        parts.setdefault(batch, status.getPath().toString())
+    return parts
+
+
+def write_batch_part(df: DataFrame, table_dir: str, batch_id: int) -> bool:
+    """Write one micro-batch's rows as a part of a table, once.
+
+    A replayed batch (after a restart) finds its committed part and writes nothing, so the
+    table never holds a batch twice; an attempt that died before committing is ignored by
+    readers and superseded by a fresh attempt folder.
+    """
+    spark = df.sparkSession
+    if batch_id in _batch_parts(spark, table_dir):
+        return False
+    target = f"{table_dir.rstrip('/')}/batch={batch_id:012d}.{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(target)
+    return True
+
+
+def read_batch_parts(
+    spark: SparkSession, table_dir: str, schema, before: int | None = None
+) -> DataFrame:
+    """The committed parts of a batch-written table (optionally only batches before one)."""
+    parts = _batch_parts(spark, table_dir)
+    paths = [p for b, p in sorted(parts.items()) if before is None or b < before]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
