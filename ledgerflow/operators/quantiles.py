@@ -6,8 +6,9 @@ buffer, which is fine for a day count but not for a per-account mean with one va
 account.  Here each group is first bracketed with a ``percentile_approx`` sketch (a
 combinable aggregate whose rank error is at most n / accuracy), values below the bracket are
 only counted, and only the values inside the bracket are ranked, in a window partitioned by
-(group, quantile).  A bracket holds about 2 * (halfwidth + 1 / accuracy) * n values; groups
-with at most ``exact_full_limit`` values skip the sketch and rank all their values.
+(group, quantile).  A bracket holds about 2 * (halfwidth + 1 / accuracy) * n values.  When no
+group has more than ``exact_full_limit`` values (checked with one small aggregate), the sketch
+is skipped and each group is ranked whole from its value histogram.
 
 If a bracket ever failed to contain its rank the job stops with an error instead of
 returning a wrong value; with the sketch's guarantee that cannot happen for n above the limit.
@@ -60,6 +61,9 @@ def exact_quantiles(
     v = F.col(value)
     p = F.col(payload) if payload else F.lit(None)
     present = values.select(*groups, v.alias("_v"), p.alias("_p")).where(F.col("_v").isNotNull())
+    largest = present.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if (largest or 0) <= rules.exact_full_limit:
+        return _ranked_whole(present, groups, fractions, payload is not None)
 
     sketch_points: list[float] = []
     for k, m in fractions:
@@ -151,6 +155,36 @@ def exact_quantiles(
     return out.select(*groups, "n", *checks)
 
 
+def _ranked_whole(present: DataFrame, groups: list[str], fractions, with_payload: bool) -> DataFrame:
+    """Order statistics of groups small enough to rank whole: a value histogram per group,
+    then one windowed pass (partitioned by group) for the running counts."""
+    hist = present.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_p").alias("_p"))
+    by_group = Window.partitionBy(*groups)
+    before = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = hist.select(
+        *groups,
+        "_v",
+        "_p",
+        "_c",
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_start"),
+        F.sum("_c").over(by_group).alias("n"),
+    )
+    aggs = [F.max("n").alias("n")]
+    for i, fraction in enumerate(fractions):
+        k, m = fraction
+        for side, rank in (("low", _rank_floor("n", fraction)), ("high", _rank_ceil("n", fraction))):
+            covers = (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
+            aggs.append(F.max(F.when(covers, F.col("_v"))).alias(f"q{i}_{side}"))
+            if with_payload:
+                aggs.append(F.max(F.when(covers, F.col("_p"))).alias(f"q{i}_{side}_payload"))
+    found = ranked.groupBy(*groups).agg(*aggs)
+    weights = [
+        (F.expr(f"((n - 1) * {k}) % {m}").cast("double") / float(m)).alias(f"q{i}_weight")
+        for i, (k, m) in enumerate(fractions)
+    ]
+    return found.select("*", *weights)
+
+
 def interpolate(low: str, high: str, weight: str):
     """low + weight * (high - low), as a double."""
     lo = F.col(low).cast("double")

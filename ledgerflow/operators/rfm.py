@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,9 +72,10 @@ def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date]) -> DataFra
     """RFM metrics per (as_of, account) for each date, using only rows dated on or before it.
 
     Rows are first aggregated per account and calendar bucket (the first as-of date on or after
-    the row's date), a combinable aggregate, so no transaction is copied per date.  Running
-    totals per account then cover every date from the account's first bucket on; each running
-    window holds at most ``len(dates)`` rows, however busy the account.
+    the row's date), a combinable aggregate, so no transaction is copied per date.  One window
+    pass per account then turns the account's active buckets (at most ``len(dates)`` rows,
+    however busy the account) into running totals, and each running total is repeated for
+    the dates up to the account's next active bucket.
     """
     dates = sorted(dates)
     n = len(dates)
@@ -89,19 +91,19 @@ def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date]) -> DataFra
             F.sum(_cents(F.col("amount"))).alias("_cents"),
         )
     )
-    first = per_bucket.groupBy("account_id").agg(F.min("_b").alias("_first"))
-    grid = first.select("account_id", F.explode(F.sequence("_first", F.lit(n - 1))).alias("_b"))
-    dense = grid.join(per_bucket, ["account_id", "_b"], "left")
-    running = Window.partitionBy("account_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    date_of = F.element_at(F.array(*[F.lit(x) for x in dates]), F.col("_b") + 1)
-    cumulative = dense.select(
-        date_of.alias("as_of"),
+    order = Window.partitionBy("account_id").orderBy("_b")
+    running = order.rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = per_bucket.select(
         "account_id",
+        "_b",
         F.max("_last").over(running).alias("_last"),
         F.sum("_freq").over(running).alias("frequency"),
         F.sum("_cents").over(running).alias("_cents"),
+        F.coalesce(F.lead("_b").over(order), F.lit(n)).alias("_next"),
     )
-    return _finish_metrics(cumulative)
+    date_of = F.element_at(F.array(*[F.lit(x) for x in dates]), F.col("_w") + 1)
+    per_date = cumulative.withColumn("_w", F.explode(F.sequence("_b", F.col("_next") - 1)))
+    return _finish_metrics(per_date.withColumn("as_of", date_of))
 
 
 def _metric_values(metrics: DataFrame) -> DataFrame:
@@ -223,7 +225,11 @@ def score_accounts(
     scoring: ScoringRules = DEFAULT_RULES.scoring,
     quantiles: QuantileRules = DEFAULT_RULES.quantiles,
 ) -> DataFrame:
-    """Exact tertile scores and segments for every (as_of, account) row of ``metrics``."""
+    """Exact tertile scores and segments for every (as_of, account) row of ``metrics``.
+
+    The metrics feed both the edges and the scoring join, so they are persisted once.
+    """
+    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
     return apply_scores(metrics, exact_thresholds(metrics, quantiles), scoring)
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,10 +67,13 @@ def load_runs(
     )
     eligible = files.where(F.col("header_ok") & (F.col("_lines") > 0)).select(*_ORDER)
 
+    # Both feed several consumers (fresh rows, counts and rejects; candidates, occurrences,
+    # appended rows), so each is computed once.
     tagged = tag_rows(keep_first(lines, order=("line_no",), scope=("feed_file",)), rules.feed)
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     clean = clean_rows(tagged, keep=("feed_file",)).join(eligible, "feed_file", "inner")
     stored_ids = stored.select("transaction_id")
-    fresh = clean.join(stored_ids, "transaction_id", "left_anti")
+    fresh = clean.join(stored_ids, "transaction_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     breaks = constraint_breaks(fresh, rules.load)
 
     # Candidate violations and where their ids occur among eligible files: small sets.

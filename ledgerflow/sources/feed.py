@@ -26,7 +26,20 @@ class EmptySourceError(ValueError):
     """A source exists but holds no data rows."""
 
 
-def _read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A large table arrives in many splits and is returned unchanged; a small or unsplittable
+    file (one row group) would otherwise run its whole first stage, parsing and map-side
+    aggregation included, in a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def _read_declared(spark: SparkSession, path: str, schema, spread: bool = True) -> DataFrame:
     """Parquet read with a declared schema (bound by column name); missing path raises."""
     try:
         df = spark.read.schema(schema).parquet(path)
@@ -34,7 +47,8 @@ def _read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise FileNotFoundError(path) from exc
         raise
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread_partitions(df) if spread else df
 
 
 def map_missing_tokens(df: DataFrame, columns=FEED_COLUMNS, tokens=MISSING_TOKENS) -> DataFrame:
@@ -53,7 +67,7 @@ def feed_scan(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFram
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """The register of delivered feed files: name, delivery time and header names."""
-    return _read_declared(spark, path, FEED_FILES_SCHEMA)
+    return _read_declared(spark, path, FEED_FILES_SCHEMA, spread=False)
 
 
 def read_stored_transactions(spark: SparkSession, path: str) -> DataFrame:
