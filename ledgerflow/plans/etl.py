@@ -237,3 +237,8 @@ def load_all_files(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 def etl_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after running every delivered feed file in delivery order."""
     return load_all_files(spark, data_dir).stored
+
+
+def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: the outcome of its load run and its line accounting."""
+    return load_all_files(spark, data_dir).runs
