@@ -51,6 +51,46 @@ class LoadRunResult:
     rejects: DataFrame  # per-file rejected rows with reasons
 
 
+def _refused_files(suspects: DataFrame, fresh: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Files refused for constraint violations, by fixed-point iteration over suspect files.
+
+    A suspect file is accepted when every candidate violation's id was stored earlier by an
+    accepted file.  Starting from "no suspect file accepted", each round accepts what the
+    files accepted so far justify; the refused set only shrinks, and it stops changing after
+    at most (longest chain of dependencies + 1) rounds.
+    """
+    suspect_ids = suspects.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
+    occurrences = cut_lineage(
+        fresh.join(suspect_ids, "transaction_id", "left_semi").select(
+            "transaction_id", F.struct(*_ORDER).alias("_at")
+        )
+    )
+    suspect_files = suspects.select(*_ORDER).distinct()
+    clean_files = eligible.join(suspect_files, list(_ORDER), "left_anti").select(
+        F.struct(*_ORDER).alias("_at")
+    )
+    refused = suspect_files
+    previous = -1
+    while True:
+        accepted_at = suspect_files.join(refused, list(_ORDER), "left_anti").select(
+            F.struct(*_ORDER).alias("_at")
+        )
+        accepted_all = clean_files.unionByName(accepted_at)
+        # Earliest accepted file that holds each suspect id as a fresh clean row.
+        first_store = occurrences.join(accepted_all, "_at", "inner").groupBy("transaction_id").agg(
+            F.min("_at").alias("_first")
+        )
+        judged = suspects.join(first_store, "transaction_id", "left").withColumn(
+            "_excused",
+            F.col("_first").isNotNull() & (F.col("_first") < F.struct(*[F.col(c) for c in _ORDER])),
+        )
+        refused = cut_lineage(judged.where(~F.col("_excused")).select(*_ORDER).distinct())
+        count = refused.count()
+        if count == previous:
+            return refused
+        previous = count
+
+
 def load_runs(
     landed: DataFrame,
     feed_files: DataFrame,
@@ -59,17 +99,22 @@ def load_runs(
     loaded_at=None,
 ) -> LoadRunResult:
     """Outcome of running every feed file, in delivery order, against the stored table."""
-    lines = landed.dropDuplicates(["feed_file", "line_no"])
     files = header_accepted(feed_files, rules.load.expected_header)
-    per_file = lines.groupBy("feed_file").agg(F.count(F.lit(1)).alias("_lines"))
-    files = files.join(per_file, "feed_file", "left").withColumn(
-        "_lines", F.coalesce("_lines", F.lit(0)).cast("long")
+    # Distinct lines per file: a line that landed twice counts once.
+    per_file = landed.groupBy("feed_file").agg(F.count_distinct("line_no").alias("_lines"))
+    # One row per delivered file, read by every round below: materialised once.
+    files = cut_lineage(
+        files.join(per_file, "feed_file", "left").withColumn(
+            "_lines", F.coalesce("_lines", F.lit(0)).cast("long")
+        )
     )
     eligible = files.where(F.col("header_ok") & (F.col("_lines") > 0)).select(*_ORDER)
 
     # Both feed several consumers (fresh rows, counts and rejects; candidates, occurrences,
     # appended rows), so each is computed once.
-    tagged = tag_rows(keep_first(lines, order=("line_no",), scope=("feed_file",)), rules.feed)
+    # Copies of a landed line share its id and line number, so keep-first within the file
+    # also keeps exactly one copy of each line.
+    tagged = tag_rows(keep_first(landed, order=("line_no",), scope=("feed_file",)), rules.feed)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     clean = clean_rows(tagged, keep=("feed_file",)).join(eligible, "feed_file", "inner")
     stored_ids = stored.select("transaction_id")
@@ -77,37 +122,11 @@ def load_runs(
     breaks = constraint_breaks(fresh, rules.load)
 
     # Candidate violations and where their ids occur among eligible files: small sets.
-    suspects = fresh.where(breaks).select("transaction_id", *_ORDER)
-    suspects = cut_lineage(suspects)
-    suspect_ids = suspects.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
-    occurrences = fresh.join(suspect_ids, "transaction_id", "left_semi").select(
-        "transaction_id", F.struct(*_ORDER).alias("_at")
-    )
-    occurrences = cut_lineage(occurrences)
-    suspect_files = suspects.select(*_ORDER).distinct()
-
-    refused = suspect_files  # start from "no suspect file accepted"
-    previous = -1
-    while True:
-        accepted_suspects = suspect_files.join(refused, list(_ORDER), "left_anti")
-        accepted_at = accepted_suspects.select(F.struct(*_ORDER).alias("_at"))
-        clean_files = eligible.join(suspect_files, list(_ORDER), "left_anti").select(
-            F.struct(*_ORDER).alias("_at")
-        )
-        accepted_all = clean_files.unionByName(accepted_at)
-        # Earliest accepted file that holds each suspect id as a fresh clean row.
-        first_store = occurrences.join(accepted_all, "_at", "inner").groupBy("transaction_id").agg(
-            F.min("_at").alias("_first")
-        )
-        judged = suspects.join(first_store, "transaction_id", "left").withColumn(
-            "_excused",
-            F.col("_first").isNotNull() & (F.col("_first") < F.struct(*[F.col(c) for c in _ORDER])),
-        )
-        refused = cut_lineage(judged.where(~F.col("_excused")).select(*_ORDER).distinct())
-        count = refused.count()
-        if count == previous:
-            break
-        previous = count
+    suspects = cut_lineage(fresh.where(breaks).select("transaction_id", *_ORDER))
+    if suspects.isEmpty():
+        refused = suspects.select(*_ORDER)
+    else:
+        refused = _refused_files(suspects, fresh, eligible)
 
     accepted = eligible.join(refused, list(_ORDER), "left_anti")
     row = F.struct(*CLEAN_COLUMNS)
