@@ -123,6 +123,29 @@ def flagged_transactions(stored: DataFrame) -> DataFrame:
     )
 
 
+def post_load_check(stored: DataFrame) -> DataFrame:
+    """Verification of a stored table as (check, key, value) rows.
+
+    ``total`` (the row count), ``count_by_type`` (one row per type) and ``flagged`` (one row per
+    flagged transaction, with its amount as text).
+    """
+    text = F.lit(None).cast("string")
+    total = table_row_count(stored).select(
+        F.lit("total").alias("check"), text.alias("key"), F.col("total").cast("string").alias("value")
+    )
+    by_type = count_by_type(stored).select(
+        F.lit("count_by_type").alias("check"),
+        F.col("transaction_type").alias("key"),
+        F.col("count").cast("string").alias("value"),
+    )
+    flagged = flagged_transactions(stored).select(
+        F.lit("flagged").alias("check"),
+        F.col("transaction_id").alias("key"),
+        F.col("amount").cast("string").alias("value"),
+    )
+    return total.unionByName(by_type).unionByName(flagged)
+
+
 def feed_file_audit(
     landed: DataFrame, feed_files: DataFrame, rules: FeedRules = DEFAULT_RULES.feed
 ) -> DataFrame:

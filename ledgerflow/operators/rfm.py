@@ -162,28 +162,25 @@ def exact_thresholds(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.qu
 
 
 def approx_tertile_points(metrics: DataFrame, accuracy: int = DEFAULT_RULES.quantiles.approx_accuracy) -> DataFrame:
-    """Per (as_of, metric): tertile edges from a quantile sketch, within n / accuracy in rank."""
-    return approx_quantiles(_metric_values(metrics), ["as_of", "metric"], "value", [1 / 3, 2 / 3], accuracy)
+    """Per (as_of, metric): tertile edges from a quantile sketch, within n / accuracy in rank.
+
+    The sketch runs over the reported values (doubles), so each edge is one of them.
+    """
+    return approx_quantiles(_metric_values(metrics), ["as_of", "metric"], "display", [1 / 3, 2 / 3], accuracy)
 
 
 def approx_tertile_edges(metrics: DataFrame, accuracy: int = DEFAULT_RULES.quantiles.approx_accuracy) -> DataFrame:
-    """Approximate tertile edges of each metric (spend in dollars), one row per metric."""
+    """Approximate tertile edges of each metric in its own unit, one row per metric."""
     pts = approx_tertile_points(metrics, accuracy)
-    unit = F.when(F.col("metric") == "monetary_avg", F.lit(100.0)).otherwise(F.lit(1.0))
-    return pts.select(
-        "as_of",
-        "metric",
-        (F.col("q0").cast("double") / unit).alias("lower_edge"),
-        (F.col("q1").cast("double") / unit).alias("upper_edge"),
-    )
+    return pts.select("as_of", "metric", F.col("q0").alias("lower_edge"), F.col("q1").alias("upper_edge"))
 
 
 def approx_thresholds(metrics: DataFrame, accuracy: int = DEFAULT_RULES.quantiles.approx_accuracy) -> DataFrame:
     return _thresholds_wide(approx_tertile_points(metrics, accuracy), "q0", "q1")
 
 
-def _bin(metric: str) -> Column:
-    x = F.col(RANK_COLUMN[metric]).cast("decimal(38,18)")
+def _bin(metric: str, exact: bool = True) -> Column:
+    x = F.col(RANK_COLUMN[metric]).cast("decimal(38,18)") if exact else F.col(metric).cast("double")
     t1, t2 = F.col(f"_{metric}_t1"), F.col(f"_{metric}_t2")
     return (1 + (x > t1).cast("int") + (x > t2).cast("int")).cast("int")
 
@@ -201,18 +198,22 @@ def segment_expr(rules: ScoringRules = DEFAULT_RULES.scoring) -> Column:
 
 
 def apply_scores(
-    metrics: DataFrame, thresholds: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring
+    metrics: DataFrame,
+    thresholds: DataFrame,
+    rules: ScoringRules = DEFAULT_RULES.scoring,
+    exact: bool = True,
 ) -> DataFrame:
     """Attach r/f/m scores, their total and the segment, using per-as_of thresholds.
 
     ``thresholds`` has one row per as-of date, so it is broadcast; its size is bounded by the
-    scoring calendar, not by the data.
+    scoring calendar, not by the data.  Exact thresholds are compared with the exact ranking
+    values, sketch thresholds with the reported values they were taken from.
     """
     scored = metrics.join(F.broadcast(thresholds), "as_of", "inner").select(
         *metrics.columns,
-        (4 - _bin("recency_days")).alias("r_score"),
-        _bin("frequency").alias("f_score"),
-        _bin("monetary_avg").alias("m_score"),
+        (4 - _bin("recency_days", exact)).alias("r_score"),
+        _bin("frequency", exact).alias("f_score"),
+        _bin("monetary_avg", exact).alias("m_score"),
     )
     scored = scored.withColumn(
         "rfm_total", (F.col("r_score") + F.col("f_score") + F.col("m_score")).cast("int")
@@ -239,7 +240,7 @@ def approx_score_accounts(
     accuracy: int = DEFAULT_RULES.quantiles.approx_accuracy,
 ) -> DataFrame:
     """Scores and segments from sketch-based tertile edges: one pass, bounded misplacement."""
-    return apply_scores(metrics, approx_thresholds(metrics, accuracy), scoring)
+    return apply_scores(metrics, approx_thresholds(metrics, accuracy), scoring, exact=False)
 
 
 def scored_accounts(

@@ -16,7 +16,14 @@ from ledgerflow.config import DEFAULT_RULES, REASON_AMOUNT, REASON_DATE, REASON_
 from ledgerflow.operators import cleansing, profiling
 from ledgerflow.plans.load_runs import LoadRunResult, constraint_breaks, load_runs
 from ledgerflow.sources import feed
-from ledgerflow.sources.tables import DataFolder, append_rows, run_id, write_csv_folder
+from ledgerflow.schemas import TRANSACTIONS_SCHEMA
+from ledgerflow.sources.tables import (
+    DataFolder,
+    append_rows,
+    run_id,
+    with_defaults,
+    write_csv_folder,
+)
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,22 +155,8 @@ def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_post_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post-load verification of the stored table as (check, key, value) rows.
-
-    ``total`` (the row count), ``count_by_type`` (one row per type) and ``flagged`` (one row per
-    flagged transaction, its amount as text).
-    """
-    stored = DataFolder(spark, data_dir).stored()
-    total = profiling.table_row_count(stored).select(
-        F.lit("total").alias("check"), F.lit(None).cast("string").alias("key"), F.col("total").cast("string").alias("value")
-    )
-    by_type = profiling.count_by_type(stored).select(
-        F.lit("count_by_type").alias("check"), F.col("transaction_type").alias("key"), F.col("count").cast("string").alias("value")
-    )
-    flagged = profiling.flagged_transactions(stored).select(
-        F.lit("flagged").alias("check"), F.col("transaction_id").alias("key"), F.col("amount").cast("string").alias("value")
-    )
-    return total.unionByName(by_type).unionByName(flagged)
+    """Post-load verification of the stored table: total, rows per type, flagged rows."""
+    return profiling.post_load_check(DataFolder(spark, data_dir).stored())
 
 
 def rows_to_append(clean: DataFrame, stored: DataFrame) -> DataFrame:
@@ -210,7 +203,8 @@ def run_append(clean: DataFrame, stored: DataFrame, table_dir: str, rules: Rules
     if not violations.isEmpty():
         rows.unpersist()
         return AppendResult(0, violations)
-    inserted = append_rows(rows.withColumn("loaded_at", F.localtimestamp()), table_dir)
+    loaded = with_defaults(rows, TRANSACTIONS_SCHEMA, {"is_flagged": 0, "loaded_at": F.localtimestamp()})
+    inserted = append_rows(loaded, table_dir)
     rows.unpersist()
     return AppendResult(inserted, violations.limit(0))
 
@@ -242,3 +236,44 @@ def etl_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: the outcome of its load run and its line accounting."""
     return load_all_files(spark, data_dir).runs
+
+
+@dataclass
+class EtlRun:
+    """What one batch run of the feed did."""
+
+    audit: DataFrame  # one row: extracted, duplicates, rejects by reason, clean, flagged, inserted
+    rejects_path: str  # the header CSV folder holding this run's rejects
+    inserted: int
+    violations: DataFrame  # (transaction_id, rule); non-empty means nothing was appended
+    post_load: DataFrame  # (check, key, value) over the stored table after the run
+
+
+def stored_with_appends(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
+    """The data folder's stored transactions plus the rows earlier runs appended."""
+    stored = DataFolder(spark, data_dir).stored()
+    try:
+        earlier = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_dir)
+    except Exception:  # nothing appended yet
+        return stored
+    return stored.unionByName(earlier)
+
+
+def run_etl(spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules = DEFAULT_RULES) -> EtlRun:
+    """Extract, guard, clean, write rejects, append validated rows, and verify the load.
+
+    The landing table of ``data_dir`` is one batch.  Rejects go to a new snapshot of
+    ``<warehouse>/rejected_transactions``; clean rows not stored yet are appended to
+    ``<warehouse>/transactions`` unless a constraint is broken.  Rerunning appends nothing.
+    """
+    root = warehouse_dir.rstrip("/")
+    table_dir = f"{root}/transactions"
+    landed = feed.require_rows(DataFolder(spark, data_dir).landed(), "landing table")
+    tagged = cleansing.tagged_batch(landed, rules.feed).persist()
+    rejects = cleansing.rejected_rows(tagged)
+    rejects_text = rejects.select(*[F.col(c).cast("string").alias(c) for c in rejects.columns])
+    rejects_path = write_csv_folder(rejects_text, f"{root}/rejected_transactions/snapshot={run_id()}")
+    result = run_append(cleansing.clean_rows(tagged), stored_with_appends(spark, data_dir, table_dir), table_dir, rules)
+    counts = profiling.batch_counts(tagged, landed).withColumn("inserted", F.lit(result.inserted).cast("long"))
+    post_load = profiling.post_load_check(stored_with_appends(spark, data_dir, table_dir))
+    return EtlRun(counts, rejects_path, result.inserted, result.violations, post_load)

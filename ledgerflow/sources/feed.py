@@ -33,10 +33,12 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     file (one row group) would otherwise run its whole first stage, parsing and map-side
     aggregation included, in a single task.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (remote clients) plan splits themselves
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def _read_declared(spark: SparkSession, path: str, schema, spread: bool = True) -> DataFrame:

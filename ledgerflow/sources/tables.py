@@ -13,7 +13,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.feed import (
@@ -157,3 +157,34 @@ def read_batch_parts(
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def with_defaults(df: DataFrame, schema, defaults: dict) -> DataFrame:
+    """Add the table columns ``df`` lacks, from ``defaults`` (values or Columns), in table order.
+
+    Columns without a default come back NULL; columns ``df`` has are kept as they are.
+    """
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            value = defaults.get(field.name)
+            expr = value if isinstance(value, Column) else F.lit(value)
+            cols.append(expr.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def create_tables(spark: SparkSession, warehouse_dir: str, tables: dict) -> dict[str, str]:
+    """Create each table of ``tables`` (name -> schema) under the warehouse if it is absent.
+
+    A table exists once it has a committed folder; creating writes an empty, committed
+    snapshot with the declared schema, so readers see the columns before the first load.
+    """
+    created = {}
+    for name, schema in tables.items():
+        table_dir = f"{warehouse_dir.rstrip('/')}/{name}"
+        if committed_snapshots(spark, table_dir):
+            continue
+        created[name] = write_snapshot(spark.createDataFrame([], schema), table_dir, "00000000T000000000000-empty")
+    return created

@@ -158,3 +158,31 @@ def test_report_edge_cases(spark):
     top = reports.top_accounts(scored(["HIGH_VALUE"] * 6, [9] * 6)).collect()
     assert [r.account_id for r in top] == ["A0", "A1", "A2", "A3", "A4"]
     assert [r.position for r in top] == [1, 2, 3, 4, 5]
+
+
+def _window(values, q, n):
+    import math
+
+    a = max(0, math.floor(q * n - 0.01 * n))
+    b = min(n - 1, math.ceil(q * n + 0.01 * n))
+    return values[a], values[b]
+
+
+def test_approximate_edges_and_quartiles_stay_within_one_percent_in_rank(spark, data_root):
+    from ledgerflow.plans import segmentation
+
+    data = f"{data_root}/odd"
+    rfm_rows = segmentation.compute_rfm(spark, data).collect()
+    n = len(rfm_rows)
+    edges = {r.metric: r for r in segmentation.approx_tertile_edges(spark, data).collect()}
+    for metric in ("recency_days", "frequency", "monetary_avg"):
+        values = sorted(float(r[metric]) for r in rfm_rows)
+        for q, edge in ((1 / 3, edges[metric].lower_edge), (2 / 3, edges[metric].upper_edge)):
+            low, high = _window(values, q, n)
+            assert low <= edge <= high, metric
+    totals = sorted(r.rfm_total for r in segmentation.assign_segment(spark, data).collect())
+    quartiles = segmentation.approx_rfm_total_quartiles(spark, data).first()
+    assert quartiles["count"] == n
+    for q, value in ((0.25, quartiles.q25), (0.5, quartiles.q50), (0.75, quartiles.q75)):
+        low, high = _window(totals, q, n)
+        assert low <= value <= high and value in totals

@@ -80,3 +80,53 @@ def test_snapshots_replace_for_readers_without_deleting(spark, scratch_dir):
     write_snapshot(spark.range(5), table, "20240102T000000-b")
     assert read_current(spark, table).count() == 5
     assert len(committed_snapshots(spark, table)) == 2
+
+
+def test_etl_run_appends_once_and_accounts_for_every_row(spark, data_root, scratch_dir):
+    from ledgerflow.plans.etl import run_etl
+
+    data = f"{data_root}/sf0.001"
+    first = run_etl(spark, data, scratch_dir)
+    audit = first.audit.first()
+    assert audit.extracted == (
+        audit.duplicates + audit.rejected_type + audit.rejected_date + audit.rejected_amount + audit.clean
+    )
+    if first.violations.isEmpty():
+        assert first.inserted == etl.append_load(spark, data).count()
+    else:
+        assert first.inserted == 0
+    second = run_etl(spark, data, scratch_dir)
+    assert second.inserted == 0
+    total = {r.check: r.value for r in second.post_load.collect() if r.check == "total"}["total"]
+    assert int(total) == DataFolder(spark, data).stored().count() + first.inserted
+
+
+def test_create_tables_and_defaults(spark, scratch_dir):
+    from ledgerflow.schemas import RFM_SCORES_SCHEMA
+    from ledgerflow.sources.tables import create_tables, with_defaults
+
+    created = create_tables(spark, scratch_dir, {"rfm_scores": RFM_SCORES_SCHEMA})
+    assert list(created) == ["rfm_scores"]
+    assert create_tables(spark, scratch_dir, {"rfm_scores": RFM_SCORES_SCHEMA}) == {}
+    assert read_current(spark, os.path.join(scratch_dir, "rfm_scores")).schema == RFM_SCORES_SCHEMA
+    rows = spark.createDataFrame([("T1",)], "transaction_id string")
+    filled = with_defaults(rows, TRANSACTIONS_SCHEMA, {"is_flagged": 0, "loaded_at": F.localtimestamp()}).first()
+    assert filled.is_flagged == 0 and filled.loaded_at is not None and filled.amount is None
+
+
+def test_feed_csv_binds_columns_by_header_name(spark, scratch_dir):
+    from ledgerflow.sources.feed import read_feed_csv
+
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder)
+    # Made-up feed file with its columns in a different order and a missing-value token.
+    with open(os.path.join(folder, "feed_a.csv"), "w") as fh:
+        fh.write("status,amount,transaction_id,account_id,transaction_date,transaction_type,merchant_category\n")
+        fh.write("COMPLETED,-12.50,TXN-1,ACC-1,2024-03-01, debit ,GAS\n")
+        fh.write("PENDING,N/A,TXN-2,ACC-1,01/03/2024,CREDIT,\n")
+    rows = read_feed_csv(spark, folder).orderBy("transaction_id").collect()
+    assert [(r.transaction_id, r.amount, r.status, r.transaction_type, r.feed_file) for r in rows] == [
+        ("TXN-1", "-12.50", "COMPLETED", " debit ", "feed_a.csv"),
+        ("TXN-2", None, "PENDING", "CREDIT", "feed_a.csv"),
+    ]
+    assert rows[1].merchant_category is None
