@@ -28,14 +28,19 @@ from ledgerflow.config import (
     FeedRules,
 )
 from ledgerflow.functions.parsing import parse_amount, parse_date
-from ledgerflow.functions.text import is_valid_type, normalize_type
+from ledgerflow.functions.text import is_valid_type, missing_to_null, normalize_type
 
 LANDED_COLUMNS: tuple[str, ...] = FEED_COLUMNS + ("feed_file", "line_no", "received_at")
 
 
+def id_key(column: str = "transaction_id", tokens: tuple[str, ...] = DEFAULT_RULES.feed.missing_tokens) -> Column:
+    """Grouping key of an id: its exact text, or NULL for every missing value or token."""
+    return missing_to_null(column, tokens)
+
+
 def keep_first(
     landed: DataFrame,
-    key: str = "transaction_id",
+    key: str | Column = "transaction_id",
     order: Sequence[str] = DEFAULT_RULES.feed.feed_order,
     scope: Sequence[str] = (),
 ) -> DataFrame:
@@ -46,12 +51,13 @@ def keep_first(
     """
     cols = landed.columns
     first = F.min_by(F.struct(*cols), F.struct(*order)).alias("_first")
-    return landed.groupBy(*scope, key).agg(first).select("_first.*")
+    key_col = F.col(key) if isinstance(key, str) else key
+    return landed.groupBy(*scope, key_col.alias("_key")).agg(first).select("_first.*")
 
 
 def duplicate_rows(
     landed: DataFrame,
-    key: str = "transaction_id",
+    key: str | Column = "transaction_id",
     order: Sequence[str] = DEFAULT_RULES.feed.feed_order,
 ) -> DataFrame:
     """Every landed row except the one per key that :func:`keep_first` keeps.
@@ -63,11 +69,11 @@ def duplicate_rows(
     """
     cols = landed.columns
     pos_cols = list(order)
-    copies = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    first_pos = landed.groupBy(key).agg(F.min(F.struct(*pos_cols)).alias("_kept"))
-    joined = copies.join(first_pos, copies[key].eqNullSafe(first_pos[key]), "inner").drop(
-        first_pos[key]
-    )
+    key_col = F.col(key) if isinstance(key, str) else key
+    keyed = landed.withColumn("_key", key_col)
+    copies = keyed.groupBy(*cols, "_key").agg(F.count(F.lit(1)).alias("_copies"))
+    first_pos = keyed.groupBy("_key").agg(F.min(F.struct(*pos_cols)).alias("_kept"))
+    joined = copies.join(first_pos, copies["_key"].eqNullSafe(first_pos["_key"]), "inner")
     is_kept = F.struct(*pos_cols) == F.col("_kept")
     extra = F.col("_copies") - F.when(is_kept, F.lit(1)).otherwise(F.lit(0))
     return (
@@ -166,7 +172,10 @@ def flag_large(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> Data
 
 
 def type_mapping(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> DataFrame:
-    """Each distinct delivered type text with its normalised form, validity and row count."""
+    """Each distinct delivered type text with its normalised form, validity and row count.
+
+    ``landed`` holds the delivered text (tokens not yet mapped): each token text is its own row.
+    """
     counts = landed.groupBy("transaction_type").agg(F.count(F.lit(1)).alias("rows"))
     ntype = normalize_type(F.col("transaction_type"), rules.missing_tokens)
     return counts.select(
@@ -177,16 +186,17 @@ def type_mapping(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> Da
     )
 
 
-def date_mapping(landed: DataFrame) -> DataFrame:
+def date_mapping(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> DataFrame:
     """Each distinct delivered date text with its parsed date (or NULL) and row count."""
     counts = landed.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.select("transaction_date", parse_date(F.col("transaction_date")).alias("parsed_date"), "rows")
+    parsed = parse_date(missing_to_null("transaction_date", rules.missing_tokens))
+    return counts.select("transaction_date", parsed.alias("parsed_date"), "rows")
 
 
 def amount_mapping(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> DataFrame:
     """Each distinct delivered amount text with its parsed amount, size flag and row count."""
     counts = landed.groupBy("amount").agg(F.count(F.lit(1)).alias("rows"))
-    parsed = parse_amount(F.col("amount"))
+    parsed = parse_amount(missing_to_null("amount", rules.missing_tokens))
     threshold = F.lit(rules.large_amount).cast("decimal(18,2)")
     return counts.select(
         "amount",

@@ -32,28 +32,31 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first landed row of each transaction id in feed order (missing ids: one group)."""
-    return cleansing.keep_first(DataFolder(spark, data_dir).landed())
+    """The first landed row of each transaction id in feed order, as delivered.
+
+    Ids compare as exact text; every missing id (NULL, empty or a missing token) is one group.
+    """
+    return cleansing.keep_first(DataFolder(spark, data_dir).landed_raw(), key=cleansing.id_key())
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows that keep-first deduplication drops, with the position of the kept row."""
-    return cleansing.duplicate_rows(DataFolder(spark, data_dir).landed())
+    """Landed rows, as delivered, that keep-first deduplication drops, with the kept position."""
+    return cleansing.duplicate_rows(DataFolder(spark, data_dir).landed_raw(), key=cleansing.id_key())
 
 
 def normalize_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered type text, its normalised form and whether it is accepted."""
-    return cleansing.type_mapping(DataFolder(spark, data_dir).landed())
+    return cleansing.type_mapping(DataFolder(spark, data_dir).landed_raw())
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered date text and the calendar date the format rules read from it."""
-    return cleansing.date_mapping(DataFolder(spark, data_dir).landed())
+    return cleansing.date_mapping(DataFolder(spark, data_dir).landed_raw())
 
 
 def parse_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered amount text, its signed cent amount and whether it is large."""
-    return cleansing.amount_mapping(DataFolder(spark, data_dir).landed())
+    return cleansing.amount_mapping(DataFolder(spark, data_dir).landed_raw())
 
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,29 +82,48 @@ CLEAN_COLUMNS_SQL = (
 
 FEED_SCAN_SQL = FEED_SCAN
 
-DEDUP_KEEP_FIRST_SQL = f"WITH {TAGGED_BATCH_CTES} SELECT * FROM kept"
-
-DUPLICATE_ROWS_SQL = f"""WITH {TAGGED_BATCH_CTES}
+# Raw landed rows ranked in feed order per id; every missing id (NULL, empty, token) is one id.
+RAW_RANKED_CTE = f"""
+raw_ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY {_missing_to_null("transaction_id")} ORDER BY received_at, feed_file, line_no) AS rn,
+         {_missing_to_null("transaction_id")} AS id_key
+  FROM transactions_raw
+)"""
+
+DEDUP_KEEP_FIRST_SQL = f"""WITH {RAW_RANKED_CTE}
+SELECT * EXCLUDE (rn, id_key) FROM raw_ranked WHERE rn = 1"""
+
+DUPLICATE_ROWS_SQL = f"""WITH {RAW_RANKED_CTE},
+kept AS (SELECT id_key, feed_file, line_no FROM raw_ranked WHERE rn = 1)
 SELECT r.transaction_id, r.account_id, r.transaction_date, r.amount, r.transaction_type,
        r.merchant_category, r.status, r.feed_file, r.line_no, r.received_at,
        k.feed_file AS kept_feed_file, k.line_no AS kept_line_no
-FROM ranked r JOIN kept k ON r.transaction_id IS NOT DISTINCT FROM k.transaction_id
+FROM raw_ranked r JOIN kept k ON r.id_key IS NOT DISTINCT FROM k.id_key
 WHERE r.rn > 1"""
 
-NORMALIZE_TYPE_SQL = f"""WITH feed AS ({FEED_SCAN})
-SELECT transaction_type, {NORMALIZED_TYPE} AS normalized_type,
-       coalesce({NORMALIZED_TYPE} IN ({_quoted(VALID_TYPES)}), false) AS is_valid,
-       count(*) AS rows
-FROM feed GROUP BY transaction_type"""
+# Mappings of each distinct delivered text (tokens included, each its own row).
+_MAPPED = f"SELECT *, {', '.join(f'{_missing_to_null(c)} AS m_{c}' for c in ('transaction_type', 'transaction_date', 'amount'))} FROM transactions_raw"
+
 
-PARSE_DATES_SQL = f"""WITH feed AS ({FEED_SCAN})
-SELECT transaction_date, {PARSED_DATE} AS parsed_date, count(*) AS rows
-FROM feed GROUP BY transaction_date"""
+def _on_mapped(expr: str, column: str) -> str:
+    return expr.replace(column, f"m_{column}")
 
-PARSE_AMOUNT_SQL = f"""WITH feed AS ({FEED_SCAN})
-SELECT amount, {PARSED_AMOUNT} AS parsed_amount, abs({PARSED_AMOUNT}) >= 5000.00 AS is_large,
+
+NORMALIZE_TYPE_SQL = f"""WITH raw AS ({_MAPPED})
+SELECT transaction_type, {_on_mapped(NORMALIZED_TYPE, "transaction_type")} AS normalized_type,
+       coalesce({_on_mapped(NORMALIZED_TYPE, "transaction_type")} IN ({_quoted(VALID_TYPES)}), false) AS is_valid,
        count(*) AS rows
-FROM feed GROUP BY amount"""
+FROM raw GROUP BY transaction_type, m_transaction_type"""
+
+PARSE_DATES_SQL = f"""WITH raw AS ({_MAPPED})
+SELECT transaction_date, {_on_mapped(PARSED_DATE, "transaction_date")} AS parsed_date, count(*) AS rows
+FROM raw GROUP BY transaction_date, m_transaction_date"""
+
+PARSE_AMOUNT_SQL = f"""WITH raw AS ({_MAPPED})
+SELECT amount, {_on_mapped(PARSED_AMOUNT, "amount")} AS parsed_amount,
+       abs({_on_mapped(PARSED_AMOUNT, "amount")}) >= 5000.00 AS is_large, count(*) AS rows
+FROM raw GROUP BY amount, m_amount"""
 
 CLEAN_TRANSACTIONS_SQL = f"WITH {TAGGED_BATCH_CTES} SELECT {CLEAN_COLUMNS_SQL} FROM clean"
 

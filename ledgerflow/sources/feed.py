@@ -67,6 +67,11 @@ def feed_scan(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFram
     return map_missing_tokens(_read_declared(spark, path, LANDING_SCHEMA), FEED_COLUMNS, tokens)
 
 
+def landing_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Landed feed lines exactly as delivered: the declared all-text schema, no token mapping."""
+    return _read_declared(spark, path, LANDING_SCHEMA)
+
+
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """The register of delivered feed files: name, delivery time and header names."""
     return _read_declared(spark, path, FEED_FILES_SCHEMA, spread=False)

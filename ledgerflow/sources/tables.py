@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.sources.feed import (
     feed_scan,
+    landing_scan,
     read_customers_raw,
     read_feed_files,
     read_stored_transactions,
@@ -37,6 +38,9 @@ class DataFolder:
     def landed(self) -> DataFrame:
         return feed_scan(self.spark, self.path("transactions_raw"))
 
+    def landed_raw(self) -> DataFrame:
+        return landing_scan(self.spark, self.path("transactions_raw"))
+
     def feed_files(self) -> DataFrame:
         return read_feed_files(self.spark, self.path("feed_files"))
 
