@@ -43,16 +43,21 @@ def keep_first(
     key: str | Column = "transaction_id",
     order: Sequence[str] = DEFAULT_RULES.feed.feed_order,
     scope: Sequence[str] = (),
+    count_as: str | None = None,
 ) -> DataFrame:
     """The first row per key (NULL keys form one group) in ``order``, within each ``scope``.
 
     All columns are returned unchanged.  Rows tied on the whole order are copies of one line,
-    so whichever copy is returned is the same row.
+    so whichever copy is returned is the same row.  With ``count_as``, a column of that name
+    holds how many landed rows the key had, from the same aggregate.
     """
     cols = landed.columns
-    first = F.min_by(F.struct(*cols), F.struct(*order)).alias("_first")
+    aggs = [F.min_by(F.struct(*cols), F.struct(*order)).alias("_first")]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
     key_col = F.col(key) if isinstance(key, str) else key
-    return landed.groupBy(*scope, key_col.alias("_key")).agg(first).select("_first.*")
+    out = landed.groupBy(*scope, key_col.alias("_key")).agg(*aggs)
+    return out.select("_first.*", *([count_as] if count_as else []))
 
 
 def duplicate_rows(
@@ -144,9 +149,14 @@ def rejected_rows(tagged: DataFrame) -> DataFrame:
     )
 
 
-def tagged_batch(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> DataFrame:
-    """Deduplicate a batch of landed lines (across all files) and tag every kept row."""
-    return tag_rows(keep_first(landed, order=rules.feed_order), rules)
+def tagged_batch(
+    landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed, count_as: str | None = None
+) -> DataFrame:
+    """Deduplicate a batch of landed lines (across all files) and tag every kept row.
+
+    With ``count_as``, each kept row also carries how many landed rows its id had.
+    """
+    return tag_rows(keep_first(landed, order=rules.feed_order, count_as=count_as), rules)
 
 
 def clean_transactions(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> DataFrame:

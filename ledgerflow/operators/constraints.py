@@ -135,39 +135,62 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, key: str = "acco
     )
 
 
-def table_violations(df: DataFrame, spec: TableRules) -> DataFrame:
-    """Union of the violation rows of every rule of a table, in the common report shape."""
-    parts = []
+def row_violations(df: DataFrame, spec: TableRules) -> DataFrame:
+    """Violations of the row-level rules (not-null, domain, range), all in one pass.
+
+    Each row yields an array with one (rule, column, value) entry per broken rule, which is
+    then exploded; rows breaking nothing yield nothing.
+    """
     null_text = F.lit(None).cast("string")
+    entries = []
     for rule in spec.rules:
         if isinstance(rule, NotNull):
-            part = not_null_violations(df, spec.key, rule.columns).select(
-                F.lit("not_null").alias("rule"), "account_id", "column_name", null_text.alias("value")
-            )
-        elif isinstance(rule, Unique):
-            part = key_violations(df, rule.column).select(
-                F.lit("primary_key").alias("rule"),
-                "account_id",
-                F.lit(rule.column).alias("column_name"),
-                F.col("rows").cast("string").alias("value"),
-            )
+            for c in rule.columns:
+                entries.append((F.col(c).isNull(), "not_null", c, null_text))
         elif isinstance(rule, Domain):
-            part = domain_violations(df, spec.key, rule.column, rule.values).select(
-                F.lit("domain").alias("rule"), "account_id", "column_name", "value"
-            )
+            c = F.col(rule.column)
+            entries.append((c.isNotNull() & ~c.isin(*rule.values), "domain", rule.column, c.cast("string")))
         elif isinstance(rule, Range):
-            part = range_violations(df, spec.key, rule.column, rule.low, rule.high).select(
-                F.lit("range").alias("rule"),
-                "account_id",
-                F.lit(rule.column).alias("column_name"),
-                F.col(rule.column).cast("string").alias("value"),
+            c = F.col(rule.column)
+            entries.append((c.isNotNull() & ~c.between(rule.low, rule.high), "range", rule.column, c.cast("string")))
+    if not entries:
+        return df.sparkSession.createDataFrame([], "table_name string, rule string, account_id string, column_name string, value string")
+    found = F.filter(
+        F.array(
+            *[
+                F.when(
+                    cond,
+                    F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), value.alias("value")),
+                )
+                for cond, rule, column, value in entries
+            ]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    return df.select(F.col(spec.key).alias("account_id"), F.explode(found).alias("_v")).select(
+        F.lit(spec.table).alias("table_name"), "_v.rule", "account_id", "_v.column_name", "_v.value"
+    )
+
+
+def table_violations(df: DataFrame, spec: TableRules) -> DataFrame:
+    """Every violation of a table's rules, in the common report shape.
+
+    Row-level rules are checked in one pass; each unique key is one aggregate.
+    """
+    out = row_violations(df, spec)
+    for rule in spec.rules:
+        if isinstance(rule, Unique):
+            out = out.unionByName(
+                key_violations(df, rule.column).select(
+                    F.lit(spec.table).alias("table_name"),
+                    F.lit("primary_key").alias("rule"),
+                    "account_id",
+                    F.lit(rule.column).alias("column_name"),
+                    F.col("rows").cast("string").alias("value"),
+                )
             )
-        else:
+        elif not isinstance(rule, (NotNull, Domain, Range)):
             raise TypeError(f"unknown rule {rule!r}")
-        parts.append(part.select(F.lit(spec.table).alias("table_name"), "rule", "account_id", "column_name", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out
 
 

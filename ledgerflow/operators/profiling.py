@@ -45,40 +45,39 @@ def distinct_types(landed: DataFrame) -> DataFrame:
     return landed.select("transaction_type").distinct()
 
 
-def batch_counts(tagged: DataFrame, extracted: DataFrame) -> DataFrame:
-    """One-row audit of a batch: rows in, duplicates, rejects by reason, clean, flagged."""
+def batch_counts(tagged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One-row audit of a batch from its tagged rows, in a single aggregate.
+
+    ``tagged`` must carry ``_landed`` (landed rows per id, see ``tagged_batch``), so the rows
+    in and the duplicates come from the same pass.  With ``stored``, ``insertable`` counts the
+    clean rows whose id is not stored yet (ids are unique in the stored table, so the left
+    join adds no rows).
+    """
     reason = F.col("rejection_reason")
-    kept = tagged.agg(
-        F.count(F.lit(1)).alias("_kept"),
+    clean = reason.isNull()
+    aggs = [
+        F.sum("_landed").cast("long").alias("extracted"),
+        (F.sum("_landed") - F.count(F.lit(1))).cast("long").alias("duplicates"),
         F.count_if(reason == REASON_TYPE).alias("rejected_type"),
         F.count_if(reason == REASON_DATE).alias("rejected_date"),
         F.count_if(reason == REASON_AMOUNT).alias("rejected_amount"),
-        F.count_if(reason.isNull()).alias("clean"),
-        F.count_if(reason.isNull() & (F.col("is_flagged") == 1)).alias("flagged"),
-    )
-    total = extracted.agg(F.count(F.lit(1))).scalar()
-    return kept.select(
-        total.alias("extracted"),
-        (total - F.col("_kept")).alias("duplicates"),
-        "rejected_type",
-        "rejected_date",
-        "rejected_amount",
-        "clean",
-        "flagged",
-    )
+        F.count_if(clean).alias("clean"),
+        F.count_if(clean & (F.col("is_flagged") == 1)).alias("flagged"),
+    ]
+    if stored is not None:
+        known = stored.select("transaction_id", F.lit(True).alias("_stored"))
+        tagged = tagged.join(known, "transaction_id", "left")
+        aggs.append(F.count_if(clean & F.col("_stored").isNull()).alias("insertable"))
+    out = tagged.agg(*aggs)
+    # An empty batch has no groups: report zeros rather than NULL sums.
+    return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in out.columns])
 
 
 def etl_audit(
     landed: DataFrame, stored: DataFrame, rules: FeedRules = DEFAULT_RULES.feed
 ) -> DataFrame:
     """Account for every landed row of one batch, plus the clean rows not yet stored."""
-    tagged = tagged_batch(landed, rules)
-    counts = batch_counts(tagged, landed)
-    clean = clean_rows(tagged)
-    insertable = clean.join(
-        stored.select("transaction_id"), "transaction_id", "left_anti"
-    ).agg(F.count(F.lit(1)))
-    return counts.withColumn("insertable", insertable.scalar())
+    return batch_counts(tagged_batch(landed, rules, count_as="_landed"), stored)
 
 
 def rejection_counts(tagged: DataFrame) -> DataFrame:

@@ -272,11 +272,11 @@ def run_etl(spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules
     root = warehouse_dir.rstrip("/")
     table_dir = f"{root}/transactions"
     landed = feed.require_rows(DataFolder(spark, data_dir).landed(), "landing table")
-    tagged = cleansing.tagged_batch(landed, rules.feed).persist()
+    tagged = cleansing.tagged_batch(landed, rules.feed, count_as="_landed").persist()
     rejects = cleansing.rejected_rows(tagged)
     rejects_text = rejects.select(*[F.col(c).cast("string").alias(c) for c in rejects.columns])
     rejects_path = write_csv_folder(rejects_text, f"{root}/rejected_transactions/snapshot={run_id()}")
     result = run_append(cleansing.clean_rows(tagged), stored_with_appends(spark, data_dir, table_dir), table_dir, rules)
-    counts = profiling.batch_counts(tagged, landed).withColumn("inserted", F.lit(result.inserted).cast("long"))
+    counts = profiling.batch_counts(tagged).withColumn("inserted", F.lit(result.inserted).cast("long"))
     post_load = profiling.post_load_check(stored_with_appends(spark, data_dir, table_dir))
     return EtlRun(counts, rejects_path, result.inserted, result.violations, post_load)
