@@ -67,22 +67,26 @@ def duplicate_rows(
 ) -> DataFrame:
     """Every landed row except the one per key that :func:`keep_first` keeps.
 
-    Adds ``kept_feed_file`` and ``kept_line_no``, the position of the kept row.  Copies of a
-    line are first counted (a combinable aggregate), then each distinct line is joined to its
-    key's first position and re-expanded to the number of copies it contributes: all of them,
-    or all but one for the kept line.
+    Adds ``kept_feed_file`` and ``kept_line_no``, the position of the kept row.  One aggregate
+    per key gives its row count and first position; only keys landed more than once can have
+    duplicates, so only their rows are joined back (adaptive execution may broadcast that
+    side when it is small).  Their copies of a line are counted and re-expanded to the number
+    of copies each line contributes: all of them, or all but one for the kept line.
     """
     cols = landed.columns
     pos_cols = list(order)
     key_col = F.col(key) if isinstance(key, str) else key
     keyed = landed.withColumn("_key", key_col)
-    copies = keyed.groupBy(*cols, "_key").agg(F.count(F.lit(1)).alias("_copies"))
-    first_pos = keyed.groupBy("_key").agg(F.min(F.struct(*pos_cols)).alias("_kept"))
-    joined = copies.join(first_pos, copies["_key"].eqNullSafe(first_pos["_key"]), "inner")
+    per_key = keyed.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*pos_cols)).alias("_kept")
+    )
+    repeated = per_key.where(F.col("_n") > 1).select(F.col("_key").alias("_rkey"), "_kept")
+    candidates = keyed.join(repeated, keyed["_key"].eqNullSafe(repeated["_rkey"]), "inner")
+    copies = candidates.groupBy(*cols, "_kept").agg(F.count(F.lit(1)).alias("_copies"))
     is_kept = F.struct(*pos_cols) == F.col("_kept")
     extra = F.col("_copies") - F.when(is_kept, F.lit(1)).otherwise(F.lit(0))
     return (
-        joined.where(extra > 0)
+        copies.where(extra > 0)
         .withColumn("_n", F.explode(F.sequence(F.lit(1), extra.cast("int"))))
         .select(
             *cols,
