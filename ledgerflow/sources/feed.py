@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.config import FEED_COLUMNS, MISSING_TOKENS
 from ledgerflow.functions.text import missing_to_null
@@ -87,26 +88,48 @@ def read_customers_raw(spark: SparkSession, path: str) -> DataFrame:
     return _read_declared(spark, path, CUSTOMERS_RAW_SCHEMA)
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered feed CSV files, every column text, bound by header name.
+def read_feed_csv(spark: SparkSession, folder: str, feed_files: DataFrame) -> DataFrame:
+    """Delivered feed CSV files in ``folder``, every column text, bound by each file's header.
 
-    The header of each file decides which field is which, so a file with reordered columns is
-    read correctly; a feed column absent from the header comes back NULL.  Adds ``feed_file``
-    (the file name).  Raises ``FileNotFoundError`` for a missing path.
+    Spark's CSV reader binds the columns of every file by position to one header, so files are
+    grouped by the header the register records for them (a handful of variants), each group
+    is read with its own declared all-text schema, and feed columns are selected by name: a
+    reordered file reads correctly, a renamed or missing column comes back NULL and an extra
+    column is ignored.  Missing-value tokens become NULL.  Adds ``feed_file`` (the file name).
+    Raises ``FileNotFoundError`` for a missing folder.
     """
-    try:
-        raw = spark.read.option("header", True).option("escape", '"').option(
-            "inferSchema", False
-        ).csv(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise FileNotFoundError(path) from exc
-        raise
-    present = set(raw.columns)
-    cols = [
-        (F.col(c) if c in present else F.lit(None)).cast("string").alias(c) for c in FEED_COLUMNS
-    ]
-    return map_missing_tokens(raw.select(*cols, F.col("_metadata.file_name").alias("feed_file")))
+    variants = [tuple(r.header) for r in feed_files.select("header").distinct().collect()]
+    parts = []
+    for header in variants:
+        names = [
+            r.feed_file
+            for r in feed_files.where(F.col("header") == F.array(*[F.lit(h) for h in header]))
+            .select("feed_file")
+            .collect()
+        ]
+        schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
+        try:
+            raw = (
+                spark.read.schema(schema)
+                .option("header", True)
+                .option("enforceSchema", True)
+                .option("escape", '"')
+                .csv([f"{folder.rstrip('/')}/{n}" for n in names])
+            )
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                raise FileNotFoundError(folder) from exc
+            raise
+        cols = [
+            (F.col(c) if c in header else F.lit(None)).cast("string").alias(c) for c in FEED_COLUMNS
+        ]
+        parts.append(raw.select(*cols, F.col("_metadata.file_name").alias("feed_file")))
+    if not parts:
+        raise EmptySourceError(f"{folder}: the register lists no feed files")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return map_missing_tokens(out)
 
 
 def require_rows(df: DataFrame, what: str = "source") -> DataFrame:

@@ -114,19 +114,32 @@ def test_create_tables_and_defaults(spark, scratch_dir):
     assert filled.is_flagged == 0 and filled.loaded_at is not None and filled.amount is None
 
 
-def test_feed_csv_binds_columns_by_header_name(spark, scratch_dir):
+def test_feed_csv_binds_columns_by_each_files_header(spark, scratch_dir):
+    import datetime as dt
+
+    from ledgerflow.schemas import FEED_FILES_SCHEMA
     from ledgerflow.sources.feed import read_feed_csv
 
     folder = os.path.join(scratch_dir, "csv")
     os.makedirs(folder)
-    # Made-up feed file with its columns in a different order and a missing-value token.
+    expected_header = ["transaction_id", "account_id", "transaction_date", "amount",
+                       "transaction_type", "merchant_category", "status"]
+    swapped = ["status", "amount", "transaction_id", "account_id", "transaction_date",
+               "transaction_type", "merchant_category", "channel"]
+    # Made-up feed files: one in the expected order, one reordered with an extra column.
     with open(os.path.join(folder, "feed_a.csv"), "w") as fh:
-        fh.write("status,amount,transaction_id,account_id,transaction_date,transaction_type,merchant_category\n")
-        fh.write("COMPLETED,-12.50,TXN-1,ACC-1,2024-03-01, debit ,GAS\n")
-        fh.write("PENDING,N/A,TXN-2,ACC-1,01/03/2024,CREDIT,\n")
-    rows = read_feed_csv(spark, folder).orderBy("transaction_id").collect()
+        fh.write(",".join(expected_header) + "\n")
+        fh.write("TXN-1,ACC-1,2024-03-01,-12.50, debit ,GAS,COMPLETED\n")
+    with open(os.path.join(folder, "feed_b.csv"), "w") as fh:
+        fh.write(",".join(swapped) + "\n")
+        fh.write("PENDING,N/A,TXN-2,ACC-1,01/03/2024,CREDIT,,web\n")
+    register = spark.createDataFrame(
+        [("feed_a.csv", dt.datetime(2024, 3, 1), expected_header), ("feed_b.csv", dt.datetime(2024, 3, 2), swapped)],
+        FEED_FILES_SCHEMA,
+    )
+    rows = read_feed_csv(spark, folder, register).orderBy("transaction_id").collect()
     assert [(r.transaction_id, r.amount, r.status, r.transaction_type, r.feed_file) for r in rows] == [
         ("TXN-1", "-12.50", "COMPLETED", " debit ", "feed_a.csv"),
-        ("TXN-2", None, "PENDING", "CREDIT", "feed_a.csv"),
+        ("TXN-2", None, "PENDING", "CREDIT", "feed_b.csv"),
     ]
-    assert rows[1].merchant_category is None
+    assert rows[1].merchant_category is None and rows[1].transaction_date == "01/03/2024"
