@@ -30,9 +30,6 @@ from ledgerflow.config import (
 from ledgerflow.functions.parsing import parse_amount, parse_date
 from ledgerflow.functions.text import is_valid_type, missing_to_null, normalize_type
 
-LANDED_COLUMNS: tuple[str, ...] = FEED_COLUMNS + ("feed_file", "line_no", "received_at")
-
-
 def id_key(column: str = "transaction_id", tokens: tuple[str, ...] = DEFAULT_RULES.feed.missing_tokens) -> Column:
     """Grouping key of an id: its exact text, or NULL for every missing value or token."""
     return missing_to_null(column, tokens)

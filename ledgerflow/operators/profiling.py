@@ -17,7 +17,7 @@ from ledgerflow.config import (
     REASON_TYPE,
     FeedRules,
 )
-from ledgerflow.operators.cleansing import clean_rows, keep_first, tag_rows, tagged_batch
+from ledgerflow.operators.cleansing import keep_first, tag_rows, tagged_batch
 from ledgerflow.schemas import LANDING_SCHEMA
 
 

@@ -7,7 +7,7 @@ scale: deduplication is a ``row_number`` window and every rule is a plain ``CASE
 
 from __future__ import annotations
 
-from ledgerflow.config import FEED_COLUMNS, MISSING_TOKENS, VALID_STATUSES, VALID_TYPES
+from ledgerflow.config import FEED_COLUMNS, MISSING_TOKENS, VALID_TYPES
 
 
 def _quoted(values) -> str:
@@ -244,4 +244,3 @@ SELECT transaction_id, account_id, transaction_date, amount, transaction_type, m
        status, feed_file, CAST(line_no AS VARCHAR) AS line_no, rejection_reason
 FROM rejected"""
 
-_STATUSES = _quoted(VALID_STATUSES)
