@@ -139,6 +139,11 @@ def volume_drop_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.volume_drop_alert(folder.landed(), folder.feed_files())
 
 
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions table, read with its declared schema."""
+    return DataFolder(spark, data_dir).stored()
+
+
 def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_row_count(DataFolder(spark, data_dir).stored())
 

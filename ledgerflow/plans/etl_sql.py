@@ -223,6 +223,11 @@ SELECT feed_file, delivered_at, lines, previous_lines,
        coalesce(lines * 100 < previous_lines * 95, false) AS alert
 FROM with_prev"""
 
+TABLE_SCAN_SQL = (
+    "SELECT transaction_id, account_id, transaction_date, amount, transaction_type, merchant_category, "
+    "status, is_flagged, loaded_at FROM transactions_loaded"
+)
+
 TABLE_ROW_COUNT_SQL = "SELECT count(*) AS total FROM transactions_loaded"
 
 COUNT_BY_TYPE_SQL = "SELECT transaction_type, count(*) AS count FROM transactions_loaded GROUP BY transaction_type"

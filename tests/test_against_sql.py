@@ -31,6 +31,7 @@ CASES = [
     (etl.source_guard, etl_sql.SOURCE_GUARD_SQL),
     (etl.header_drift_check, etl_sql.HEADER_DRIFT_CHECK_SQL),
     (etl.volume_drop_alert, etl_sql.VOLUME_DROP_ALERT_SQL),
+    (etl.table_scan, etl_sql.TABLE_SCAN_SQL),
     (etl.table_row_count, etl_sql.TABLE_ROW_COUNT_SQL),
     (etl.count_by_type, etl_sql.COUNT_BY_TYPE_SQL),
     (etl.completed_transactions, etl_sql.COMPLETED_TRANSACTIONS_SQL),
