@@ -89,6 +89,28 @@ def rejection_counts(tagged: DataFrame) -> DataFrame:
     )
 
 
+def reject_trend(tagged: DataFrame) -> DataFrame:
+    """Per delivery day and rejection reason: rejected rows and their share of the day's rows.
+
+    Days come from the arrival time of the deduplicated rows; a day's share is over all its
+    deduplicated rows, so a source that starts sending bad text shows as a rising share.
+    """
+    day = F.to_date("received_at").alias("delivery_day")
+    per_day = tagged.groupBy(day).agg(F.count(F.lit(1)).alias("kept"))
+    per_reason = (
+        tagged.where(F.col("rejection_reason").isNotNull())
+        .groupBy(day, "rejection_reason")
+        .agg(F.count(F.lit(1)).alias("rejected"))
+    )
+    return per_reason.join(per_day, "delivery_day").select(
+        "delivery_day",
+        "rejection_reason",
+        "rejected",
+        "kept",
+        ((F.col("rejected") * 100).cast("double") / F.col("kept").cast("double")).alias("share"),
+    )
+
+
 def flag_counts(clean: DataFrame) -> DataFrame:
     """Clean transactions per flag value, most frequent first."""
     return (

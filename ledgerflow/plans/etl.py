@@ -112,6 +112,11 @@ def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.rejection_counts(_tagged(spark, data_dir))
 
 
+def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per delivery day and reason, with their share of the day's rows."""
+    return profiling.reject_trend(_tagged(spark, data_dir))
+
+
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.flag_counts(clean_transactions(spark, data_dir))
 

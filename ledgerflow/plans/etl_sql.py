@@ -171,6 +171,16 @@ FROM tagged"""
 REJECTION_COUNTS_SQL = f"""WITH {TAGGED_BATCH_CTES}
 SELECT rejection_reason, count(*) AS rows FROM rejected GROUP BY rejection_reason"""
 
+REJECT_TREND_SQL = f"""WITH {TAGGED_BATCH_CTES},
+per_day AS (SELECT CAST(received_at AS DATE) AS delivery_day, count(*) AS kept FROM tagged GROUP BY 1),
+per_reason AS (
+  SELECT CAST(received_at AS DATE) AS delivery_day, rejection_reason, count(*) AS rejected
+  FROM tagged WHERE rejection_reason IS NOT NULL GROUP BY 1, 2
+)
+SELECT r.delivery_day, r.rejection_reason, r.rejected, d.kept,
+       (r.rejected * 100)::DOUBLE / d.kept::DOUBLE AS share
+FROM per_reason r JOIN per_day d USING (delivery_day)"""
+
 FLAG_COUNTS_SQL = f"""WITH {TAGGED_BATCH_CTES}
 SELECT is_flagged, count(*) AS rows FROM clean GROUP BY is_flagged ORDER BY rows DESC, is_flagged"""
 

@@ -25,6 +25,7 @@ CASES = [
     (etl.distinct_types, etl_sql.DISTINCT_TYPES_SQL),
     (etl.etl_audit, etl_sql.ETL_AUDIT_SQL),
     (etl.rejection_counts, etl_sql.REJECTION_COUNTS_SQL),
+    (etl.reject_trend, etl_sql.REJECT_TREND_SQL),
     (etl.flag_counts, etl_sql.FLAG_COUNTS_SQL),
     (etl.date_range, etl_sql.DATE_RANGE_SQL),
     (etl.feed_file_audit, etl_sql.FEED_FILE_AUDIT_SQL),
