@@ -290,3 +290,34 @@ def run_etl(spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules
     counts = profiling.batch_counts(tagged).withColumn("inserted", F.lit(result.inserted).cast("long"))
     post_load = profiling.post_load_check(stored_with_appends(spark, data_dir, table_dir))
     return EtlRun(counts, rejects_path, result.inserted, result.violations, post_load)
+
+
+@dataclass
+class LoadRunsWrite:
+    """What running every delivered file wrote."""
+
+    appended: int  # rows appended to <warehouse>/transactions
+    runs_path: str  # per-file outcome and counts
+    rejects_path: str  # header CSV folder of every run's rejects with reasons
+    stored: DataFrame  # the stored table after the runs
+
+
+def run_load_runs(spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules = DEFAULT_RULES) -> LoadRunsWrite:
+    """Run every delivered feed file in delivery order and write the outcome.
+
+    Appends the accepted rows to ``<warehouse>/transactions`` (ids already stored, by the data
+    folder's table or an earlier run, are skipped, so a rerun appends nothing), and writes the
+    per-file audit and the rejects of every run as new snapshots.
+    """
+    root = warehouse_dir.rstrip("/")
+    table_dir = f"{root}/transactions"
+    folder = DataFolder(spark, data_dir)
+    result = load_runs(folder.landed(), folder.feed_files(), stored_with_appends(spark, data_dir, table_dir), rules)
+    # Audit and rejects first: they read the stored table, which the append then changes.
+    run = run_id()
+    runs_path = f"{root}/load_runs/snapshot={run}"
+    result.runs.write.mode("errorifexists").parquet(runs_path)
+    rejects = result.rejects.select(*[F.col(c).cast("string").alias(c) for c in result.rejects.columns])
+    rejects_path = write_csv_folder(rejects, f"{root}/load_run_rejects/snapshot={run}")
+    appended = append_rows(result.appended, table_dir)
+    return LoadRunsWrite(appended, runs_path, rejects_path, stored_with_appends(spark, data_dir, table_dir))

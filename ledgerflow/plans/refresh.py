@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, Rules
 from ledgerflow.operators import constraints, reports, rfm
+from ledgerflow.plans.etl import run_load_runs
 from ledgerflow.plans.load_runs import load_runs
-from ledgerflow.schemas import RFM_COLUMNS, TRANSACTIONS_SCHEMA
-from ledgerflow.sources.tables import DataFolder, append_rows, read_current, write_snapshot
+from ledgerflow.schemas import RFM_COLUMNS
+from ledgerflow.sources.tables import DataFolder, read_current, write_snapshot
 
 
 def refreshed_scores(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -43,25 +44,16 @@ def run_portfolio_refresh(
 ) -> RefreshRun:
     """Load all feed files into ``<warehouse>/transactions``, rescore, validate and report.
 
-    The stored table starts from the data folder's stored transactions plus whatever earlier
-    runs appended; ids already stored are skipped, so a rerun appends nothing.
+    The load writes its per-file audit and rejects; ids already stored are skipped, so a rerun
+    appends nothing.  Scores are written only when no constraint is broken; the portfolio
+    summary with its at-risk alert is written either way.
     """
-    folder = DataFolder(spark, data_dir)
     root = warehouse_dir.rstrip("/")
-    txn_dir = f"{root}/transactions"
-    stored = folder.stored()
-    try:
-        earlier = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(txn_dir)
-        stored = stored.unionByName(earlier)
-    except Exception:  # no earlier appends yet
-        pass
-    result = load_runs(folder.landed(), folder.feed_files(), stored, rules)
-    appended = append_rows(result.appended, txn_dir)
-    refreshed = folder.stored().unionByName(spark.read.schema(TRANSACTIONS_SCHEMA).parquet(txn_dir))
-    scores = refreshed_scores(refreshed, rules).persist()
-    customers_raw = folder.customers_raw()
+    load = run_load_runs(spark, data_dir, warehouse_dir, rules)
+    scores = refreshed_scores(load.stored, rules).persist()
+    customers_raw = DataFolder(spark, data_dir).customers_raw()
     violations = constraints.constraint_violations(customers_raw, scores.select(*RFM_COLUMNS)).persist()
-    written: dict[str, str] = {"load_runs": write_snapshot(result.runs, f"{root}/load_runs")}
+    written: dict[str, str] = {"load_runs": load.runs_path, "load_run_rejects": load.rejects_path}
     if violations.isEmpty():
         written["rfm_scores"] = write_snapshot(
             scores.select(*RFM_COLUMNS).withColumn("scored_at", F.localtimestamp()), f"{root}/rfm_scores"
@@ -73,7 +65,7 @@ def run_portfolio_refresh(
         alert.select("alert").scalar().alias("alert"),
     )
     written["portfolio_summary"] = write_snapshot(summary, f"{root}/portfolio_summary")
-    return RefreshRun(appended=appended, scores=scores.select(*RFM_COLUMNS), violations=violations, written=written)
+    return RefreshRun(appended=load.appended, scores=scores.select(*RFM_COLUMNS), violations=violations, written=written)
 
 
 def current_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame | None:

@@ -195,14 +195,18 @@ def segmentation_post_load_check(spark: SparkSession, data_dir: str) -> DataFram
     ``segment_avg_score`` rows carry each segment's mean total and count; ``high_value`` rows
     list HIGH_VALUE accounts that have a customer profile, with their total.
     """
-    s = scored(spark, data_dir)
+    return segmentation_report(scored(spark, data_dir), DataFolder(spark, data_dir).customers_raw())
+
+
+def segmentation_report(s: DataFrame, customers_raw: DataFrame) -> DataFrame:
+    """Mean total and count per segment, and the HIGH_VALUE accounts that have a profile."""
     avg = reports.segment_avg_score(s).select(
         F.lit("segment_avg_score").alias("check"),
         "segment",
         F.lit(None).cast("string").alias("account_id"),
         F.format_string("%s|%d", F.col("avg_score").cast("string"), F.col("accounts")).alias("value"),
     )
-    hv = reports.high_value_customers(reports.with_profiles(s, DataFolder(spark, data_dir).customers_raw())).select(
+    hv = reports.high_value_customers(reports.with_profiles(s, customers_raw)).select(
         F.lit("high_value").alias("check"), "segment", "account_id", F.col("rfm_total").cast("string").alias("value")
     )
     return avg.unionByName(hv)
@@ -245,6 +249,7 @@ class SegmentationRun:
     scores: DataFrame  # the rfm_scores rows of the run, with scored_at
     violations: DataFrame  # constraint violations; empty when both tables were written
     written: dict[str, str]  # table name -> snapshot path, empty when nothing was written
+    post_load: DataFrame  # mean total and count per segment, HIGH_VALUE accounts with profiles
 
 
 def run_segmentation(
@@ -264,7 +269,8 @@ def run_segmentation(
         root = warehouse_dir.rstrip("/")
         written["customers"] = write_snapshot(constraints.type_customers(customers_raw), f"{root}/customers")
         written["rfm_scores"] = write_snapshot(scores, f"{root}/rfm_scores")
-    return SegmentationRun(scores=scores, violations=violations, written=written)
+    post_load = segmentation_report(scores, customers_raw)
+    return SegmentationRun(scores=scores, violations=violations, written=written, post_load=post_load)
 
 
 def replace_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,16 @@ def test_portfolio_refresh_is_safe_to_rerun(spark, scratch_dir):
     assert len(committed_snapshots(spark, os.path.join(warehouse, "rfm_scores"))) == 2
     summary = read_current(spark, os.path.join(warehouse, "portfolio_summary")).first()
     assert summary.total == 4
+
+
+def test_load_runs_job_writes_audit_and_rejects(spark, scratch_dir):
+    from ledgerflow.plans.etl import run_load_runs
+
+    data = _folder(spark, os.path.join(scratch_dir, "data"))
+    warehouse = os.path.join(scratch_dir, "warehouse")
+    load = run_load_runs(spark, data, warehouse)
+    runs = {r.feed_file: r.outcome for r in spark.read.parquet(load.runs_path).collect()}
+    assert runs == {"f1": "loaded", "f2": "loaded"}
+    rejects = spark.read.option("header", True).csv(load.rejects_path).collect()
+    assert [(r.transaction_id, r.rejection_reason) for r in rejects] == [("T101", "unparseable_date")]
+    assert load.appended == 13 and load.stored.count() == 15
