@@ -227,18 +227,54 @@ def risk_report_bundle(scored_df: DataFrame, customers_raw: DataFrame) -> dict[s
     }
 
 
-def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio summary line of the risk report: counts, spend, at-risk share and alert."""
-    s = scored(spark, data_dir)
-    summary = reports.portfolio_summary(s)
-    alert = reports.at_risk_alert(s).select("at_risk_pct", "alert")
-    mean = reports.rfm_mean(s).select("mean_total_1dp")
-    return summary.select(
+def _long(df: DataFrame, dataset: str, label, segment, measures: list[str]) -> DataFrame:
+    """One chart dataset in the report's long shape: one row per (row, measure)."""
+    text = F.lit(None).cast("string")
+    keyed = df.select(
+        F.lit(dataset).alias("dataset"),
+        (label if label is not None else text).cast("string").alias("label"),
+        (segment if segment is not None else text).cast("string").alias("segment"),
+        *[F.col(m).cast("double").alias(m) for m in measures],
+    )
+    return keyed.unpivot(["dataset", "label", "segment"], measures, "measure", "value")
+
+
+def risk_report_table(scored_df: DataFrame, customers_raw: DataFrame) -> DataFrame:
+    """Every dataset of the risk report in one long table: dataset, label, segment, measure,
+    value.  The account scatter has three rows per account; the rest are small aggregates."""
+    parts = risk_report_bundle(scored_df, customers_raw)
+    summary = parts["portfolio_summary"].select(
         "*",
-        alert.select("at_risk_pct").scalar().alias("at_risk_pct"),
-        alert.select("alert").scalar().alias("alert"),
-        mean.scalar().alias("mean_total_1dp"),
+        parts["at_risk_alert"].select("at_risk_pct").scalar().alias("at_risk_pct"),
+        parts["at_risk_alert"].select(F.col("alert").cast("int")).scalar().alias("alert"),
+        parts["rfm_mean"].select("mean_total").scalar().alias("mean_total"),
+        parts["rfm_mean"].select("mean_total_1dp").scalar().alias("mean_total_1dp"),
     )
+    pieces = [
+        _long(parts["segment_share"], "segment_share", None, F.col("segment"), ["count", "pct"]),
+        _long(parts["segment_spend"], "segment_spend", None, F.col("segment"), ["avg_spend", "avg_freq"]),
+        _long(
+            parts["recency_frequency_points"], "recency_frequency", F.col("account_id"), F.col("segment"),
+            ["recency_days", "frequency", "monetary_avg"],
+        ),
+        _long(parts["province_stack"], "province_stack", F.col("province"), F.col("segment"), ["count", "bottom"]),
+        _long(parts["rfm_histogram"], "rfm_histogram", F.col("rfm_total"), None, ["accounts"]),
+        _long(
+            summary, "portfolio_summary", None, None,
+            ["total", "high_value", "at_risk", "dormant", "avg_spend", "at_risk_pct", "alert", "mean_total", "mean_total_1dp"],
+        ),
+    ]
+    out = pieces[0]
+    for piece in pieces[1:]:
+        out = out.unionByName(piece)
+    return out
+
+
+def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk report: segment shares, spend, the recency-frequency scatter, the province
+    stack, the total histogram and the portfolio summary with its at-risk alert, as one table."""
+    folder = DataFolder(spark, data_dir)
+    return risk_report_table(scored(spark, data_dir), folder.customers_raw())
 
 
 # Writing the scoring tables ----------------------------------------------------------------

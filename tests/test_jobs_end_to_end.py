@@ -82,3 +82,18 @@ def test_load_runs_job_writes_audit_and_rejects(spark, scratch_dir):
     rejects = spark.read.option("header", True).csv(load.rejects_path).collect()
     assert [(r.transaction_id, r.rejection_reason) for r in rejects] == [("T101", "unparseable_date")]
     assert load.appended == 13 and load.stored.count() == 15
+
+
+def test_risk_report_holds_every_chart_dataset(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    report = segmentation.risk_report(spark, data)
+    accounts = segmentation.assign_segment(spark, data).count()
+    by_dataset = {r.dataset: r["count"] for r in report.groupBy("dataset").count().collect()}
+    assert by_dataset["recency_frequency"] == 3 * accounts
+    assert by_dataset["rfm_histogram"] == 7
+    summary = {r.measure: r.value for r in report.where("dataset = 'portfolio_summary'").collect()}
+    assert summary["total"] == accounts
+    shares = report.where("dataset = 'segment_share' and measure = 'count'").collect()
+    assert sum(r.value for r in shares) == accounts
+    alert = segmentation.at_risk_alert(spark, data).first()
+    assert summary["alert"] == float(alert.alert) and summary["at_risk_pct"] == alert.at_risk_pct
