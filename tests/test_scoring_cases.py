@@ -186,3 +186,15 @@ def test_approximate_edges_and_quartiles_stay_within_one_percent_in_rank(spark,
     for q, value in ((0.25, quartiles.q25), (0.5, quartiles.q50), (0.75, quartiles.q75)):
         low, high = _window(totals, q, n)
         assert low <= value <= high and value in totals
+
+
+def test_sketch_path_scores_real_accounts_identically(spark, data_root):
+    from ledgerflow.sources.tables import DataFolder
+
+    stored = DataFolder(spark, f"{data_root}/sf0.01").stored()
+    forced = QuantileRules(exact_full_limit=0, sketch_accuracy=10_000, bracket_halfwidth=0.002)
+    cols = ["as_of", "account_id", "r_score", "f_score", "m_score", "segment"]
+    for dates in ([AS_OF], rfm.weekly_dates()[::5]):
+        whole = rfm.calendar_scores(stored, dates).select(*cols)
+        sketched = rfm.calendar_scores(stored, dates, quantiles=forced).select(*cols)
+        assert whole.exceptAll(sketched).count() == 0 and sketched.exceptAll(whole).count() == 0
