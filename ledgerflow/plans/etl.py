@@ -74,14 +74,17 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_invalid_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated rows whose normalised type is missing or not accepted, with the delivered type text."""
     return cleansing.rejects_for(_tagged(spark, data_dir), REASON_TYPE, "transaction_type")
 
 
 def reject_bad_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated rows with an accepted type whose date is missing or unreadable."""
     return cleansing.rejects_for(_tagged(spark, data_dir), REASON_DATE, "transaction_date")
 
 
 def reject_null_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated rows with valid type and date whose amount is missing or not a number."""
     return cleansing.rejects_for(_tagged(spark, data_dir), REASON_AMOUNT, "amount")
 
 
@@ -91,14 +94,17 @@ def flag_large(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed column with its position and read type, and the number of landed rows."""
     return profiling.profile_shape(DataFolder(spark, data_dir).landed())
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per feed column over all landed rows, repeats included."""
     return profiling.profile_nulls(DataFolder(spark, data_dir).landed())
 
 
 def distinct_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct delivered type texts before normalisation, missing included."""
     return profiling.distinct_types(DataFolder(spark, data_dir).landed())
 
 
@@ -109,6 +115,7 @@ def etl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per rejection reason (reasons without rows are absent)."""
     return profiling.rejection_counts(_tagged(spark, data_dir))
 
 
@@ -118,28 +125,34 @@ def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transactions per large-amount flag value, most frequent first."""
     return profiling.flag_counts(clean_transactions(spark, data_dir))
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest transaction date among clean transactions."""
     return profiling.date_range(clean_transactions(spark, data_dir))
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: landed lines and how many end up duplicate, rejected or clean."""
     folder = DataFolder(spark, data_dir)
     return profiling.feed_file_audit(folder.landed(), folder.feed_files())
 
 
 def source_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: distinct data lines and whether it may be processed or is empty."""
     folder = DataFolder(spark, data_dir)
     return feed.source_guard(folder.landed(), folder.feed_files())
 
 
 def header_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose header differs from the expected seven columns: missing, extra, reordered."""
     return feed.header_drift(DataFolder(spark, data_dir).feed_files())
 
 
 def volume_drop_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's distinct lines against the file delivered before it, alerting on a drop over 5%."""
     folder = DataFolder(spark, data_dir)
     return feed.volume_drop_alert(folder.landed(), folder.feed_files())
 
@@ -150,20 +163,24 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in the stored transactions table."""
     return profiling.table_row_count(DataFolder(spark, data_dir).stored())
 
 
 def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions per type, all statuses included."""
     return profiling.count_by_type(DataFolder(spark, data_dir).stored())
 
 
 def completed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account, date and amount of stored transactions with status exactly COMPLETED."""
     from ledgerflow.operators.rfm import completed_transactions as completed
 
     return completed(DataFolder(spark, data_dir).stored())
 
 
 def flagged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions flagged as large amounts, for review."""
     return profiling.flagged_transactions(DataFolder(spark, data_dir).stored())
 
 

@@ -33,94 +33,117 @@ def _joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compute_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and mean absolute spend per account with a completed stored row."""
     return _metrics(spark, data_dir).select("account_id", "recency_days", "frequency", "monetary_avg")
 
 
 def tertile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two exact interpolated tertile edges of each RFM metric."""
     return rfm.tertile_edges(_metrics(spark, data_dir)).select("metric", "lower_edge", "upper_edge")
 
 
 def approx_tertile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tertile edges of each metric from a quantile sketch (rank error at most 0.1% of n)."""
     return rfm.approx_tertile_edges(_metrics(spark, data_dir)).select("metric", "lower_edge", "upper_edge")
 
 
 def recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reversed tertile score of recency: the most recent third scores 3."""
     return scored(spark, data_dir).select("account_id", "recency_days", "r_score")
 
 
 def frequency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ascending tertile score of the transaction count; ties share a score."""
     return scored(spark, data_dir).select("account_id", "frequency", "f_score")
 
 
 def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ascending tertile score of mean spend, compared as exact quotients."""
     return scored(spark, data_dir).select("account_id", "monetary_avg", "m_score")
 
 
 def score_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three metrics, three scores and their total per scored account."""
     return scored(spark, data_dir).select(*RFM_COLUMNS[:-1])
 
 
 def assign_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores plus segment (HIGH_VALUE, NEW_CUSTOMER, AT_RISK, DORMANT) per account."""
     return scored(spark, data_dir).select(*RFM_COLUMNS)
 
 
 def approx_score_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores and segments from sketch edges: one pass, misplacement only near edges."""
     return rfm.approx_score_accounts(_metrics(spark, data_dir)).select(*RFM_COLUMNS)
 
 
 def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five accounts with the highest total (ties by account id), with positions."""
     return reports.top_accounts(scored(spark, data_dir))
 
 
 def recency_frequency_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored account's recency, frequency, spend and segment (the scatter)."""
     return reports.recency_frequency_points(scored(spark, data_dir))
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored accounts per segment, most first."""
     return reports.segment_counts(scored(spark, data_dir))
 
 
 def rfm_total_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min, exact quartiles and max of the RFM total."""
     return reports.rfm_total_stats(scored(spark, data_dir))
 
 
 def approx_rfm_total_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the RFM total from a sketch (rank error at most 0.1% of n)."""
     return reports.approx_rfm_total_quartiles(scored(spark, data_dir))
 
 
 def dormant_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of DORMANT accounts."""
     return reports.dormant_count(scored(spark, data_dir))
 
 
 def segment_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded mean total and account count per segment, highest mean first."""
     return reports.segment_avg_score(scored(spark, data_dir))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, mean total and mean spend (half up to cents) per segment."""
     return reports.segment_summary(scored(spark, data_dir))
 
 
 def segment_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean spend (cents) and mean transaction count (one decimal) per segment."""
     return reports.segment_spend(scored(spark, data_dir))
 
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, HIGH_VALUE, AT_RISK and DORMANT counts, and mean spend."""
     return reports.portfolio_summary(scored(spark, data_dir))
 
 
 def at_risk_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AT_RISK share of all accounts, alerting when strictly above 40%."""
     return reports.at_risk_alert(scored(spark, data_dir))
 
 
 def rfm_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per total 3..9, empty bins included."""
     return reports.rfm_histogram(scored(spark, data_dir))
 
 
 def rfm_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total over all scored accounts, unrounded and to one decimal."""
     return reports.rfm_mean(scored(spark, data_dir))
 
 
 def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per segment and their share of all accounts (one decimal)."""
     return reports.segment_share(scored(spark, data_dir))
 
 
@@ -133,26 +156,32 @@ def replace_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows missing a required field after typing, one row per missing field."""
     return constraints.check_not_null(DataFolder(spark, data_dir).customers_raw())
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account ids on more than one customer extract row, with their row count."""
     return constraints.check_primary_key(DataFolder(spark, data_dir).customers_raw())
 
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows whose account type is outside CHEQUING, SAVINGS and BUSINESS."""
     return constraints.check_domain(DataFolder(spark, data_dir).customers_raw())
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows whose age is a number outside 18 to 100."""
     return constraints.check_range(DataFolder(spark, data_dir).customers_raw())
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored accounts without a customer profile row."""
     return constraints.check_foreign_key(scored(spark, data_dir), DataFolder(spark, data_dir).customers_raw())
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation of the customers and rfm_scores rules, before either is written."""
     return constraints.constraint_violations(
         DataFolder(spark, data_dir).customers_raw(), scored(spark, data_dir).select(*RFM_COLUMNS)
     )
@@ -162,30 +191,37 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored accounts with a profile, counted by province and segment."""
     return reports.province_segment_counts(_joined(spark, data_dir))
 
 
 def province_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per province with a count per segment, gaps filled with zero."""
     return reports.province_pivot(_joined(spark, data_dir))
 
 
 def province_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province, each segment's count and running offset in the fixed order."""
     return reports.province_stack(_joined(spark, data_dir))
 
 
 def high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HIGH_VALUE accounts with name, province and account type, highest total first."""
     return reports.high_value_customers(_joined(spark, data_dir))
 
 
 def high_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HIGH_VALUE accounts with profile, recency, frequency and spend to cents."""
     return reports.high_value_profile(_joined(spark, data_dir))
 
 
 def at_risk_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AT_RISK accounts active within 60 days, most recent first: re-engagement priority."""
     return reports.at_risk_recent(_joined(spark, data_dir))
 
 
 def account_type_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored accounts with a profile per account type and segment, with shares."""
     return reports.account_type_segment_counts(_joined(spark, data_dir))
 
 
@@ -328,14 +364,17 @@ def weekly_scores(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 
 def weekly_segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and share per segment at every weekly as-of date."""
     return reports.segment_shares_by_date(weekly_scores(spark, data_dir), rfm.weekly_dates())
 
 
 def high_value_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HIGH_VALUE share week on week, alerting on a relative drop over 10%."""
     return reports.high_value_drift_alert(weekly_segment_shares(spark, data_dir))
 
 
 def at_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AT_RISK share week on week, its change and whether it is above 40%."""
     return reports.at_risk_trend(weekly_segment_shares(spark, data_dir))
 
 
