@@ -102,11 +102,11 @@ def load_runs(
     files = header_accepted(feed_files, rules.load.expected_header)
     # Distinct lines per file: a line that landed twice counts once.
     per_file = landed.groupBy("feed_file").agg(F.count_distinct("line_no").alias("_lines"))
-    # One row per delivered file, read by every round below: materialised once.
-    files = cut_lineage(
-        files.join(per_file, "feed_file", "left").withColumn(
-            "_lines", F.coalesce("_lines", F.lit(0)).cast("long")
-        )
+    # One row per delivered file, read by every step below: kept once it is first computed.
+    files = (
+        files.join(per_file, "feed_file", "left")
+        .withColumn("_lines", F.coalesce("_lines", F.lit(0)).cast("long"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     eligible = files.where(F.col("header_ok") & (F.col("_lines") > 0)).select(*_ORDER)
 
@@ -122,7 +122,7 @@ def load_runs(
     breaks = constraint_breaks(fresh, rules.load)
 
     # Candidate violations and where their ids occur among eligible files: small sets.
-    suspects = cut_lineage(fresh.where(breaks).select("transaction_id", *_ORDER))
+    suspects = fresh.where(breaks).select("transaction_id", *_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     if suspects.isEmpty():
         refused = suspects.select(*_ORDER)
     else:
