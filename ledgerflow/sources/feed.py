@@ -8,6 +8,7 @@ missing-value tokens become NULL at the scan so that every later rule sees one n
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,15 +89,40 @@ def read_customers_raw(spark: SparkSession, path: str) -> DataFrame:
     return _read_declared(spark, path, CUSTOMERS_RAW_SCHEMA)
 
 
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Replace ``_split`` / ``_rid`` by ``line_no``, the 1-based data line within each file.
+
+    ``scanned`` must carry, captured at the scan, ``feed_file``, ``_split`` (the split's start
+    offset in its file) and ``_rid`` (``monotonically_increasing_id``): a split is read in
+    file order by one task, so its rows have consecutive ids.  Per-split row counts and first
+    ids (one row per split) give each split's offset within its file; no file is ever sorted
+    or gathered in one task.
+    """
+    # Both sides below must see the same row ids: read the scan once.
+    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
+    splits = scanned.groupBy("feed_file", "_split").agg(
+        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("feed_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "feed_file", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = scanned.join(offsets, ["feed_file", "_split"], "inner")
+    line_no = (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("long")
+    return numbered.withColumn("line_no", line_no).drop("_split", "_rid", "_first", "_before")
+
+
 def read_feed_csv(spark: SparkSession, folder: str, feed_files: DataFrame) -> DataFrame:
-    """Delivered feed CSV files in ``folder``, every column text, bound by each file's header.
+    """Delivered feed CSV files in ``folder`` as landed lines, bound by each file's header.
 
     Spark's CSV reader binds the columns of every file by position to one header, so files are
     grouped by the header the register records for them (a handful of variants), each group
     is read with its own declared all-text schema, and feed columns are selected by name: a
     reordered file reads correctly, a renamed or missing column comes back NULL and an extra
-    column is ignored.  Missing-value tokens become NULL.  Adds ``feed_file`` (the file name).
-    Raises ``FileNotFoundError`` for a missing folder.
+    column is ignored.  Missing-value tokens become NULL.  Adds ``feed_file`` (the file name),
+    ``line_no`` (the data line within the file, see :func:`number_lines`) and ``received_at``
+    (the file's modification time), in the landing schema.  Files must not hold quoted line
+    breaks (each line is one record).  Raises ``FileNotFoundError`` for a missing folder.
     """
     variants = [tuple(r.header) for r in feed_files.select("header").distinct().collect()]
     parts = []
@@ -123,7 +149,14 @@ def read_feed_csv(spark: SparkSession, folder: str, feed_files: DataFrame) -> Da
         cols = [
             (F.col(c) if c in header else F.lit(None)).cast("string").alias(c) for c in FEED_COLUMNS
         ]
-        parts.append(raw.select(*cols, F.col("_metadata.file_name").alias("feed_file")))
+        scanned = raw.select(
+            *cols,
+            F.col("_metadata.file_name").alias("feed_file"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_rid"),
+        )
+        parts.append(number_lines(scanned).select(*[f.name for f in LANDING_SCHEMA.fields]))
     if not parts:
         raise EmptySourceError(f"{folder}: the register lists no feed files")
     out = parts[0]

@@ -143,3 +143,34 @@ def test_feed_csv_binds_columns_by_each_files_header(spark, scratch_dir):
         ("TXN-2", None, "PENDING", "CREDIT", "feed_b.csv"),
     ]
     assert rows[1].merchant_category is None and rows[1].transaction_date == "01/03/2024"
+
+
+def test_csv_lines_are_numbered_in_file_order_across_splits(spark, scratch_dir):
+    import datetime as dt
+
+    from ledgerflow.config import FEED_COLUMNS
+    from ledgerflow.schemas import FEED_FILES_SCHEMA
+    from ledgerflow.sources.feed import read_feed_csv
+
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder)
+    # Made-up feed files, long enough to be read in several splits each.
+    for name, n in (("feed_a.csv", 300), ("feed_b.csv", 7)):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(",".join(FEED_COLUMNS) + "\n")
+            for i in range(1, n + 1):
+                fh.write(f"TXN-{name[5]}{i:05d},ACC-1,2024-03-01,-{i}.00,DEBIT,GAS,COMPLETED\n")
+    register = spark.createDataFrame(
+        [(name, dt.datetime(2024, 3, 1), list(FEED_COLUMNS)) for name in ("feed_a.csv", "feed_b.csv")],
+        FEED_FILES_SCHEMA,
+    )
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.option("header", True).csv(folder).rdd.getNumPartitions() > 3
+        rows = read_feed_csv(spark, folder, register).select("transaction_id", "feed_file", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    for name, n in (("feed_a.csv", 300), ("feed_b.csv", 7)):
+        got = sorted((r.line_no, r.transaction_id) for r in rows if r.feed_file == name)
+        assert got == [(i, f"TXN-{name[5]}{i:05d}") for i in range(1, n + 1)]
