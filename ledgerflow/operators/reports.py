@@ -272,6 +272,41 @@ def at_risk_recent(joined: DataFrame, rules: ScoringRules = DEFAULT_RULES.scorin
     )
 
 
+# Tenure bands in whole years since customer_since, as of the scoring date: label and the
+# lowest number of years in the band.
+TENURE_BANDS: tuple[tuple[str, int], ...] = (("under_1y", 0), ("1_to_3y", 1), ("3_to_5y", 3), ("5y_plus", 5))
+
+
+def segment_tenure_mix(
+    scored: DataFrame, customers_raw: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring
+) -> DataFrame:
+    """Scored accounts with a profile per tenure band and segment, with shares per band.
+
+    Tenure is whole years from the profile's customer_since to the scoring date; a profile
+    without a readable date is band ``unknown``, one dated after the scoring date
+    ``after_scoring_date``.  Each profile row of an account counts, as in
+    the other profile reports.
+    """
+    from ledgerflow.operators.constraints import type_customers
+
+    typed = type_customers(customers_raw).select("account_id", "customer_since")
+    joined = scored.select("account_id", "segment").join(typed, "account_id", "inner")
+    since = F.col("customer_since")
+    as_of = rules.as_of
+    # Whole years by anniversary: the year difference, less one before this year's anniversary.
+    before_anniversary = (F.month(since) * 100 + F.dayofmonth(since)) > (as_of.month * 100 + as_of.day)
+    years = F.lit(as_of.year) - F.year(since) - before_anniversary.cast("int")
+    band = F.when(F.col("customer_since").isNull(), F.lit("unknown"))
+    for label, low in reversed(TENURE_BANDS):
+        band = band.when(years >= low, F.lit(label))
+    band = band.otherwise(F.lit("after_scoring_date"))
+    counts = joined.groupBy(band.alias("tenure_band"), "segment").agg(_count().alias("count"))
+    per_band = Window.partitionBy("tenure_band")
+    return counts.select(
+        "tenure_band", "segment", "count", _pct(F.col("count"), F.sum("count").over(per_band)).alias("share")
+    )
+
+
 def segment_shares_by_date(scored: DataFrame, dates, rules: ScoringRules = DEFAULT_RULES.scoring) -> DataFrame:
     """Per (as_of, segment), all segments and dates: accounts and share of that date's accounts."""
     spark = scored.sparkSession

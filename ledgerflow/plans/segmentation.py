@@ -225,6 +225,11 @@ def account_type_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.account_type_segment_counts(_joined(spark, data_dir))
 
 
+def segment_tenure_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored accounts with a profile per tenure band and segment, with shares per band."""
+    return reports.segment_tenure_mix(scored(spark, data_dir), DataFolder(spark, data_dir).customers_raw())
+
+
 def segmentation_post_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post-load verification as (check, segment, account_id, value) rows.
 

@@ -281,6 +281,26 @@ SELECT account_type, segment, count,
        (count * 100)::DOUBLE / (sum(count) OVER (PARTITION BY account_type))::DOUBLE AS share
 FROM c"""
 
+SEGMENT_TENURE_MIX_SQL = f"""WITH {SCORED_CTES}, {_TYPED},
+joined AS (
+  SELECT s.segment, t.customer_since,
+         year(DATE '{_AS_OF}') - year(t.customer_since)
+           - CASE WHEN month(t.customer_since) * 100 + day(t.customer_since)
+                       > month(DATE '{_AS_OF}') * 100 + day(DATE '{_AS_OF}') THEN 1 ELSE 0 END AS years
+  FROM seg s JOIN typed t ON s.account_id = t.account_id
+),
+banded AS (
+  SELECT segment, CASE WHEN customer_since IS NULL THEN 'unknown'
+                       WHEN years >= 5 THEN '5y_plus' WHEN years >= 3 THEN '3_to_5y'
+                       WHEN years >= 1 THEN '1_to_3y' WHEN years >= 0 THEN 'under_1y'
+                       ELSE 'after_scoring_date' END AS tenure_band
+  FROM joined
+),
+c AS (SELECT tenure_band, segment, count(*) AS count FROM banded GROUP BY 1, 2)
+SELECT tenure_band, segment, count,
+       (count * 100)::DOUBLE / (sum(count) OVER (PARTITION BY tenure_band))::DOUBLE AS share
+FROM c"""
+
 _WEEKS = ", ".join(f"(DATE '{d.isoformat()}')" for d in weekly_dates())
 
 WEEKLY_CTES = f"""

@@ -73,6 +73,7 @@ CASES = [
     (segmentation.high_value_profile, segmentation_sql.HIGH_VALUE_PROFILE_SQL),
     (segmentation.at_risk_recent, segmentation_sql.AT_RISK_RECENT_SQL),
     (segmentation.account_type_segment_counts, segmentation_sql.ACCOUNT_TYPE_SEGMENT_COUNTS_SQL),
+    (segmentation.segment_tenure_mix, segmentation_sql.SEGMENT_TENURE_MIX_SQL),
     (segmentation.weekly_segment_shares, segmentation_sql.WEEKLY_SEGMENT_SHARES_SQL),
     (segmentation.high_value_drift_alert, segmentation_sql.HIGH_VALUE_DRIFT_ALERT_SQL),
     (segmentation.at_risk_trend, segmentation_sql.AT_RISK_TREND_SQL),

@@ -198,3 +198,15 @@ def test_sketch_path_scores_real_accounts_identically(spark, data_root):
         whole = rfm.calendar_scores(stored, dates).select(*cols)
         sketched = rfm.calendar_scores(stored, dates, quantiles=forced).select(*cols)
         assert whole.exceptAll(sketched).count() == 0 and sketched.exceptAll(whole).count() == 0
+
+
+def test_tenure_bands_turn_over_on_the_anniversary(spark):
+    # Made-up profiles around the 2024-06-30 scoring date.
+    since = ["2023-06-30", "2023-07-01", "2024-07-01", "2019-06-30", "2021-07-01", "not a date"]
+    customers = spark.createDataFrame(
+        [(f"A{i}", "Name", "40", "ON", d, "SAVINGS") for i, d in enumerate(since)],
+        "account_id string, full_name string, age string, province string, customer_since string, account_type string",
+    )
+    scored = spark.createDataFrame([(f"A{i}", "AT_RISK") for i in range(len(since))], "account_id string, segment string")
+    bands = {r.tenure_band: r["count"] for r in reports.segment_tenure_mix(scored, customers).collect()}
+    assert bands == {"1_to_3y": 1, "under_1y": 1, "after_scoring_date": 1, "5y_plus": 1, "3_to_5y": 1, "unknown": 1}
