@@ -202,7 +202,7 @@ def test_sketch_path_scores_real_accounts_identically(spark, data_root):
 
 def test_tenure_bands_turn_over_on_the_anniversary(spark):
     # Made-up profiles around the 2024-06-30 scoring date.
-    since = ["2023-06-30", "2023-07-01", "2024-07-01", "2019-06-30", "2021-07-01", "not a date"]
+    since = ["2023-06-30", "2023-07-01", "2024-07-01", "2019-06-30", "2021-06-30", "not a date"]
     customers = spark.createDataFrame(
         [(f"A{i}", "Name", "40", "ON", d, "SAVINGS") for i, d in enumerate(since)],
         "account_id string, full_name string, age string, province string, customer_since string, account_type string",
