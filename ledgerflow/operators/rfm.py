@@ -127,10 +127,23 @@ def _metric_values(metrics: DataFrame) -> DataFrame:
 
 
 def tertile_points(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quantiles) -> DataFrame:
-    """Per (as_of, metric): n, the order statistics around both tertile positions and weights."""
-    return exact_quantiles(
-        _metric_values(metrics), ["as_of", "metric"], "value", TERTILES, rules, payload="display"
-    )
+    """Per (as_of, metric): n, the order statistics around both tertile positions and weights.
+
+    The integer metrics are ranked as longs and only spend as the exact decimal quotient, so
+    most of the ranking works on compact fixed-width values.
+    """
+    values = _metric_values(metrics)
+    whole = values.where(F.col("metric") != "monetary_avg").withColumn("value", F.col("value").cast("long"))
+    spend = values.where(F.col("metric") == "monetary_avg")
+    parts = []
+    for part in (whole, spend):
+        pts = exact_quantiles(part, ["as_of", "metric"], "value", TERTILES, rules, payload="display")
+        parts.append(
+            pts.withColumns(
+                {c: F.col(c).cast("decimal(38,18)") for c in ("q0_low", "q0_high", "q1_low", "q1_high")}
+            )
+        )
+    return parts[0].unionByName(parts[1])
 
 
 def tertile_edges(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quantiles) -> DataFrame:
