@@ -141,17 +141,24 @@ def rfm_total_stats(scored: DataFrame) -> DataFrame:
     """count, mean, sample deviation, min, exact interpolated quartiles and max of the total.
 
     The total takes at most seven values, so Spark's exact ``percentile`` keeps a tiny buffer.
+    The deviation comes from exact integer sums, (n * sum(t^2) - sum(t)^2) / (n (n - 1)), with
+    one final division and square root, so it does not depend on summation order.
     """
     t = F.col("rfm_total")
     q = F.percentile(t, [0.25, 0.5, 0.75])
-    return scored.agg(
+    stats = scored.agg(
         _count().alias("count"),
         F.avg(t.cast("double")).alias("mean"),
-        F.stddev_samp(t.cast("double")).alias("stddev"),
+        F.sum(t.cast("decimal(38,0)")).alias("_s"),
+        F.sum((t * t).cast("decimal(38,0)")).alias("_ss"),
         F.min(t).alias("min"),
         q.alias("_q"),
         F.max(t).alias("max"),
-    ).select(
+    )
+    n = F.col("count").cast("decimal(38,0)")
+    spread = (n * F.col("_ss") - F.col("_s") * F.col("_s")).cast("double")
+    variance = spread / (n * (n - 1)).cast("double")
+    return stats.withColumn("stddev", F.when(F.col("count") > 1, F.sqrt(variance))).select(
         "count", "mean", "stddev", "min",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
         "max",

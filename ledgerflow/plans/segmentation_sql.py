@@ -138,7 +138,10 @@ SEGMENT_COUNTS_SQL = f"""WITH {SCORED_CTES}
 SELECT segment, count(*) AS accounts FROM seg GROUP BY segment ORDER BY accounts DESC, segment"""
 
 RFM_TOTAL_STATS_SQL = f"""WITH {SCORED_CTES}
-SELECT count(*) AS count, avg(rfm_total::DOUBLE) AS mean, stddev_samp(rfm_total::DOUBLE) AS stddev,
+SELECT count(*) AS count, avg(rfm_total::DOUBLE) AS mean,
+       CASE WHEN count(*) > 1 THEN sqrt(
+         (count(*)::HUGEINT * sum(rfm_total::HUGEINT * rfm_total) - sum(rfm_total::HUGEINT) * sum(rfm_total::HUGEINT))::DOUBLE
+         / (count(*)::HUGEINT * (count(*) - 1))::DOUBLE) END AS stddev,
        min(rfm_total) AS min,
        quantile_cont(rfm_total::DOUBLE, 0.25) AS q25, quantile_cont(rfm_total::DOUBLE, 0.5) AS q50,
        quantile_cont(rfm_total::DOUBLE, 0.75) AS q75, max(rfm_total) AS max
