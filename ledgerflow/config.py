@@ -91,6 +91,8 @@ class ScoringRules:
     migration_from: _dt.date = _dt.date(2024, 3, 31)
     migration_to: _dt.date = _dt.date(2024, 6, 30)
     high_value_drop: float = 0.9
+    # A province's weekly HIGH_VALUE share falling by more than this many points alerts.
+    province_drop_points: float = 10.0
 
 
 @dataclass(frozen=True)

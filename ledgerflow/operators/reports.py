@@ -332,6 +332,34 @@ def segment_shares_by_date(scored: DataFrame, dates, rules: ScoringRules = DEFAU
     )
 
 
+def province_drift_alert(joined: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring) -> DataFrame:
+    """Per (as_of, province): HIGH_VALUE share of the joined profile rows, its change from the
+    previous scoring date, and an alert when it fell by more than the set number of points.
+
+    ``joined`` holds scores at several as-of dates joined with profiles; the week-on-week
+    window runs per province over its dates only (one row per date).
+    """
+    hv = rules.segments[0]
+    per_week = joined.groupBy("as_of", "province").agg(
+        _count().alias("accounts"), F.count_if(F.col("segment") == hv).alias("high_value")
+    )
+    share = _pct(F.col("high_value"), F.col("accounts"))
+    with_share = per_week.select("as_of", "province", "accounts", "high_value", share.alias("share"))
+    previous = F.lag("share").over(Window.partitionBy("province").orderBy("as_of"))
+    out = with_share.withColumn("previous_share", previous)
+    change = F.col("share") - F.col("previous_share")
+    return out.select(
+        "as_of",
+        "province",
+        "accounts",
+        "high_value",
+        "share",
+        "previous_share",
+        change.alias("change_points"),
+        F.coalesce(change < -rules.province_drop_points, F.lit(False)).alias("alert"),
+    )
+
+
 def high_value_drift_alert(shares: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring) -> DataFrame:
     hv = shares.where(F.col("segment") == rules.segments[0])
     prev = F.lag("pct").over(Window.orderBy("as_of"))

@@ -383,6 +383,12 @@ def at_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.at_risk_trend(weekly_segment_shares(spark, data_dir))
 
 
+def province_drift_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly HIGH_VALUE share per province, alerting on a week-on-week drop over 10 points."""
+    joined = reports.with_profiles(weekly_scores(spark, data_dir), DataFolder(spark, data_dir).customers_raw())
+    return reports.province_drift_alert(joined)
+
+
 def segment_migration(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Accounts per (segment at the earlier date, segment at the later date)."""
     stored = DataFolder(spark, data_dir).stored()

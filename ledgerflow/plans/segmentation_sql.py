@@ -336,6 +336,21 @@ AT_RISK_TREND_SQL = f"""WITH {WEEKLY_CTES},
 ar AS (SELECT as_of, pct, lag(pct) OVER (ORDER BY as_of) AS prev FROM shares WHERE segment = 'AT_RISK')
 SELECT as_of, pct AS at_risk_pct, pct - prev AS change_points, coalesce(pct > 40, false) AS above_threshold FROM ar"""
 
+PROVINCE_DRIFT_ALERT_SQL = f"""WITH {WEEKLY_CTES}, {PROFILES_CTE},
+per_week AS (
+  SELECT as_of, province, count(*) AS accounts, count(*) FILTER (WHERE segment = 'HIGH_VALUE') AS high_value
+  FROM joined GROUP BY as_of, province
+),
+province_shares AS (
+  SELECT *, (high_value * 100)::DOUBLE / accounts::DOUBLE AS share FROM per_week
+),
+with_prev AS (
+  SELECT *, lag(share) OVER (PARTITION BY province ORDER BY as_of) AS previous_share FROM province_shares
+)
+SELECT as_of, province, accounts, high_value, share, previous_share, share - previous_share AS change_points,
+       coalesce(share - previous_share < -10.0, false) AS alert
+FROM with_prev"""
+
 _MIGRATION_DATES = ", ".join(
     f"(DATE '{d.isoformat()}')"
     for d in (DEFAULT_RULES.scoring.migration_from, DEFAULT_RULES.scoring.migration_to)

@@ -77,6 +77,7 @@ CASES = [
     (segmentation.weekly_segment_shares, segmentation_sql.WEEKLY_SEGMENT_SHARES_SQL),
     (segmentation.high_value_drift_alert, segmentation_sql.HIGH_VALUE_DRIFT_ALERT_SQL),
     (segmentation.at_risk_trend, segmentation_sql.AT_RISK_TREND_SQL),
+    (segmentation.province_drift_alert, segmentation_sql.PROVINCE_DRIFT_ALERT_SQL),
     (segmentation.segment_migration, segmentation_sql.SEGMENT_MIGRATION_SQL),
 ]
 
