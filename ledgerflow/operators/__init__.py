@@ -1,0 +1 @@
+"""DataFrame building blocks: cleansing, profiling, quantiles, RFM scoring, constraints, reports."""
