@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.decontamination import benchmark_overlaps
 from ledgerflow.llm.language import language_of, train
 from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.shared import table
@@ -26,3 +27,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train(docs.where(~held_out()))
     found = docs.select("doc_id", held_out().alias("held_out"), language_of(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that repeats a passage of a benchmark item, with the place."""
+    return benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
