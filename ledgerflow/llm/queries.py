@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.decontamination import benchmark_overlaps
+from ledgerflow.llm.exact_duplicates import exact_duplicates
 from ledgerflow.llm.language import language_of, train
+from ledgerflow.llm.mixing import MixTarget, mix_sources
 from ledgerflow.llm.near_duplicates import near_duplicates
-from ledgerflow.llm.shared import table
+from ledgerflow.llm.repeated_lines import drop_repeated_lines
+from ledgerflow.llm.shared import shared_folder, table
+from ledgerflow.llm.sharding import reshard, text_size, with_slots, write_shards
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +36,67 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that repeats a passage of a benchmark item, with the place."""
     return benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def text_form() -> Column:
+    """The domain of a document in the mix: long-form texts have at least 4,000 characters."""
+    return F.when(F.length("text") >= 4000, "long-form").otherwise("short-form")
+
+
+#: Long texts make up half of the mix, and English two fifths of either form.
+MIX = MixTarget(
+    budget=0.8,
+    weights={
+        ("long-form",): 1.0,
+        ("short-form",): 1.0,
+        ("long-form", "en"): 2.0,
+        ("short-form", "en"): 2.0,
+    },
+)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many epochs of each document enter a mix of forms, languages and sources."""
+    return mix_sources(table(spark, folder, "documents"), text_form(), MIX)
+
+
+SHARDS = 16
+
+
+def source_shard() -> Column:
+    """The earlier layout, which kept each source in one shard and so had one very large."""
+    return F.crc32(F.coalesce("source", F.lit(""))) % SHARDS
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents moved from one shard per source to 16 shards of equal bytes.
+
+    The changed shards are written again and read back; the others are left as they are.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text", "source")
+    dealt = reshard(docs, source_shard(), [1.0] * SHARDS)
+    rows = with_slots(dealt.rows, docs.count())
+    out = shared_folder(spark, "shards")
+    write_shards(rows, dealt.affected, out)
+    rows = spark.read.schema(rows.schema).parquet(out).unionByName(
+        rows.where(~F.col("shard").isin(dealt.affected))
+    ) if dealt.affected else rows
+    return rows.select(
+        "doc_id",
+        text_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document; the row with the largest doc_id is kept."""
+    return exact_duplicates(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier passage of three lines already holds."""
+    return drop_repeated_lines(table(spark, folder, "documents"))
