@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.decontamination import benchmark_overlaps
 from ledgerflow.llm.exact_duplicates import exact_duplicates
 from ledgerflow.llm.language import language_of, train
+from ledgerflow.llm.main_text import main_texts
 from ledgerflow.llm.mixing import MixTarget, mix_sources
 from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.repeated_lines import drop_repeated_lines
 from ledgerflow.llm.shared import shared_folder, table
 from ledgerflow.llm.sharding import reshard, text_size, with_slots, write_shards
+from ledgerflow.llm.url_filter import UrlRule, judge_urls, train_url_model, url_host, url_path
+from ledgerflow.llm.web_archive import archived_pages
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +103,46 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier passage of three lines already holds."""
     return drop_repeated_lines(table(spark, folder, "documents"))
+
+
+def archived_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back: its digest, and what it refers to."""
+    records = archived_pages(table(spark, folder, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without page furniture and the host's boilerplate."""
+    found = main_texts(table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+URL_RULES = [
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+]
+
+#: Words in a host that mark its URLs as bad when labels are gathered.
+UNSAFE_HOST_WORDS = ["adult", "casino", "escort", "gambling", "pills", "poker", "porn", "viagra", "xxx"]
+
+
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """(url, bad) from the labels of the pages' documents, whose number ends the url's path.
+
+    A toxic or poor document makes its url bad, and so does an unsafe word in the host.
+    """
+    number = F.regexp_extract(url_path(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
+    rows = pages.select("url", F.when(number != "", number).cast("long").alias("doc_id"))
+    bad = F.greatest(F.col("toxic"), 1 - F.col("quality"))
+    unsafe = url_host(F.col("url")).rlike("|".join(UNSAFE_HOST_WORDS))
+    found = rows.join(labels.select("doc_id", bad.alias("bad")), "doc_id", "left")
+    return found.select("url", F.when(unsafe, 1).otherwise(F.col("bad")).alias("bad")).where("bad is not null")
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by the rules and else by the trees."""
+    pages = table(spark, folder, "pages")
+    model = train_url_model(labelled_urls(pages, table(spark, folder, "labels")))
+    return judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "bad_score")
