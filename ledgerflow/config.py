@@ -99,11 +99,10 @@ class ScoringRules:
 class QuantileRules:
     """Settings of the exact and approximate order-statistic operators."""
 
-    # Groups with at most this many values are ranked whole; larger groups are first
-    # bracketed with an approximate quantile sketch and only the bracket is ranked.
-    exact_full_limit: int = 200_000
-    sketch_accuracy: int = 100_000
-    bracket_halfwidth: float = 1e-4
+    # Exact quantiles sort only the values within about this share around a wanted rank, at
+    # places that a sketch of the given accuracy estimates; neither changes the result.
+    sketch_accuracy: int = 10_000
+    bracket_halfwidth: float = 1e-3
     # Approximate edges: 1 / accuracy is the sketch's rank error (here 0.1 percent).
     approx_accuracy: int = 1000
 

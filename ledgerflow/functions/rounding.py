@@ -16,13 +16,16 @@ from ledgerflow.functions.text import _col
 def ratio_half_up(numerator: str | Column, denominator: str | Column, digits: int) -> Column:
     """round(numerator / denominator, digits) half up, exact for non-negative integers.
 
-    Computed as floor((2 * 10^d * num + den) / (2 * den)) / 10^d in exact decimal arithmetic;
+    Computed as floor((2 * 10^d * num + den) / (2 * den)) / 10^d.  The remainder is taken off
+    before the division, which is then exact: a decimal quotient is itself rounded otherwise.
     NULL when the denominator is 0 or NULL.
     """
     scale = 10**digits
     num = _col(numerator).cast("decimal(38,0)")
     den = _col(denominator).cast("decimal(38,0)")
-    units = F.floor(F.try_divide(num * (2 * scale) + den, den * 2))
+    doubled = F.when(den != 0, den * 2).cast("decimal(38,0)")
+    raised = (num * (2 * scale) + den).cast("decimal(38,0)")
+    units = (raised - raised % doubled) / doubled
     return (units.cast("double") / F.lit(float(scale))).alias("rounded")
 
 

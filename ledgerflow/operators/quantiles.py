@@ -1,17 +1,12 @@
 """Exact and approximate quantiles per group, without sorting whole groups in one task.
 
 Exact interpolated quantiles need the values at two adjacent ranks, floor(q(n-1)) and
-ceil(q(n-1)).  Spark's exact ``percentile`` merges every distinct value of a group into one
-buffer, which is fine for a day count but not for a per-account mean with one value per
-account.  Here each group is first bracketed with a ``percentile_approx`` sketch (a
-combinable aggregate whose rank error is at most n / accuracy), values below the bracket are
-only counted, and only the values inside the bracket are ranked, in a window partitioned by
-(group, quantile).  A bracket holds about 2 * (halfwidth + 1 / accuracy) * n values.  When no
-group has more than ``exact_full_limit`` values (checked with one small aggregate), the sketch
-is skipped and each group is ranked whole from its value histogram.
-
-If a bracket ever failed to contain its rank the job stops with an error instead of
-returning a wrong value; with the sketch's guarantee that cannot happen for n above the limit.
+ceil(q(n-1)).  Each group's values are counted into a histogram and cut into value ranges at a
+few points around every wanted quantile, which a ``percentile_approx`` sketch estimates.  The
+ranges' exact counts tell which range holds a wanted rank, and only that range is sorted.
+
+The sketch only decides how many values a range has, never the result: the ranges cover all
+values, and their order is that of the values, because casting to double keeps the order.
 """
 
 from __future__ import annotations
@@ -61,128 +56,43 @@ def exact_quantiles(
     v = F.col(value)
     p = F.col(payload) if payload else F.lit(None)
     present = values.select(*groups, v.alias("_v"), p.alias("_p")).where(F.col("_v").isNotNull())
-    largest = present.groupBy(*groups).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if (largest or 0) <= rules.exact_full_limit:
-        return _ranked_whole(present, groups, fractions, payload is not None)
-
-    sketch_points: list[float] = []
-    for k, m in fractions:
-        q = k / m
-        sketch_points += [max(0.0, q - rules.bracket_halfwidth), min(1.0, q + rules.bracket_halfwidth)]
-    stats = present.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", sketch_points, rules.sketch_accuracy).alias("_sketch"),
-    )
-    large = F.col("n") > rules.exact_full_limit
-    bound_cols = []
-    for i, fraction in enumerate(fractions):
-        bound_cols += [
-            F.when(large, F.col("_sketch")[2 * i]).alias(f"_lo{i}"),
-            F.when(large, F.col("_sketch")[2 * i + 1]).alias(f"_hi{i}"),
-            _rank_floor("n", fraction).alias(f"_rf{i}"),
-            _rank_ceil("n", fraction).alias(f"_rc{i}"),
-        ]
-    # One row per group: the number of groups is a property of the request (metrics x dates),
-    # not of the data volume, so this side is small by construction.
-    bounds = stats.select(*groups, "n", *bound_cols)
-    tagged = present.join(F.broadcast(bounds), groups, "inner")
-
-    def inside(i: int):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        return (lo.isNull() | (F.col("_v") >= lo)) & (hi.isNull() | (F.col("_v") <= hi))
-
-    below = tagged.groupBy(*groups).agg(
-        *[F.count_if(F.col(f"_lo{i}").isNotNull() & (F.col("_v") < F.col(f"_lo{i}"))).alias(f"_below{i}") for i in range(len(fractions))]
-    )
-    which = F.filter(
-        F.array(*[F.when(inside(i), F.lit(i)) for i in range(len(fractions))]), lambda x: x.isNotNull()
-    )
-    hist = (
-        tagged.select(*groups, "_v", "_p", F.explode(which).alias("_i"))
-        .groupBy(*groups, "_i", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"), F.max("_p").alias("_p"))
+    near = rules.bracket_halfwidth
+    points = sorted({min(1.0, max(0.0, k / m + side * near)) for k, m in fractions for side in (-100, -1, 1, 100)})
+    cuts = present.groupBy(*groups).agg(
+        F.percentile_approx(F.col("_v").cast("double"), points, rules.sketch_accuracy).alias("_cuts")
     )
-    meta = bounds.join(below, groups, "inner")
-    pick_rf = F.element_at(F.array(*[F.col(f"_rf{i}") for i in range(len(fractions))]), F.col("_i") + 1)
-    pick_rc = F.element_at(F.array(*[F.col(f"_rc{i}") for i in range(len(fractions))]), F.col("_i") + 1)
-    pick_below = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(fractions))]), F.col("_i") + 1)
-    ranked_w = Window.partitionBy(*groups, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = hist.join(F.broadcast(meta), groups, "inner").select(
-        *groups,
-        "_i",
-        "_v",
-        "_p",
-        "_c",
-        pick_rf.alias("_rf"),
-        pick_rc.alias("_rc"),
-        (pick_below + F.coalesce(F.sum("_c").over(ranked_w), F.lit(0))).alias("_start"),
-    )
-    covers_f = (F.col("_start") <= F.col("_rf")) & (F.col("_rf") < F.col("_start") + F.col("_c"))
-    covers_c = (F.col("_start") <= F.col("_rc")) & (F.col("_rc") < F.col("_start") + F.col("_c"))
-    found = ranked.groupBy(*groups, "_i").agg(
-        F.max(F.when(covers_f, F.col("_v"))).alias("_low"),
-        F.max(F.when(covers_c, F.col("_v"))).alias("_high"),
-        F.max(F.when(covers_f, F.col("_p"))).alias("_low_p"),
-        F.max(F.when(covers_c, F.col("_p"))).alias("_high_p"),
-    )
-    wide = found.groupBy(*groups).agg(
-        *[
-            agg
-            for i in range(len(fractions))
-            for agg in (
-                F.max(F.when(F.col("_i") == i, F.col("_low"))).alias(f"q{i}_low"),
-                F.max(F.when(F.col("_i") == i, F.col("_high"))).alias(f"q{i}_high"),
-                F.max(F.when(F.col("_i") == i, F.col("_low_p"))).alias(f"q{i}_low_payload"),
-                F.max(F.when(F.col("_i") == i, F.col("_high_p"))).alias(f"q{i}_high_payload"),
-            )
-        ]
-    )
-    out = bounds.select(*groups, "n").join(wide, groups, "left")
-    checks = []
-    for i, (k, m) in enumerate(fractions):
-        missing = F.col(f"q{i}_low").isNull() | F.col(f"q{i}_high").isNull()
-        checks.append(
-            F.when(missing, F.raise_error(F.lit("quantile bracket did not contain its rank")))
-            .otherwise(F.col(f"q{i}_low"))
-            .alias(f"q{i}_low")
-        )
-        checks.append(F.col(f"q{i}_high"))
-        if payload:
-            checks += [F.col(f"q{i}_low_payload"), F.col(f"q{i}_high_payload")]
-        checks.append(
-            (F.expr(f"((n - 1) * {k}) % {m}").cast("double") / float(m)).alias(f"q{i}_weight")
-        )
-    return out.select(*groups, "n", *checks)
-
-
-def _ranked_whole(present: DataFrame, groups: list[str], fractions, with_payload: bool) -> DataFrame:
-    """Order statistics of groups small enough to rank whole: a value histogram per group,
-    then one windowed pass (partitioned by group) for the running counts."""
     hist = present.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_p").alias("_p"))
+    part = sum((F.col("_v").cast("double") > F.col("_cuts")[i]).cast("int") for i in range(len(points)))
+    hist = hist.join(cuts, groups).withColumn("_part", part).drop("_cuts")
+
     by_group = Window.partitionBy(*groups)
-    before = by_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = hist.select(
-        *groups,
-        "_v",
-        "_p",
-        "_c",
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_start"),
-        F.sum("_c").over(by_group).alias("n"),
+    ranges = hist.groupBy(*groups, "_part").agg(F.sum("_c").alias("_size"))
+    ranges = ranges.withColumn("_end", F.sum("_size").over(by_group.orderBy("_part"))).withColumn(
+        "n", F.sum("_size").over(by_group)
+    )
+    ranks = [rank for fraction in fractions for rank in (_rank_floor("n", fraction), _rank_ceil("n", fraction))]
+    start = F.col("_end") - F.col("_size")
+    wanted = F.lit(False)
+    for rank in ranks:
+        wanted = wanted | ((start <= rank) & (rank < F.col("_end")))
+    ranges = ranges.where(wanted).select(*groups, "_part", "n", start.alias("_before"))
+
+    before = Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = hist.join(ranges, [*groups, "_part"]).withColumn(
+        "_start", F.col("_before") + F.coalesce(F.sum("_c").over(before), F.lit(0))
     )
     aggs = [F.max("n").alias("n")]
     for i, fraction in enumerate(fractions):
-        k, m = fraction
         for side, rank in (("low", _rank_floor("n", fraction)), ("high", _rank_ceil("n", fraction))):
             covers = (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
             aggs.append(F.max(F.when(covers, F.col("_v"))).alias(f"q{i}_{side}"))
-            if with_payload:
+            if payload:
                 aggs.append(F.max(F.when(covers, F.col("_p"))).alias(f"q{i}_{side}_payload"))
-    found = ranked.groupBy(*groups).agg(*aggs)
     weights = [
         (F.expr(f"((n - 1) * {k}) % {m}").cast("double") / float(m)).alias(f"q{i}_weight")
         for i, (k, m) in enumerate(fractions)
     ]
-    return found.select("*", *weights)
+    return ranked.groupBy(*groups).agg(*aggs).select("*", *weights)
 
 
 def interpolate(low: str, high: str, weight: str):

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerflow.config import QuantileRules, ScoringRules
+from ledgerflow.functions.rounding import ratio_half_up
 from ledgerflow.operators import quantiles, reports, rfm
 
 AS_OF = dt.date(2024, 6, 30)
@@ -87,21 +88,35 @@ def test_segments_follow_first_matching_rule(spark):
     assert got == ["HIGH_VALUE", "NEW_CUSTOMER", "AT_RISK", "AT_RISK", "DORMANT"]
 
 
-def test_sketch_bracket_gives_the_same_order_statistics(spark):
+def test_order_statistics_equal_sorting_for_any_sketch(spark):
     rng = random.Random(7)
     values = [rng.randint(0, 5000) for _ in range(3000)] + [2500] * 400
     df = spark.createDataFrame([("g", v) for v in values], "g string, v long").repartition(5)
-    full = quantiles.exact_quantiles(df, ["g"], "v", quantiles.TERTILES).first()
-    forced = quantiles.exact_quantiles(
-        df, ["g"], "v", quantiles.TERTILES,
-        QuantileRules(exact_full_limit=0, sketch_accuracy=10_000, bracket_halfwidth=0.001),
-    ).first()
     s = sorted(values)
     n = len(s)
-    for i, (k, m) in enumerate(quantiles.TERTILES):
-        lo, hi = (k * (n - 1)) // m, -((-k * (n - 1)) // m)
-        assert full[f"q{i}_low"] == forced[f"q{i}_low"] == s[lo]
-        assert full[f"q{i}_high"] == forced[f"q{i}_high"] == s[hi]
+    for rules in (QuantileRules(), QuantileRules(sketch_accuracy=2, bracket_halfwidth=1e-9)):
+        got = quantiles.exact_quantiles(df, ["g"], "v", quantiles.TERTILES, rules).first()
+        for i, (k, m) in enumerate(quantiles.TERTILES):
+            lo, hi = (k * (n - 1)) // m, -((-k * (n - 1)) // m)
+            assert (got[f"q{i}_low"], got[f"q{i}_high"]) == (s[lo], s[hi])
+
+
+def test_order_statistics_with_thousands_of_ties_that_a_double_cannot_hold(spark):
+    tied = F.lit(4000).cast("decimal(38,18)") / 3
+    df = spark.range(9000).select(
+        F.lit("g").alias("g"),
+        F.when(F.col("id") < 2000, F.lit(1)).when(F.col("id") < 7000, tied).otherwise(F.lit(9000)).cast("decimal(38,18)").alias("v"),
+    )
+    got = quantiles.exact_quantiles(df, ["g"], "v", quantiles.TERTILES).first()
+    assert got["q0_low"] == got["q1_high"] == df.where("id = 3000").first()["v"]
+
+
+def test_ratios_round_half_up_from_the_exact_quotient(spark):
+    rows = [(9_999_999, 20_000_000, 0), (10_000_000, 20_000_000, 1), (150_000, 3_000_001, 0), (5, 0, None), (None, 3, None)]
+    df = spark.createDataFrame(rows, "a long, b long, want long")
+    got = df.select(ratio_half_up("a", "b", 0).alias("got"), "want").collect()
+    assert all(r["got"] == r["want"] for r in got)
+    assert df.where("a = 150000").select(ratio_half_up("a", "b", 1).alias("got")).first()["got"] == 0.0
 
 
 def test_scores_do_not_depend_on_partitioning(spark, data_root):
@@ -188,16 +203,15 @@ def test_approximate_edges_and_quartiles_stay_within_one_percent_in_rank(spark,
         assert low <= value <= high and value in totals
 
 
-def test_sketch_path_scores_real_accounts_identically(spark, data_root):
+def test_scores_do_not_depend_on_the_sketch(spark, data_root):
     from ledgerflow.sources.tables import DataFolder
 
     stored = DataFolder(spark, f"{data_root}/sf0.01").stored()
-    forced = QuantileRules(exact_full_limit=0, sketch_accuracy=10_000, bracket_halfwidth=0.002)
+    coarse = QuantileRules(sketch_accuracy=10, bracket_halfwidth=0.2)
     cols = ["as_of", "account_id", "r_score", "f_score", "m_score", "segment"]
-    for dates in ([AS_OF], rfm.weekly_dates()[::5]):
-        whole = rfm.calendar_scores(stored, dates).select(*cols)
-        sketched = rfm.calendar_scores(stored, dates, quantiles=forced).select(*cols)
-        assert whole.exceptAll(sketched).count() == 0 and sketched.exceptAll(whole).count() == 0
+    usual = rfm.calendar_scores(stored, [AS_OF]).select(*cols)
+    other = rfm.calendar_scores(stored, [AS_OF], quantiles=coarse).select(*cols)
+    assert usual.exceptAll(other).count() == 0 and other.exceptAll(usual).count() == 0
 
 
 def test_tenure_bands_turn_over_on_the_anniversary(spark):
