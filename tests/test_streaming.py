@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.config import FEED_COLUMNS
@@ -90,14 +91,30 @@ def test_flagged_stream_emits_each_first_large_clean_row_once(spark, scratch_dir
     assert got.where(F.col("transaction_id") == "T1").first().amount == -6000
 
 
-def test_ingest_stream_matches_batch_load_runs(spark, scratch_dir):
+def test_flagged_stream_finds_new_ids_of_files_that_sort_before_others(spark, scratch_dir):
+    paths, landing = _write_landing(spark, scratch_dir)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _run_twice(paths[::-1], landing, lambda: feed_stream.start_flagged_stream(spark, landing, out, ckpt))
+    got = [r.transaction_id for r in feed_stream.flagged_table(spark, out).collect()]
+    assert len(got) == 5 and set(got) == {"T1", "T3", "T5", "T6", None}
+
+
+@pytest.mark.parametrize("listed_late", [[], ["f1"]])
+def test_ingest_stream_matches_batch_load_runs(spark, scratch_dir, listed_late):
     paths, landing = _write_landing(spark, scratch_dir)
     files = spark.createDataFrame(
         [(name, FILES[name][0][-1], list(FEED_COLUMNS)) for name in FILES], FEED_FILES_SCHEMA
     )
     base = spark.createDataFrame([], TRANSACTIONS_SCHEMA)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run_twice(paths, landing, lambda: feed_stream.start_ingest(spark, landing, files, base, out, ckpt))
+    unlisted = [listed_late, []]
+
+    def start():
+        late = unlisted.pop(0)
+        register = files.where(~F.col("feed_file").isin(late)) if late else files
+        return feed_stream.start_ingest(spark, landing, lambda: register, base, out, ckpt)
+
+    _run_twice(paths, landing, start)
     got = feed_stream.stored_table(spark, base, out).drop("loaded_at")
     batch = load_runs(_all_rows(spark), files, base).stored.drop("loaded_at")
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
