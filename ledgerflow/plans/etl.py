@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, REASON_AMOUNT, REASON_DATE, REASON_TYPE, Rules
 from ledgerflow.operators import cleansing, profiling
+from ledgerflow.plans.lineage import cut_lineage
 from ledgerflow.plans.load_runs import LoadRunResult, constraint_breaks, load_runs
 from ledgerflow.sources import feed
 from ledgerflow.schemas import TRANSACTIONS_SCHEMA
 from ledgerflow.sources.tables import (
     DataFolder,
     append_rows,
+    committed_snapshots,
+    path_exists,
     run_id,
     with_defaults,
     write_csv_folder,
@@ -282,11 +285,9 @@ class EtlRun:
 def stored_with_appends(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
     """The data folder's stored transactions plus the rows earlier runs appended."""
     stored = DataFolder(spark, data_dir).stored()
-    try:
-        earlier = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_dir)
-    except Exception:  # nothing appended yet
+    if not path_exists(spark, table_dir):
         return stored
-    return stored.unionByName(earlier)
+    return stored.unionByName(spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_dir))
 
 
 def run_etl(spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules = DEFAULT_RULES) -> EtlRun:
@@ -322,19 +323,25 @@ class LoadRunsWrite:
 def run_load_runs(spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules = DEFAULT_RULES) -> LoadRunsWrite:
     """Run every delivered feed file in delivery order and write the outcome.
 
-    Appends the accepted rows to ``<warehouse>/transactions`` (ids already stored, by the data
-    folder's table or an earlier run, are skipped, so a rerun appends nothing), and writes the
-    per-file audit and the rejects of every run as new snapshots.
+    Appends the accepted rows to ``<warehouse>/transactions`` and writes the per-file audit and
+    the rejects as new snapshots.  A file that an earlier audit decided is not run again, and
+    ids already stored are skipped, so a rerun appends nothing, also for a refused file whose
+    faulty ids a later file has stored since.
     """
     root = warehouse_dir.rstrip("/")
     table_dir = f"{root}/transactions"
     folder = DataFolder(spark, data_dir)
-    result = load_runs(folder.landed(), folder.feed_files(), stored_with_appends(spark, data_dir, table_dir), rules)
-    # Audit and rejects first: they read the stored table, which the append then changes.
+    feed_files = folder.feed_files()
+    for earlier in committed_snapshots(spark, f"{root}/load_runs"):
+        feed_files = feed_files.join(spark.read.parquet(earlier).select("feed_file"), "feed_file", "left_anti")
+    result = load_runs(folder.landed(), feed_files, stored_with_appends(spark, data_dir, table_dir), rules)
+    # Both read the stored table, which the append changes, so they are worked out before it.
+    # The audit is published last: only then do its files count as decided.
     run = run_id()
-    runs_path = f"{root}/load_runs/snapshot={run}"
-    result.runs.write.mode("errorifexists").parquet(runs_path)
+    runs = cut_lineage(result.runs)
     rejects = result.rejects.select(*[F.col(c).cast("string").alias(c) for c in result.rejects.columns])
     rejects_path = write_csv_folder(rejects, f"{root}/load_run_rejects/snapshot={run}")
     appended = append_rows(result.appended, table_dir)
+    runs_path = f"{root}/load_runs/snapshot={run}"
+    runs.write.mode("errorifexists").parquet(runs_path)
     return LoadRunsWrite(appended, runs_path, rejects_path, stored_with_appends(spark, data_dir, table_dir))

@@ -28,22 +28,7 @@ class EmptySourceError(ValueError):
     """A source exists but holds no data rows."""
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's parallelism.
-
-    A large table arrives in many splits and is returned unchanged; a small or unsplittable
-    file (one row group) would otherwise run its whole first stage, parsing and map-side
-    aggregation included, in a single task.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:  # sessions without an RDD view (remote clients) plan splits themselves
-        return df
-    return df.repartition(target) if current < target else df
-
-
-def _read_declared(spark: SparkSession, path: str, schema, spread: bool = True) -> DataFrame:
+def _read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
     """Parquet read with a declared schema (bound by column name); missing path raises."""
     try:
         df = spark.read.schema(schema).parquet(path)
@@ -51,8 +36,7 @@ def _read_declared(spark: SparkSession, path: str, schema, spread: bool = True)
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise FileNotFoundError(path) from exc
         raise
-    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spread_partitions(df) if spread else df
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def map_missing_tokens(df: DataFrame, columns=FEED_COLUMNS, tokens=MISSING_TOKENS) -> DataFrame:
@@ -76,7 +60,7 @@ def landing_scan(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """The register of delivered feed files: name, delivery time and header names."""
-    return _read_declared(spark, path, FEED_FILES_SCHEMA, spread=False)
+    return _read_declared(spark, path, FEED_FILES_SCHEMA)
 
 
 def read_stored_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +103,8 @@ def read_feed_csv(spark: SparkSession, folder: str, feed_files: DataFrame) -> Da
     grouped by the header the register records for them (a handful of variants), each group
     is read with its own declared all-text schema, and feed columns are selected by name: a
     reordered file reads correctly, a renamed or missing column comes back NULL and an extra
-    column is ignored.  Missing-value tokens become NULL.  Adds ``feed_file`` (the file name),
+    column is ignored.  A file whose real header differs from its registered one stops the read.
+    Missing-value tokens become NULL.  Adds ``feed_file`` (the file name),
     ``line_no`` (the data line within the file, see :func:`number_lines`) and ``received_at``
     (the file's modification time), in the landing schema.  Files must not hold quoted line
     breaks (each line is one record).  Raises ``FileNotFoundError`` for a missing folder.
@@ -138,7 +123,7 @@ def read_feed_csv(spark: SparkSession, folder: str, feed_files: DataFrame) -> Da
             raw = (
                 spark.read.schema(schema)
                 .option("header", True)
-                .option("enforceSchema", True)
+                .option("enforceSchema", False)
                 .option("escape", '"')
                 .csv([f"{folder.rstrip('/')}/{n}" for n in names])
             )

@@ -63,6 +63,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a storage fault raises instead of reading as absent."""
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def committed_snapshots(spark: SparkSession, table_dir: str) -> list[str]:
     """Snapshot folders of a table that Spark committed, oldest first."""
     fs, root = _fs(spark, table_dir)
