@@ -31,26 +31,34 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= LEAST_SCORE))
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in ``dropped``.
+
+    The dropped ids grow with the corpus, so they are joined by a shuffle at every size and are
+    never broadcast.
+    """
+    ids = dropped.select("doc_id").distinct().hint("merge")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the least doc_id of each near-duplicate class, and one row of it."""
     found = saved(near_duplicates(docs), "classes")
     repeated = saved(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    kept = docs.join(found.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_anti")
-    again = kept.join(repeated, "doc_id", "left_semi").distinct()
-    return once.unionByName(again).select(docs.columns)
+    once = docs.join(repeated, "doc_id", "left_anti")
+    again = docs.join(repeated, "doc_id", "left_semi").distinct()
+    return _without(once.unionByName(again).select(docs.columns), found.where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the documents that repeat no passage of a benchmark item."""
-    leaks = saved(benchmark_overlaps(docs, table(spark, folder, "benchmark")), "leaks")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, saved(benchmark_overlaps(docs, table(spark, folder, "benchmark")), "leaks"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the documents that the mix of forms, languages and sources takes."""
     mixed = saved(mix_sources(docs, text_form(), PIPELINE_MIX), "mix")
-    return docs.join(mixed.where("epochs = 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, mixed.where("epochs = 0"))
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
