@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import (
     DEFAULT_RULES,
-    FEED_COLUMNS,
     REASON_AMOUNT,
     REASON_DATE,
     REASON_TYPE,
@@ -29,6 +28,7 @@ from ledgerflow.config import (
 )
 from ledgerflow.functions.parsing import parse_amount, parse_date
 from ledgerflow.functions.text import is_valid_type, missing_to_null, normalize_type
+from ledgerflow.schemas import REJECT_COLUMNS
 
 def id_key(column: str = "transaction_id", tokens: tuple[str, ...] = DEFAULT_RULES.feed.missing_tokens) -> Column:
     """Grouping key of an id: its exact text, or NULL for every missing value or token."""
@@ -146,7 +146,7 @@ def clean_rows(tagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def rejected_rows(tagged: DataFrame) -> DataFrame:
     """Rejected rows with their delivered text, position and first failing reason."""
     return tagged.where(F.col("rejection_reason").isNotNull()).select(
-        *FEED_COLUMNS, "feed_file", "line_no", "rejection_reason"
+        *REJECT_COLUMNS
     )
 
 
@@ -160,6 +160,17 @@ def tagged_batch(
     return tag_rows(keep_first(landed, order=rules.feed_order, count_as=count_as), rules)
 
 
+#: What the rules judge; counts over a batch need no other field of its lines.
+JUDGED_COLUMNS = ("transaction_id", "transaction_type", "transaction_date", "amount")
+
+
+def judged_batch(
+    landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed, count_as: str | None = None
+) -> DataFrame:
+    """:func:`tagged_batch` without the fields that no rule reads, for counts and checks."""
+    return tagged_batch(landed.select(*JUDGED_COLUMNS, *rules.feed_order), rules, count_as)
+
+
 def clean_transactions(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> DataFrame:
     """Clean typed transactions of a batch, one per surviving transaction id."""
     return clean_rows(tagged_batch(landed, rules))

@@ -80,12 +80,13 @@ RFM_SCORES_RULES = TableRules(
 )
 
 
-def type_customers(raw: DataFrame) -> DataFrame:
+def type_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed customer rows without cleaning: tokens become NULL, age and date are parsed.
 
-    One row per extract row, repeats included; other text is kept exactly.
+    One row per extract row, repeats included; other text is kept exactly, and so are the
+    columns in ``keep``.
     """
-    mapped = raw.select(*[missing_to_null(c).alias(c) for c in CUSTOMER_TEXT])
+    mapped = raw.select(*[missing_to_null(c).alias(c) for c in CUSTOMER_TEXT], *keep)
     return mapped.select(
         "account_id",
         "full_name",
@@ -93,6 +94,7 @@ def type_customers(raw: DataFrame) -> DataFrame:
         "province",
         parse_iso_date(F.col("customer_since")).alias("customer_since"),
         "account_type",
+        *keep,
     )
 
 
@@ -194,15 +196,14 @@ def table_violations(df: DataFrame, spec: TableRules) -> DataFrame:
     return out
 
 
-def constraint_violations(customers_raw: DataFrame, scores: DataFrame) -> DataFrame:
-    """Every violation of the customers and rfm_scores constraints, before either is written.
+def customer_violations(customers_raw: DataFrame) -> DataFrame:
+    """Every violation of the customers rules by the extract.
 
-    Customers are checked as :func:`type_customers` types them, except the key, which counts
-    delivered account ids.  Scores are checked for their own rules and for a customer
-    profile per account.  An empty result means both tables may be written.
+    Rows are checked as :func:`type_customers` types them, except the key, which counts
+    delivered account ids.
     """
     typed = type_customers(customers_raw)
-    customers_part = table_violations(typed, _customers_rules_without_key()).unionByName(
+    return table_violations(typed, _customers_rules_without_key()).unionByName(
         key_violations(customers_raw, "account_id").select(
             F.lit("customers").alias("table_name"),
             F.lit("primary_key").alias("rule"),
@@ -211,6 +212,10 @@ def constraint_violations(customers_raw: DataFrame, scores: DataFrame) -> DataFr
             F.col("rows").cast("string").alias("value"),
         )
     )
+
+
+def score_violations(scores: DataFrame, customers_raw: DataFrame) -> DataFrame:
+    """Every violation of the rfm_scores rules, a customer profile per account included."""
     fk = foreign_key_violations(scores, customers_raw).select(
         F.lit("rfm_scores").alias("table_name"),
         F.lit("foreign_key").alias("rule"),
@@ -218,7 +223,15 @@ def constraint_violations(customers_raw: DataFrame, scores: DataFrame) -> DataFr
         F.lit("account_id").alias("column_name"),
         F.lit(None).cast("string").alias("value"),
     )
-    return customers_part.unionByName(table_violations(scores, RFM_SCORES_RULES)).unionByName(fk)
+    return table_violations(scores, RFM_SCORES_RULES).unionByName(fk)
+
+
+def constraint_violations(customers_raw: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every violation of the customers and rfm_scores constraints, before either is written.
+
+    An empty result means both tables may be written.
+    """
+    return customer_violations(customers_raw).unionByName(score_violations(scores, customers_raw))
 
 
 def _customers_rules_without_key() -> TableRules:

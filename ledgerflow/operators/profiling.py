@@ -17,7 +17,7 @@ from ledgerflow.config import (
     REASON_TYPE,
     FeedRules,
 )
-from ledgerflow.operators.cleansing import keep_first, tag_rows, tagged_batch
+from ledgerflow.operators.cleansing import judged_batch, keep_first, tag_rows
 from ledgerflow.schemas import LANDING_SCHEMA
 
 
@@ -77,7 +77,7 @@ def etl_audit(
     landed: DataFrame, stored: DataFrame, rules: FeedRules = DEFAULT_RULES.feed
 ) -> DataFrame:
     """Account for every landed row of one batch, plus the clean rows not yet stored."""
-    return batch_counts(tagged_batch(landed, rules, count_as="_landed"), stored)
+    return batch_counts(judged_batch(landed, rules, count_as="_landed"), stored)
 
 
 def rejection_counts(tagged: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def feed_file_audit(
     batch; duplicates are the remainder, so no per-row join back to the landing is needed.
     """
     lines = landed.groupBy("feed_file").agg(F.count(F.lit(1)).alias("_lines"))
-    tagged = tagged_batch(landed, rules)
+    tagged = judged_batch(landed, rules)
     kept = tagged.groupBy("feed_file").agg(
         F.count_if(F.col("rejection_reason").isNotNull()).alias("_rejected"),
         F.count_if(F.col("rejection_reason").isNull()).alias("_clean"),
@@ -220,3 +220,18 @@ def file_batch_counts(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed)
         "clean",
         "flagged",
     )
+
+
+def split_large_amounts(clean: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> DataFrame:
+    """Accounts whose unflagged transactions of one day together reach the review threshold.
+
+    Absolute amounts are added, so debits and credits never cancel out.  Flagged rows are
+    reviewed on their own and do not count here; rows without an account are left out.
+    """
+    total = F.sum(F.abs("amount")).cast("decimal(28,2)")
+    return (
+        clean.where((F.col("is_flagged") == 0) & F.col("account_id").isNotNull())
+        .groupBy("account_id", "transaction_date")
+        .agg(F.count(F.lit(1)).alias("transactions"), total.alias("total"))
+        .where(F.col("total") >= F.lit(rules.large_amount).cast("decimal(18,2)"))
+    )

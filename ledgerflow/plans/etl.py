@@ -2,7 +2,9 @@
 
 Each function takes a Spark session and the data folder holding the landing, feed-file,
 stored-transaction and customer tables, and returns a DataFrame.  Functions whose names say
-``run`` or ``write`` also write; the others only read.
+``run`` or ``write`` write below a warehouse folder; ``append_load``, ``reject_sink``,
+``etl_load_runs`` and ``load_run_audit`` run those jobs into a new folder of the session's
+checkpoint folder and return what they wrote.
 """
 
 from __future__ import annotations
@@ -14,15 +16,16 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, REASON_AMOUNT, REASON_DATE, REASON_TYPE, Rules
 from ledgerflow.operators import cleansing, profiling
-from ledgerflow.plans.lineage import cut_lineage
-from ledgerflow.plans.load_runs import LoadRunResult, constraint_breaks, load_runs
+from ledgerflow.plans.lineage import run_folder, written
+from ledgerflow.plans.load_runs import constraint_breaks, load_runs
 from ledgerflow.sources import feed
-from ledgerflow.schemas import TRANSACTIONS_SCHEMA
+from ledgerflow.schemas import REJECT_COLUMNS, TRANSACTIONS_SCHEMA
 from ledgerflow.sources.tables import (
     DataFolder,
     append_rows,
     committed_snapshots,
     path_exists,
+    read_csv_folder,
     run_id,
     with_defaults,
     write_csv_folder,
@@ -66,6 +69,10 @@ def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.tagged_batch(DataFolder(spark, data_dir).landed())
 
 
+def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleansing.judged_batch(DataFolder(spark, data_dir).landed())
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean typed transactions of the landed feed, taken as one batch."""
     return cleansing.clean_rows(_tagged(spark, data_dir))
@@ -78,22 +85,23 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_invalid_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated rows whose normalised type is missing or not accepted, with the delivered type text."""
-    return cleansing.rejects_for(_tagged(spark, data_dir), REASON_TYPE, "transaction_type")
+    return cleansing.rejects_for(_judged(spark, data_dir), REASON_TYPE, "transaction_type")
 
 
 def reject_bad_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated rows with an accepted type whose date is missing or unreadable."""
-    return cleansing.rejects_for(_tagged(spark, data_dir), REASON_DATE, "transaction_date")
+    return cleansing.rejects_for(_judged(spark, data_dir), REASON_DATE, "transaction_date")
 
 
 def reject_null_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated rows with valid type and date whose amount is missing or not a number."""
-    return cleansing.rejects_for(_tagged(spark, data_dir), REASON_AMOUNT, "amount")
+    return cleansing.rejects_for(_judged(spark, data_dir), REASON_AMOUNT, "amount")
 
 
 def flag_large(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean transaction with its large-amount review flag."""
-    return clean_transactions(spark, data_dir).select("transaction_id", "amount", "is_flagged")
+    clean = _judged(spark, data_dir).where("rejection_reason is null")
+    return clean.select("transaction_id", F.col("_amount").alias("amount"), "is_flagged")
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,22 +127,28 @@ def etl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows per rejection reason (reasons without rows are absent)."""
-    return profiling.rejection_counts(_tagged(spark, data_dir))
+    return profiling.rejection_counts(_judged(spark, data_dir))
 
 
 def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows per delivery day and reason, with their share of the day's rows."""
-    return profiling.reject_trend(_tagged(spark, data_dir))
+    return profiling.reject_trend(_judged(spark, data_dir))
 
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean transactions per large-amount flag value, most frequent first."""
-    return profiling.flag_counts(clean_transactions(spark, data_dir))
+    return profiling.flag_counts(_judged(spark, data_dir).where("rejection_reason is null"))
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest transaction date among clean transactions."""
-    return profiling.date_range(clean_transactions(spark, data_dir))
+    clean = _judged(spark, data_dir).where("rejection_reason is null")
+    return profiling.date_range(clean.select(F.col("_date").alias("transaction_date")))
+
+
+def split_large_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that reach the large-transaction threshold in one day by smaller transactions."""
+    return profiling.split_large_amounts(clean_transactions(spark, data_dir))
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,15 +212,20 @@ def rows_to_append(clean: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean feed rows that an append into the stored table would insert."""
-    folder = DataFolder(spark, data_dir)
-    return rows_to_append(clean_transactions(spark, data_dir), folder.stored())
+    """Appends the clean feed rows not stored yet, and returns them.
+
+    The rows are validated first; if any breaks a constraint, nothing is written and the rows
+    that would have been inserted are still returned.
+    """
+    table_dir = f"{run_folder(spark, 'append')}/transactions"
+    return run_append(clean_transactions(spark, data_dir), DataFolder(spark, data_dir).stored(), table_dir).rows
 
 
 @dataclass
 class AppendResult:
     inserted: int
     violations: DataFrame  # (transaction_id, rule); empty when the write happened
+    rows: DataFrame  # the clean rows that were not stored yet
 
 
 def append_violations(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -231,44 +250,45 @@ def run_append(clean: DataFrame, stored: DataFrame, table_dir: str, rules: Rules
     Nothing is written when any row breaks a constraint.  Returns the inserted count, taken
     from the write itself; running again on the result inserts 0.
     """
-    rows = rows_to_append(clean, stored).persist()
+    rows = written(rows_to_append(clean, stored), "rows-to-append")
     violations = append_violations(rows, rules)
     if not violations.isEmpty():
-        rows.unpersist()
-        return AppendResult(0, violations)
+        return AppendResult(0, violations, rows)
     loaded = with_defaults(rows, TRANSACTIONS_SCHEMA, {"is_flagged": 0, "loaded_at": F.localtimestamp()})
-    inserted = append_rows(loaded, table_dir)
-    rows.unpersist()
-    return AppendResult(inserted, violations.limit(0))
+    return AppendResult(append_rows(loaded, table_dir), violations, rows)
 
 
 def reject_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rejected rows exactly as the reject CSV holds them: every column as text."""
-    rejected = rejected_transactions(spark, data_dir)
-    return rejected.select(*[F.col(c).cast("string").alias(c) for c in rejected.columns])
+    """Writes the rejected rows as a header CSV folder and returns it, every column as text."""
+    folder = write_rejects(spark, data_dir, run_folder(spark, "rejects"))
+    return read_csv_folder(spark, folder, REJECT_COLUMNS)
 
 
 def write_rejects(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the batch's rejects as a header CSV folder, a new snapshot of ``out_dir``.
 
-    The latest snapshot replaces earlier output for readers, also when it holds only a header.
+    The latest snapshot replaces earlier output, also when it holds only a header; read it with
+    :func:`read_rejects`.
     """
-    return write_csv_folder(reject_sink(spark, data_dir), f"{out_dir.rstrip('/')}/snapshot={run_id()}")
+    return write_csv_folder(rejected_transactions(spark, data_dir), f"{out_dir.rstrip('/')}/snapshot={run_id()}")
 
 
-def load_all_files(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> LoadRunResult:
-    folder = DataFolder(spark, data_dir)
-    return load_runs(folder.landed(), folder.feed_files(), folder.stored(), rules)
+def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejects of the latest :func:`write_rejects` into ``out_dir``, every column as text."""
+    return read_csv_folder(spark, committed_snapshots(spark, out_dir)[-1], REJECT_COLUMNS)
 
 
 def etl_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table after running every delivered feed file in delivery order."""
-    return load_all_files(spark, data_dir).stored
+    """Runs every delivered feed file in delivery order and returns the stored table after it.
+
+    The runs' rejects and audit are written beside the appended rows.
+    """
+    return run_load_runs(spark, data_dir, run_folder(spark, "load-runs")).stored
 
 
 def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: the outcome of its load run and its line accounting."""
-    return load_all_files(spark, data_dir).runs
+    return spark.read.parquet(run_load_runs(spark, data_dir, run_folder(spark, "load-runs")).runs_path)
 
 
 @dataclass
@@ -301,11 +321,11 @@ def run_etl(spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules
     table_dir = f"{root}/transactions"
     landed = feed.require_rows(DataFolder(spark, data_dir).landed(), "landing table")
     tagged = cleansing.tagged_batch(landed, rules.feed, count_as="_landed").persist()
-    rejects = cleansing.rejected_rows(tagged)
-    rejects_text = rejects.select(*[F.col(c).cast("string").alias(c) for c in rejects.columns])
-    rejects_path = write_csv_folder(rejects_text, f"{root}/rejected_transactions/snapshot={run_id()}")
+    rejects_path = write_csv_folder(cleansing.rejected_rows(tagged), f"{root}/rejected_transactions/snapshot={run_id()}")
     result = run_append(cleansing.clean_rows(tagged), stored_with_appends(spark, data_dir, table_dir), table_dir, rules)
     counts = profiling.batch_counts(tagged).withColumn("inserted", F.lit(result.inserted).cast("long"))
+    counts = written(counts, "batch-counts")
+    tagged.unpersist()
     post_load = profiling.post_load_check(stored_with_appends(spark, data_dir, table_dir))
     return EtlRun(counts, rejects_path, result.inserted, result.violations, post_load)
 
@@ -338,10 +358,10 @@ def run_load_runs(spark: SparkSession, data_dir: str, warehouse_dir: str, rules:
     # Both read the stored table, which the append changes, so they are worked out before it.
     # The audit is published last: only then do its files count as decided.
     run = run_id()
-    runs = cut_lineage(result.runs)
-    rejects = result.rejects.select(*[F.col(c).cast("string").alias(c) for c in result.rejects.columns])
-    rejects_path = write_csv_folder(rejects, f"{root}/load_run_rejects/snapshot={run}")
+    runs = written(result.runs, "load-run-audit")
+    rejects_path = write_csv_folder(result.rejects, f"{root}/load_run_rejects/snapshot={run}")
     appended = append_rows(result.appended, table_dir)
     runs_path = f"{root}/load_runs/snapshot={run}"
     runs.write.mode("errorifexists").parquet(runs_path)
+    result.release()
     return LoadRunsWrite(appended, runs_path, rejects_path, stored_with_appends(spark, data_dir, table_dir))

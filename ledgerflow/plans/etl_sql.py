@@ -187,6 +187,11 @@ SELECT is_flagged, count(*) AS rows FROM clean GROUP BY is_flagged ORDER BY rows
 DATE_RANGE_SQL = f"""WITH {TAGGED_BATCH_CTES}
 SELECT min(transaction_date) AS min_date, max(transaction_date) AS max_date FROM clean"""
 
+SPLIT_LARGE_AMOUNTS_SQL = f"""WITH {TAGGED_BATCH_CTES}
+SELECT account_id, transaction_date, count(*) AS transactions, sum(abs(amount))::DECIMAL(28,2) AS total
+FROM clean WHERE is_flagged = 0 AND account_id IS NOT NULL
+GROUP BY account_id, transaction_date HAVING sum(abs(amount)) >= 5000"""
+
 FEED_FILE_AUDIT_SQL = f"""WITH {TAGGED_BATCH_CTES},
 lines AS (SELECT feed_file, count(*) AS n FROM feed GROUP BY feed_file),
 dups AS (SELECT feed_file, count(*) AS n FROM ranked WHERE rn > 1 GROUP BY feed_file),

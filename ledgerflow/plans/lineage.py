@@ -1,35 +1,49 @@
-"""Cutting lineage in iterative jobs.
+"""Intermediate tables and lineage: where a run keeps what it has worked out.
 
-A reliable checkpoint writes the frame to the shared folder the cluster names in
-``spark.checkpoint.dir``, so a lost executor does not force recomputing earlier rounds.
-Without that setting the frame is persisted (memory and disk) instead; its lineage then stays
-available for recomputation.
+Everything goes below the folder that the session names in ``spark.checkpoint.dir``, which all
+executors share, so a lost executor never repeats earlier steps and never hides files from
+the others.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, if one is configured."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    try:
-        sc = spark.sparkContext
-    except Exception:  # remote clients: the server applies spark.checkpoint.dir itself
-        return configured
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    A session on one machine that names none gets a temporary folder; on a cluster the job
+    stops, because other executors could not read such a folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="ledgerflow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
+
+
+def run_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name below the checkpoint folder, for the files that one run writes."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written to a new shared folder and read back from there."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably when a checkpoint folder is configured, else persist it."""
-    if checkpoint_dir(df.sparkSession) is not None:
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Materialise ``df`` in the checkpoint folder, for the next round of an iterative job."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -49,6 +49,12 @@ class LoadRunResult:
     appended: DataFrame  # rows appended by accepted runs
     runs: DataFrame  # per-file audit: outcome and counts
     rejects: DataFrame  # per-file rejected rows with reasons
+    cached: tuple[DataFrame, ...] = ()  # what the frames above share
+
+    def release(self) -> None:
+        """Free the cached steps, once the frames have been written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def _refused_files(suspects: DataFrame, fresh: DataFrame, eligible: DataFrame) -> DataFrame:
@@ -174,4 +180,4 @@ def load_runs(
         )
     )
     rejects = rejected_rows(tagged).join(files.where("header_ok").select("feed_file"), "feed_file", "left_semi")
-    return LoadRunResult(stored=final, appended=appended, runs=runs, rejects=rejects)
+    return LoadRunResult(final, appended, runs, rejects, cached=(suspects, fresh, tagged, files))

@@ -1,8 +1,7 @@
 """The whole workload chained: load every feed file, rescore every account, report.
 
-``portfolio_refresh`` is the read-only form (it returns the scores the chain computes);
-``run_portfolio_refresh`` also writes, and can be rerun after a stop: appends skip stored ids,
-and each replaced table is a new snapshot, so a rerun reaches the same state.
+A run can be repeated after a stop: appends skip stored ids, and each replaced table is a new
+snapshot, so a rerun reaches the same state.
 """
 
 from __future__ import annotations
@@ -10,25 +9,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, Rules
-from ledgerflow.operators import constraints, reports, rfm
+from ledgerflow.operators import constraints, reports
 from ledgerflow.plans.etl import run_load_runs
-from ledgerflow.plans.load_runs import load_runs
+from ledgerflow.plans.lineage import run_folder
+from ledgerflow.plans.segmentation import replace_if_valid, scores_to_write
 from ledgerflow.schemas import RFM_COLUMNS
 from ledgerflow.sources.tables import DataFolder, read_current, write_snapshot
 
 
-def refreshed_scores(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return rfm.scored_accounts(stored, rules.scoring, rules.quantiles)
-
-
 def portfolio_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of every account over the stored table refreshed by all delivered files."""
-    folder = DataFolder(spark, data_dir)
-    result = load_runs(folder.landed(), folder.feed_files(), folder.stored())
-    return refreshed_scores(result.stored).select(*RFM_COLUMNS)
+    """Runs the whole chain and returns every account's scores over the refreshed stored table."""
+    return run_portfolio_refresh(spark, data_dir, run_folder(spark, "refresh")).scores
 
 
 @dataclass
@@ -45,19 +38,16 @@ def run_portfolio_refresh(
     """Load all feed files into ``<warehouse>/transactions``, rescore, validate and report.
 
     The load writes its per-file audit and rejects; ids already stored are skipped, so a rerun
-    appends nothing.  Scores are written only when no constraint is broken; the portfolio
+    appends nothing.  Scores are written only when they break no constraint; the portfolio
     summary with its at-risk alert is written either way.
     """
     root = warehouse_dir.rstrip("/")
     load = run_load_runs(spark, data_dir, warehouse_dir, rules)
-    scores = refreshed_scores(load.stored, rules).persist()
-    customers_raw = DataFolder(spark, data_dir).customers_raw()
-    violations = constraints.constraint_violations(customers_raw, scores.select(*RFM_COLUMNS)).persist()
-    written: dict[str, str] = {"load_runs": load.runs_path, "load_run_rejects": load.rejects_path}
-    if violations.isEmpty():
-        written["rfm_scores"] = write_snapshot(
-            scores.select(*RFM_COLUMNS).withColumn("scored_at", F.localtimestamp()), f"{root}/rfm_scores"
-        )
+    scores = scores_to_write(load.stored, rules)
+    table = scores.select(*RFM_COLUMNS, "scored_at")
+    violations = constraints.score_violations(table, DataFolder(spark, data_dir).customers_raw())
+    violations, replaced = replace_if_valid({"rfm_scores": table}, violations, root, "rfm_scores")
+    written = {"load_runs": load.runs_path, "load_run_rejects": load.rejects_path, **replaced}
     alert = reports.at_risk_alert(scores)
     summary = reports.portfolio_summary(scores).select(
         "*",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, Rules
 from ledgerflow.operators import constraints, reports, rfm
+from ledgerflow.plans.lineage import run_folder, written
 from ledgerflow.schemas import RFM_COLUMNS
 from ledgerflow.sources.tables import DataFolder, write_snapshot
 
@@ -151,8 +152,8 @@ def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed customer rows as the customers table receives them (no cleaning)."""
-    return constraints.type_customers(DataFolder(spark, data_dir).customers_raw())
+    """Replaces the customers table by the typed extract, if valid; returns the typed rows."""
+    return run_replace_customers(spark, data_dir, run_folder(spark, "customers")).rows
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +232,9 @@ def segment_tenure_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segmentation_post_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post-load verification as (check, segment, account_id, value) rows.
+    """Post-load verification as (check, segment, account_id, accounts, rfm_total) rows.
 
-    ``segment_avg_score`` rows carry each segment's mean total and count; ``high_value`` rows
+    ``segment_avg_score`` rows carry each segment's count and mean total; ``high_value`` rows
     list HIGH_VALUE accounts that have a customer profile, with their total.
     """
     return segmentation_report(scored(spark, data_dir), DataFolder(spark, data_dir).customers_raw())
@@ -245,10 +246,15 @@ def segmentation_report(s: DataFrame, customers_raw: DataFrame) -> DataFrame:
         F.lit("segment_avg_score").alias("check"),
         "segment",
         F.lit(None).cast("string").alias("account_id"),
-        F.format_string("%s|%d", F.col("avg_score").cast("string"), F.col("accounts")).alias("value"),
+        "accounts",
+        F.col("avg_score").alias("rfm_total"),
     )
     hv = reports.high_value_customers(reports.with_profiles(s, customers_raw)).select(
-        F.lit("high_value").alias("check"), "segment", "account_id", F.col("rfm_total").cast("string").alias("value")
+        F.lit("high_value").alias("check"),
+        "segment",
+        "account_id",
+        F.lit(1).cast("long").alias("accounts"),
+        F.col("rfm_total").cast("double").alias("rfm_total"),
     )
     return avg.unionByName(hv)
 
@@ -321,6 +327,55 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Writing the scoring tables ----------------------------------------------------------------
 
 
+@dataclass
+class TableReplacement:
+    """What a gated replacement did."""
+
+    rows: DataFrame  # the rows that the run worked out, written or not
+    violations: DataFrame  # constraint violations; empty when the tables were replaced
+    written: dict[str, str]  # table name -> snapshot path, empty when nothing was written
+
+
+def replace_if_valid(
+    tables: dict[str, DataFrame], violations: DataFrame, warehouse_dir: str, job: str
+) -> tuple[DataFrame, dict[str, str]]:
+    """Replace every table when there is no violation, else none of them.
+
+    The violations are kept as a snapshot of ``<warehouse>/<job>_violations`` either way, so an
+    empty one shows that the run was checked.  Returns them and the snapshots written.
+    """
+    root = warehouse_dir.rstrip("/")
+    kept = write_snapshot(violations, f"{root}/{job}_violations")
+    found = violations.sparkSession.read.schema(violations.schema).parquet(kept)
+    if not found.isEmpty():
+        return found, {}
+    return found, {name: write_snapshot(rows, f"{root}/{name}") for name, rows in tables.items()}
+
+
+def scores_to_write(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Scored accounts computed once, with ``scored_at`` and the exact-spend columns."""
+    scores = rfm.scored_accounts(stored, rules.scoring, rules.quantiles)
+    return written(scores.withColumn("scored_at", F.localtimestamp()), "scores")
+
+
+def run_replace_customers(spark: SparkSession, data_dir: str, warehouse_dir: str) -> TableReplacement:
+    """Replace ``<warehouse>/customers`` by the typed extract when it breaks no customers rule."""
+    raw = DataFolder(spark, data_dir).customers_raw()
+    rows = constraints.type_customers(raw)
+    found = replace_if_valid({"customers": rows}, constraints.customer_violations(raw), warehouse_dir, "customers")
+    return TableReplacement(rows, *found)
+
+
+def run_replace_scores(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules = DEFAULT_RULES
+) -> TableReplacement:
+    """Replace ``<warehouse>/rfm_scores`` when the scores break no rule of that table."""
+    folder = DataFolder(spark, data_dir)
+    rows = scores_to_write(folder.stored(), rules).select(*RFM_COLUMNS, "scored_at")
+    violations = constraints.score_violations(rows, folder.customers_raw())
+    return TableReplacement(rows, *replace_if_valid({"rfm_scores": rows}, violations, warehouse_dir, "rfm_scores"))
+
+
 @dataclass
 class SegmentationRun:
     scores: DataFrame  # the rfm_scores rows of the run, with scored_at
@@ -334,30 +389,26 @@ def run_segmentation(
 ) -> SegmentationRun:
     """Score, validate and, when no constraint is broken, replace customers and rfm_scores.
 
-    Tables are replaced by writing a new snapshot of each under ``warehouse_dir``.
+    The violations and the segment report of the run are written either way.
     """
     folder = DataFolder(spark, data_dir)
-    scores = scored(spark, data_dir, rules).select(*RFM_COLUMNS).withColumn("scored_at", F.localtimestamp())
-    scores = scores.persist()
-    customers_raw = folder.customers_raw()
-    violations = constraints.constraint_violations(customers_raw, scores.select(*RFM_COLUMNS)).persist()
-    written: dict[str, str] = {}
-    if violations.isEmpty():
-        root = warehouse_dir.rstrip("/")
-        written["customers"] = write_snapshot(constraints.type_customers(customers_raw), f"{root}/customers")
-        written["rfm_scores"] = write_snapshot(scores, f"{root}/rfm_scores")
-    post_load = segmentation_report(scores, customers_raw)
-    return SegmentationRun(scores=scores, violations=violations, written=written, post_load=post_load)
+    scores = scores_to_write(folder.stored(), rules).select(*RFM_COLUMNS, "scored_at")
+    raw = folder.customers_raw()
+    tables = {"customers": constraints.type_customers(raw), "rfm_scores": scores}
+    violations = constraints.constraint_violations(raw, scores)
+    found, replaced = replace_if_valid(tables, violations, warehouse_dir, "segmentation")
+    report = write_snapshot(segmentation_report(scores, raw), f"{warehouse_dir.rstrip('/')}/segmentation_report")
+    return SegmentationRun(scores, found, replaced, spark.read.parquet(report))
 
 
 def replace_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rfm_scores rows a replace would write: the nine scored columns plus scored_at."""
-    return scored(spark, data_dir).select(*RFM_COLUMNS).withColumn("scored_at", F.localtimestamp())
+    """Replaces the rfm_scores table, if valid; returns the scores with the time of scoring."""
+    return run_replace_scores(spark, data_dir, run_folder(spark, "rfm-scores")).rows
 
 
 def segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a segmentation run computes and, when valid, writes as rfm_scores."""
-    return replace_rfm_scores(spark, data_dir)
+    """Runs the whole segmentation and returns its scores, whether or not they were written."""
+    return run_segmentation(spark, data_dir, run_folder(spark, "segmentation")).scores
 
 
 # Trends over weekly re-scoring -------------------------------------------------------------

@@ -72,6 +72,9 @@ RFM_SCORES_SCHEMA = T.StructType(
     ]
 )
 
+#: The rejected rows of a feed, with the delivered text, its place and the first failing rule.
+REJECT_COLUMNS: tuple[str, ...] = (*FEED_COLUMNS, "feed_file", "line_no", "rejection_reason")
+
 CLEAN_COLUMNS: tuple[str, ...] = (
     "transaction_id",
     "account_id",

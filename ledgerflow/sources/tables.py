@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -119,6 +120,7 @@ def write_csv_folder(df: DataFrame, folder: str) -> str:
     (
         text.write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
@@ -126,6 +128,12 @@ def write_csv_folder(df: DataFrame, folder: str) -> str:
     return folder
 
 
+def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """A folder of :func:`write_csv_folder` read back, every column as text."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.schema(schema).csv(folder, header=True, escape='"', multiLine=True)
+
+
 def _batch_parts(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """Committed part folder per micro-batch id (the first committed attempt wins)."""
     fs, root = _fs(spark, table_dir)
@@ -185,15 +193,23 @@ def with_defaults(df: DataFrame, schema, defaults: dict) -> DataFrame:
     return df.select(*cols)
 
 
-def create_tables(spark: SparkSession, warehouse_dir: str, tables: dict) -> dict[str, str]:
+def create_tables(
+    spark: SparkSession, warehouse_dir: str, tables: dict, appended: Sequence[str] = ("transactions",)
+) -> dict[str, str]:
     """Create each table of ``tables`` (name -> schema) under the warehouse if it is absent.
 
-    A table exists once it has a committed folder; creating writes an empty, committed
-    snapshot with the declared schema, so readers see the columns before the first load.
+    Creating writes an empty table with the declared schema, so readers see the columns before
+    the first load: for tables in ``appended`` into the folder that appends add files to, for
+    replaced tables as a first committed snapshot.
     """
     created = {}
     for name, schema in tables.items():
         table_dir = f"{warehouse_dir.rstrip('/')}/{name}"
+        if name in appended:
+            if not path_exists(spark, table_dir):
+                spark.createDataFrame([], schema).write.parquet(table_dir)
+                created[name] = table_dir
+            continue
         if committed_snapshots(spark, table_dir):
             continue
         created[name] = write_snapshot(spark.createDataFrame([], schema), table_dir, "00000000T000000000000-empty")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import etl, etl_sql, segmentation, segmentation_sql
+from ledgerflow.plans import corrections, customers, etl, etl_sql, segmentation, segmentation_sql, trials
 from tests.compare import diff
 
 CASES = [
@@ -39,6 +39,10 @@ CASES = [
     (etl.flagged_transactions, etl_sql.FLAGGED_TRANSACTIONS_SQL),
     (etl.append_load, etl_sql.APPEND_LOAD_SQL),
     (etl.reject_sink, etl_sql.REJECT_SINK_SQL),
+    (etl.split_large_amounts, etl_sql.SPLIT_LARGE_AMOUNTS_SQL),
+    (customers.customer_master, customers.CUSTOMER_MASTER_SQL),
+    (corrections.apply_corrections, corrections.APPLY_CORRECTIONS_SQL),
+    (trials.rules_trial, trials.RULES_TRIAL_SQL),
     (segmentation.compute_rfm, segmentation_sql.COMPUTE_RFM_SQL),
     (segmentation.recency_score, segmentation_sql.RECENCY_SCORE_SQL),
     (segmentation.frequency_score, segmentation_sql.FREQUENCY_SCORE_SQL),

@@ -57,6 +57,28 @@ def test_segmentation_run_replaces_both_tables(spark, scratch_dir):
     assert read_current(spark, os.path.join(warehouse, "customers")).count() == 4
 
 
+def test_each_scoring_table_has_its_own_gate(spark, scratch_dir):
+    data = _folder(spark, os.path.join(scratch_dir, "data"))
+    # A second row for ACC-1 breaks the customers key and leaves the scores valid.
+    raw = spark.read.parquet(os.path.join(data, "customers_raw.parquet"))
+    raw.where("account_id = 'ACC-1'").coalesce(1).write.mode("append").parquet(os.path.join(data, "customers_raw.parquet"))
+    warehouse = os.path.join(scratch_dir, "warehouse")
+    profiles = segmentation.run_replace_customers(spark, data, warehouse)
+    assert [r.rule for r in profiles.violations.collect()] == ["primary_key"] and profiles.written == {}
+    assert profiles.rows.count() == 5 and not committed_snapshots(spark, os.path.join(warehouse, "customers"))
+    scores = segmentation.run_replace_scores(spark, data, warehouse)
+    assert set(scores.written) == {"rfm_scores"} and scores.violations.count() == 0
+
+
+def test_load_runs_leave_no_cached_tables(spark, scratch_dir):
+    from ledgerflow.plans.etl import run_load_runs
+
+    data = _folder(spark, os.path.join(scratch_dir, "data"))
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    run_load_runs(spark, data, os.path.join(scratch_dir, "warehouse"))
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
 def test_portfolio_refresh_is_safe_to_rerun(spark, scratch_dir):
     data = _folder(spark, os.path.join(scratch_dir, "data"))
     warehouse = os.path.join(scratch_dir, "warehouse")

@@ -55,20 +55,30 @@ def test_append_with_a_violation_writes_nothing(spark, data_root, scratch_dir):
 def test_reject_csv_round_trip_keeps_delivered_text(spark, data_root, scratch_dir):
     data = f"{data_root}/odd"
     folder = etl.write_rejects(spark, data, os.path.join(scratch_dir, "rejects"))
-    back = spark.read.option("header", True).csv(folder)
-    expected = etl.reject_sink(spark, data)
-    assert back.columns == expected.columns
+    back = etl.read_rejects(spark, os.path.join(scratch_dir, "rejects"))
+    rejected = etl.rejected_transactions(spark, data)
+    expected = rejected.withColumn("line_no", F.col("line_no").cast("string"))
+    assert folder.startswith(scratch_dir) and back.columns == expected.columns
     # NULL and empty text read back alike; everything else is exact.
     norm = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in expected.columns]
     assert back.select(*norm).exceptAll(expected.select(*norm)).count() == 0
     assert expected.select(*norm).exceptAll(back.select(*norm)).count() == 0
 
 
+def test_later_rejects_replace_earlier_ones(spark, data_root, scratch_dir):
+    out = os.path.join(scratch_dir, "rejects")
+    etl.write_rejects(spark, f"{data_root}/odd", out)
+    etl.write_rejects(spark, f"{data_root}/sf0.001", out)
+    assert etl.read_rejects(spark, out).count() == etl.rejected_transactions(spark, f"{data_root}/sf0.001").count()
+
+
 def test_segmentation_run_writes_nothing_when_constraints_fail(spark, data_root, scratch_dir):
     run = segmentation.run_segmentation(spark, f"{data_root}/sf0.001", scratch_dir)
     assert run.violations.count() > 0
     assert run.written == {}
     assert committed_snapshots(spark, os.path.join(scratch_dir, "rfm_scores")) == []
+    kept = read_current(spark, os.path.join(scratch_dir, "segmentation_violations"))
+    assert kept.count() == run.violations.count()
     assert run.scores.count() == segmentation.assign_segment(spark, f"{data_root}/sf0.001").count()
 
 
@@ -114,6 +124,18 @@ def test_create_tables_and_defaults(spark, scratch_dir):
     assert filled.is_flagged == 0 and filled.loaded_at is not None and filled.amount is None
 
 
+def test_created_transactions_take_appends(spark, data_root, scratch_dir):
+    from ledgerflow.sources.tables import create_tables
+
+    table = os.path.join(scratch_dir, "transactions")
+    create_tables(spark, scratch_dir, {"transactions": TRANSACTIONS_SCHEMA})
+    clean = etl.clean_transactions(spark, f"{data_root}/sf0.001").where("status = 'COMPLETED' and account_id is not null")
+    clean = clean.where("transaction_id is not null")
+    stored = lambda: spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table)
+    assert etl.run_append(clean, stored(), table).inserted == clean.count() > 0
+    assert etl.run_append(clean, stored(), table).inserted == 0
+
+
 def test_feed_csv_binds_columns_by_each_files_header(spark, scratch_dir):
     import datetime as dt
 
