@@ -1,9 +1,9 @@
 """Exact and approximate quantiles per group, without sorting whole groups in one task.
 
 Exact interpolated quantiles need the values at two adjacent ranks, floor(q(n-1)) and
-ceil(q(n-1)).  Each group's values are counted into a histogram and cut into value ranges at a
-few points around every wanted quantile, which a ``percentile_approx`` sketch estimates.  The
-ranges' exact counts tell which range holds a wanted rank, and only that range is sorted.
+ceil(q(n-1)).  Each group's values are cut into value ranges at a few points around every wanted
+quantile, which a ``percentile_approx`` sketch estimates.  The ranges' exact counts tell which
+range holds a wanted rank, and only the values of that range are shuffled and sorted.
 
 The sketch only decides how many values a range has, never the result: the ranges cover all
 values, and their order is that of the values, because casting to double keeps the order.
@@ -51,6 +51,9 @@ def exact_quantiles(
     groups without values are absent.  With ``payload`` (a column equal on rows with equal
     values, such as a display form of the value), ``q{i}_low_payload`` and
     ``q{i}_high_payload`` carry it for the two order statistics.
+
+    Meant for at most some thousand groups, such as metrics and calendar dates: a few rows per
+    group are broadcast, however many values a group has.
     """
     groups = list(groups)
     v = F.col(value)
@@ -61,12 +64,11 @@ def exact_quantiles(
     cuts = present.groupBy(*groups).agg(
         F.percentile_approx(F.col("_v").cast("double"), points, rules.sketch_accuracy).alias("_cuts")
     )
-    hist = present.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_p").alias("_p"))
     part = sum((F.col("_v").cast("double") > F.col("_cuts")[i]).cast("int") for i in range(len(points)))
-    hist = hist.join(cuts, groups).withColumn("_part", part).drop("_cuts")
+    parted = present.join(F.broadcast(cuts), groups).withColumn("_part", part).drop("_cuts")
 
     by_group = Window.partitionBy(*groups)
-    ranges = hist.groupBy(*groups, "_part").agg(F.sum("_c").alias("_size"))
+    ranges = parted.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_size"))
     ranges = ranges.withColumn("_end", F.sum("_size").over(by_group.orderBy("_part"))).withColumn(
         "n", F.sum("_size").over(by_group)
     )
@@ -77,10 +79,13 @@ def exact_quantiles(
         wanted = wanted | ((start <= rank) & (rank < F.col("_end")))
     ranges = ranges.where(wanted).select(*groups, "_part", "n", start.alias("_before"))
 
-    before = Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = hist.join(ranges, [*groups, "_part"]).withColumn(
-        "_start", F.col("_before") + F.coalesce(F.sum("_c").over(before), F.lit(0))
+    # Only the values of the wanted ranges are shuffled, as counts per distinct value.
+    hist = parted.join(F.broadcast(ranges), [*groups, "_part"])
+    hist = hist.groupBy(*groups, "_part", "n", "_before", "_v").agg(
+        F.count(F.lit(1)).alias("_c"), F.max("_p").alias("_p")
     )
+    before = Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = hist.withColumn("_start", F.col("_before") + F.coalesce(F.sum("_c").over(before), F.lit(0)))
     aggs = [F.max("n").alias("n")]
     for i, fraction in enumerate(fractions):
         for side, rank in (("low", _rank_floor("n", fraction)), ("high", _rank_ceil("n", fraction))):

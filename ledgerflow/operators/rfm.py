@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -106,24 +107,22 @@ def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date]) -> DataFra
     return _finish_metrics(per_date.withColumn("as_of", date_of))
 
 
-def _metric_values(metrics: DataFrame) -> DataFrame:
-    """Long form (as_of, metric, value, display): the ranking value as decimal(38,18) and the
-    metric as reported (a double; equal ranking values have equal display values)."""
-    value = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(m).alias("metric"),
-                    F.col(RANK_COLUMN[m]).cast("decimal(38,18)").alias("value"),
-                    F.col(m).cast("double").alias("display"),
-                )
-                for m in METRICS
-            ]
+def _metric_values(metrics: DataFrame, names: Sequence[str] = METRICS, kind: str = "decimal(38,18)") -> DataFrame:
+    """Long form (as_of, metric, value, display): the ranking value as ``kind`` and the metric as
+    reported (a double; equal ranking values have equal display values).
+
+    Each metric is read by itself, so the rows stay narrow and are counted before any shuffle.
+    """
+    parts = [
+        metrics.select(
+            "as_of",
+            F.lit(name).alias("metric"),
+            F.col(RANK_COLUMN[name]).cast(kind).alias("value"),
+            F.col(name).cast("double").alias("display"),
         )
-    )
-    return metrics.select("as_of", value.alias("_mv")).select(
-        "as_of", "_mv.metric", "_mv.value", "_mv.display"
-    )
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def tertile_points(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quantiles) -> DataFrame:
@@ -132,9 +131,8 @@ def tertile_points(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quan
     The integer metrics are ranked as longs and only spend as the exact decimal quotient, so
     most of the ranking works on compact fixed-width values.
     """
-    values = _metric_values(metrics)
-    whole = values.where(F.col("metric") != "monetary_avg").withColumn("value", F.col("value").cast("long"))
-    spend = values.where(F.col("metric") == "monetary_avg")
+    whole = _metric_values(metrics, ("recency_days", "frequency"), "long")
+    spend = _metric_values(metrics, ("monetary_avg",))
     parts = []
     for part in (whole, spend):
         pts = exact_quantiles(part, ["as_of", "metric"], "value", TERTILES, rules, payload="display")

@@ -320,8 +320,9 @@ def risk_report_table(scored_df: DataFrame, customers_raw: DataFrame) -> DataFra
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk report: segment shares, spend, the recency-frequency scatter, the province
     stack, the total histogram and the portfolio summary with its at-risk alert, as one table."""
-    folder = DataFolder(spark, data_dir)
-    return risk_report_table(scored(spark, data_dir), folder.customers_raw())
+    # Every dataset reads the scored accounts, so they are worked out once.
+    accounts = written(scored(spark, data_dir), "risk-report")
+    return risk_report_table(accounts, DataFolder(spark, data_dir).customers_raw())
 
 
 # Writing the scoring tables ----------------------------------------------------------------
