@@ -5,10 +5,12 @@
 2. Each document gets ``bands x rows`` consistent weighted samples (Ioffe, 2010): two
    documents draw the same sample with a probability equal to their weighted Jaccard
    similarity.  Documents that agree on all samples of a band share a bucket.
-3. In every bucket the members are compared with one pivot by their exact weighted Jaccard
-   similarity.  Buckets whose members are not all connected yet are split by a second band and
-   compared with other pivots, so that no pair list ever grows with the square of a bucket.
-4. Connected documents form one class.
+3. In every bucket the members are compared with one pivot, and then with another one, by their
+   exact weighted Jaccard similarity.  This connects most copies at a linear cost.
+4. Buckets whose members are not all connected yet are searched for every pair that is still
+   missing.  An index of each text's rarest shingles leaves out only pairs that cannot reach the
+   threshold, so texts of one template are not all compared with each other.
+5. Connected documents form one class.
 
 Copies of a text are one vertex throughout, however many there are.
 """
@@ -41,6 +43,7 @@ class NearDuplicateRules:
     """``common_share``: a shingle in a smaller share of documents counts as rare.
 
     ``rarity``: how much more a rare shingle weighs than one that every document has.
+    ``block_bytes``: buckets with more text are searched in pairs of blocks of about this size.
     """
 
     threshold: float = 0.8
@@ -48,6 +51,7 @@ class NearDuplicateRules:
     rows: int = 4
     common_share: float = 0.005
     rarity: float = 0.25
+    block_bytes: int = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -210,8 +214,15 @@ def _compared(pairs: DataFrame, bodies: DataFrame, weights: Weights, threshold:
     return rows.mapInArrow(compare, "a binary, b binary")
 
 
-def _to_pivot(members: DataFrame, bucket: list[str]) -> DataFrame:
+def _placed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members with ``root``, the component that the links put them in."""
+    roots = components(links).withColumnRenamed("vertex", "key")
+    return members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+
+
+def _to_pivot(members: DataFrame) -> DataFrame:
     """Each member's pair with its bucket's pivot, for members of other components than it."""
+    bucket = ["band", "hash"]
     order = F.struct(F.xxhash64("key", *bucket).alias("o"), "key", "root")
     pivots = members.groupBy(*bucket).agg(
         F.min(order).alias("p"), F.min("root").alias("least"), F.max("root").alias("most")
@@ -222,6 +233,111 @@ def _to_pivot(members: DataFrame, bucket: list[str]) -> DataFrame:
     )
 
 
+def _ranges(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges from ``start`` to before ``end``, one range after the other."""
+    sizes = end - start
+    return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+
+
+def missing_links(
+    features: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray, threshold: float, parts: np.ndarray | None = None
+) -> list[tuple[int, int]]:
+    """Pairs of similar texts that connect all ``groups`` which any similar pair connects.
+
+    With ``parts``, only texts of different parts are compared.
+
+    Similar texts share a large part of their weight, so the rarest shingle that they share comes
+    early in both when shingles are put in order of rarity: before the weight from there on
+    falls below the least shared weight.  Only these early shingles are looked up.
+    """
+    n, groups = len(features), groups.copy()
+    first = np.concatenate(([0], np.cumsum([len(found) for found, _ in features]))).astype(np.int64)
+    if not first[-1]:
+        return []
+    weight = np.concatenate([w for _, w in features])
+    _, ids, times = np.unique(np.concatenate([f for f, _ in features]), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(n), np.diff(first))
+    total = np.bincount(owner, weight, n)
+    order = np.lexsort((ids, times[ids], owner))
+    ids, weight = ids[order], weight[order]
+    onwards = np.append(np.cumsum(weight[::-1])[::-1], 0.0)
+    share = (onwards[:-1] - onwards[first[1:]][owner]) / total[owner] + 1e-6
+    several = times[ids] > 1
+    # The lighter text of a pair shares at least 2t / (1 + t) of its weight, the heavier one t.
+    indexed = np.flatnonzero(several & (share >= 2 * threshold / (1 + threshold)))
+    indexed = indexed[np.argsort(ids[indexed], kind="stable")]
+    holders, place = owner[indexed], np.searchsorted(ids[indexed], np.arange(len(times) + 1))
+    looked_up = several & (share >= threshold)
+    rank = np.empty(n, np.int64)
+    rank[np.argsort(total, kind="stable")] = np.arange(n)
+    own, links = np.zeros(len(times)), []
+    for x in range(n):
+        mine = slice(first[x], first[x + 1])
+        early = ids[mine][looked_up[mine]]
+        near = holders[_ranges(place[early], place[early + 1])]
+        near = near[(rank[near] < rank[x]) & (groups[near] != groups[x])]
+        near = np.unique(near if parts is None else near[parts[near] != parts[x]])
+        if not len(near):
+            continue
+        own[ids[mine]] = weight[mine]
+        at = _ranges(first[near], first[near + 1])
+        sizes = first[near + 1] - first[near]
+        shared = np.add.reduceat(np.minimum(own[ids[at]], weight[at]), np.cumsum(sizes) - sizes)
+        own[ids[mine]] = 0
+        for y in near[shared / (total[near] + total[x] - shared) >= threshold - 1e-6]:
+            if groups[y] != groups[x] and weighted_jaccard(features[x], features[y]) >= threshold:
+                links.append((x, int(y)))
+                groups[groups == groups[y]] = groups[x]
+    return links
+
+
+def _missing(placed: DataFrame, bodies: DataFrame, weights: Weights, rules: NearDuplicateRules) -> DataFrame:
+    """The links (a, b) that still connect members of a bucket, given each member's root.
+
+    A large bucket is cut into blocks, and each pair of blocks is searched by itself.  Its
+    largest component is connected already, so the blocks of it only meet those of the others.
+    """
+    bucket = ["band", "hash"]
+    sized = placed.select(*bucket, "key", "root").join(bodies.select("key", "size"), "key")
+    by_root = sized.groupBy(*bucket, "root").agg(
+        F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("keys"),
+    )
+    # Two members have met as pivot and member.  Buckets of the same members are searched once.
+    still_open = by_root.groupBy(*bucket).agg(
+        F.max(F.struct("bytes", "root")).alias("main"), F.sum("bytes").alias("bytes"), F.sum("n").alias("n"),
+        F.sum("keys").alias("keys"), F.count(F.lit(1)).alias("roots"),
+    ).where("roots > 1 and n > 2").groupBy("n", "keys").agg(F.min(F.struct(*bucket, "main", "bytes")).alias("o"))
+    whole = F.col("o.bytes") <= rules.block_bytes
+    others = F.when(whole, 1).otherwise(F.ceil((F.col("o.bytes") - F.col("o.main.bytes")) / rules.block_bytes))
+    main = F.when(whole, 0).otherwise(F.ceil(F.col("o.main.bytes") / rules.block_bytes))
+    still_open = still_open.select(
+        "o.band", "o.hash", F.col("o.main.root").alias("main_root"),
+        others.cast("int").alias("others"), main.cast("int").alias("main"),
+    )
+    in_main = (F.col("main") > 0) & (F.col("root") == F.col("main_root"))
+    dealt = F.xxhash64("key", F.lit(1))
+    part = F.when(in_main, F.col("others") + F.pmod(dealt, F.col("main"))).otherwise(F.pmod(dealt, F.col("others")))
+    meets = F.sequence(F.lit(0), F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("main")))
+    rows = (
+        sized.join(still_open, bucket)
+        .select(*bucket, "key", "root", part.cast("int").alias("part"), F.explode(meets).alias("other"))
+        .select(*bucket, F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "key", "root")
+        .join(bodies.select("key", "text"), "key")
+    )
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("key").combine_chunks()
+        features = [weights.features(f) for part in block.column("text").chunks for f in shingles(part)]
+        groups = np.unique(np.array(block.column("root").to_pylist(), object), return_inverse=True)[1]
+        apart = block.column("i")[0] != block.column("j")[0]
+        links = missing_links(features, groups, rules.threshold, block.column("part").to_numpy() if apart else None)
+        keys = block.column("key").to_pylist()
+        return pa.table({side: pa.array([keys[link[k]] for link in links], pa.binary()) for k, side in enumerate("ab")})
+
+    return rows.groupBy(*bucket, "i", "j").applyInArrow(search, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, rules: NearDuplicateRules | None = None) -> DataFrame:
     """One row per document: doc_id, class_id, class_size, links and kept.
 
@@ -244,28 +360,20 @@ def near_duplicates(docs: DataFrame, rules: NearDuplicateRules | None = None) ->
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")
     )
     buckets = saved(
-        texts.select("key", "doc_id", F.posexplode("bands").alias("band", "hash")), "buckets"
+        texts.where("doc_id is not null").select("key", "doc_id", F.posexplode("bands").alias("band", "hash")), "buckets"
     )
     shared = buckets.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "hash")
     members = saved(buckets.join(shared, ["band", "hash"]), "members")
     wanted = members.groupBy("key").agg(F.first("doc_id").alias("doc_id"))
     digest = F.unhex(F.md5(F.col("text").cast("binary")))
     bodies = saved(
-        docs.join(wanted, "doc_id").where(digest == F.col("key")).select("key", "text").dropDuplicates(["key"]),
+        docs.join(wanted, "doc_id").where(digest == F.col("key"))
+        .select("key", "text", F.octet_length("text").alias("size")).dropDuplicates(["key"]),
         "bodies",
     )
     links = saved(_compared(_to_pivot_of_all(members), bodies, weights, rules.threshold), "near")
-    for split in (["band", "hash"], ["band", "hash", "band_2", "hash_2"]):
-        roots = components(links)
-        placed = members.join(roots.withColumnRenamed("vertex", "key"), "key", "left").withColumn(
-            "root", F.coalesce("root", "key")
-        )
-        if len(split) > 2:
-            mixed = placed.groupBy("band", "hash").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-            open_members = placed.join(mixed.where("least <> most").select("band", "hash"), ["band", "hash"])
-            other = members.select("key", F.col("band").alias("band_2"), F.col("hash").alias("hash_2"))
-            placed = open_members.join(other, "key").where("band < band_2")
-        links = saved(links.unionByName(_compared(_to_pivot(placed, split), bodies, weights, rules.threshold)), "near")
+    links = saved(links.unionByName(_compared(_to_pivot(_placed(members, links)), bodies, weights, rules.threshold)), "near")
+    links = saved(links.unionByName(_missing(_placed(members, links), bodies, weights, rules)).distinct(), "near")
     roots = components(links).withColumnRenamed("vertex", "key")
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("links"))
     sizes = signed.where("key is not null").groupBy("key").agg(

@@ -62,6 +62,29 @@ def test_near_duplicates_equal_the_groups_of_all_pairs(spark, texts):
     assert all(r["kept"] == (i == r["class_id"]) for i, r in got.items())
 
 
+@pytest.mark.parametrize("block_bytes", [8 << 20, 400_000])
+def test_similar_pairs_among_many_texts_of_one_template(spark, block_bytes):
+    template, rows = _text(5, 200), []
+    for k in range(1500):
+        draw, words = random.Random(k), list(template)
+        for edits in (4, 3):
+            for _ in range(edits):
+                words[draw.randrange(200)] = f"own{draw.randrange(10**9)}"
+            rows.append(" ".join(words))
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(rows)], SCHEMA)
+    rules = NearDuplicateRules(**{"block_bytes": block_bytes} if block_bytes < 8 << 20 else {})
+    weights = corpus_weights(docs, rules)
+    features = [weights.features(found) for found in shingles(pa.array(rows))]
+    due = set()
+    for i in range(0, len(rows), 2):
+        a, b = (band_hashes(*features[k], rules.bands, rules.rows) for k in (i, i + 1))
+        if (a == b).any() and weighted_jaccard(features[i], features[i + 1]) >= rules.threshold:
+            due.add(i)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(docs, rules).collect()}
+    assert len(due) > 1000 and not [i for i in due if got[i] != got[i + 1]]
+    assert len(set(got.values())) > 1000
+
+
 def test_near_duplicates_without_ids_and_of_an_empty_table(spark):
     rows = [(None, "a b c d e f", "", ""), (None, None, "", ""), (4, "a b c d e f", "", "")]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
