@@ -12,15 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Any 13 neighbouring words with up to three replaced ones keep a hit of one of the masks,
-#: unless the replaced words are spread evenly.
-MASKS = ("11111100", "11011011", "10110111")
+#: Any 13 neighbouring words with up to three replaced ones keep a hit of one of these masks.
+MASKS = ("11001011", "10100111", "11110001", "11001101", "10001111")
+#: With these as well, so do 8 to 12 words with as many replaced ones as the agreement allows.
+SHORT_MASKS = ("01101110", "00111011", "01010111", "01111001", "10111100", "11010110", "11101010")
 
 
 @dataclass(frozen=True)
 class OverlapRules:
     """``window`` words around a hit must agree in at least ``agreement`` of their places.
 
+    ``masks`` find whole windows; ``short_masks`` are used too if an item is shorter than a window.
     ``broadcast_seeds``: benchmark seeds up to this number are sent to every executor (about
     100 MB at most); a larger benchmark is joined by a shuffle.
     """
@@ -28,6 +30,7 @@ class OverlapRules:
     window: int = 13
     agreement: float = 0.75
     masks: tuple[str, ...] = MASKS
+    short_masks: tuple[str, ...] = SHORT_MASKS
     broadcast_seeds: int = 200_000
 
 
@@ -66,14 +69,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRule
     rules = rules or OverlapRules()
     span = len(rules.masks[0])
     items = benchmark.select("item_id", _words(F.col("text")).alias("item_words"))
-    seeds = _seeds(items, "item_words", rules.masks).withColumnRenamed("at", "item_at")
+    short = F.size("item_words").between(span, rules.window - 1)
+    masks = rules.masks if items.where(short).isEmpty() else rules.masks + rules.short_masks
+    seeds = _seeds(items, "item_words", masks).withColumnRenamed("at", "item_at")
     if seeds.limit(rules.broadcast_seeds + 1).count() <= rules.broadcast_seeds:
         seeds = F.broadcast(seeds)
     texts = docs.select("doc_id", _words(F.col("text")).alias("doc_words"))
     # Only hits leave the join with their words; the aggregate also keeps the comparison below
     # from being moved into the join, where every position would carry its whole text.
     hits = (
-        _seeds(texts, "doc_words", rules.masks)
+        _seeds(texts, "doc_words", masks)
         .join(seeds, "seed")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), F.xxhash64("doc_words"))
         .agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 from collections import defaultdict
 
@@ -59,6 +60,17 @@ def test_leaks_are_found_with_replaced_words_and_clean_texts_are_not(spark):
     assert benchmark_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+def test_every_accepted_pattern_of_replaced_words_is_found(spark):
+    items = {size: [f"w{size}x{k}" for k in range(size)] for size in range(8, 14)}
+    for sizes in ([13], range(8, 14)):
+        rows = []
+        for size in sizes:
+            for gone in itertools.combinations(range(size), size - math.ceil(size * 0.75)):
+                rows.append((len(rows), " ".join("new" if k in gone else w for k, w in enumerate(items[size])), None, None))
+        benchmark = spark.createDataFrame([(n, " ".join(items[n])) for n in sizes], "item_id long, text string")
+        assert benchmark_overlaps(_docs(spark, rows), benchmark).count() == len(rows)
+
+
 def test_budgets_fill_siblings_before_ancestors(spark):
     leaves = [("a", "en", "big", 1000.0), ("a", "en", "tiny", 10.0), ("a", "de", "x", 1000.0), ("b", "en", "y", 1000.0)]
     table = spark.createDataFrame(leaves, "domain string, lang string, source string, available double")
