@@ -36,9 +36,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines: doc_id, text, lines_removed.
 
     A window of three lines that occurs again, in the same or another document, loses its later
-    occurrences; the first is the one with the least doc_id and then the least line.  Covered
-    positions are merged, and no line goes that belongs to the first occurrence of a repeated
-    window, so every repeated passage stays whole once.
+    occurrences; the first is the one with the least doc_id and then the least line.  All lines
+    that a later occurrence covers go, also if another repeated window occurs first on some of
+    them.  Only where a window overlaps its own first occurrence do the lines of the first stay.
 
     Null texts stay null, and texts of fewer than three lines stay as they are.  A document may
     become empty.  Rows without doc_id are neither searched nor changed.  Rows that repeat a
@@ -50,23 +50,19 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     first = windows.groupBy("a", "b").agg(
         F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")
     ).where("n > 1")
-    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("at") == F.col("first.at"))
-    found = (
+    same_doc = F.col("doc_id") == F.col("first.doc_id")
+    begin = F.when(same_doc, F.greatest("at", F.col("first.at") + WINDOW)).otherwise(F.col("at"))
+    gone = (
         windows.join(first, ["a", "b"])
+        .where(~(same_doc & (F.col("at") == F.col("first.at"))))
         .groupBy("doc_id")
-        .agg(
-            F.collect_set(F.when(~is_first, F.col("at"))).alias("later"),
-            F.collect_set(F.when(is_first, F.col("at"))).alias("stay"),
-        )
-        .where(F.size("later") > 0)
+        .agg(F.collect_set(F.struct(begin.alias("begin"), (F.col("at") + WINDOW - 1).alias("end"))).alias("later"))
+        .select("doc_id", F.array_distinct(
+            F.flatten(F.transform("later", lambda lines: F.sequence(lines["begin"], lines["end"])))
+        ).alias("gone"))
     )
-
-    def covered(starts: str) -> Column:
-        return F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + WINDOW - 1))))
-
-    gone = found.select("doc_id", F.array_except(covered("later"), covered("stay")).alias("gone"))
     marked = F.transform(_lines(F.col("text")), lambda line, at: F.when(~F.array_contains("gone", at), line))
-    joined = docs.join(gone.where(F.size("gone") > 0), "doc_id", "left")
+    joined = docs.join(gone, "doc_id", "left")
     return joined.select(
         "doc_id",
         F.when(F.col("gone").isNull(), F.col("text"))

@@ -141,3 +141,10 @@ def test_later_windows_of_lines_go_and_first_ones_stay_whole(spark):
         7: ("r\nr\nr", 3), 8: ("\n\n\n\n", 0), None: ("a\nb\nc", 0), 9: ("", 4),
     }
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_of_an_earlier_document_go_where_other_windows_occur_first(spark):
+    rows = [(1, "p\na\nb\nc\nq"), (2, "w\na\nb\nc\nx"), (3, "w\na\nb\nc\nx"), (4, "r\nr\nr\nr")]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in rows], SCHEMA)
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: ("p\na\nb\nc\nq", 0), 2: ("w\nx", 3), 3: ("", 5), 4: ("r\nr\nr", 1)}
