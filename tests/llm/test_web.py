@@ -6,8 +6,9 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
-from ledgerflow.llm.main_text import main_texts, shared_tokens
+from ledgerflow.llm.main_text import BoilerplateRules, main_texts, shared_tokens
 from ledgerflow.llm.url_filter import UrlRule, judge_urls, train_url_model
 from ledgerflow.llm.web_archive import archived_pages
 
@@ -96,3 +97,16 @@ def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     }
     empty = train_url_model(spark.createDataFrame([], "url string, bad int"))
     assert judge_urls(_pages(spark, rows[:2]), [], empty).where("verdict = 'allow'").count() == 2
+
+
+@pytest.mark.parametrize("host_pages", [5000, 500, 10])
+def test_boilerplate_goes_at_any_size_of_host_and_copied_pages_stay(spark, host_pages):
+    menu = " ".join(f"item{k}" for k in range(40))
+    seldom = "this notice stands on two pages of the whole shop and nowhere else"
+    rows = [(i, "https://shop.example/p", f"<div>{menu}</div><p>own{i} text{i}</p>") for i in range(1200)]
+    rows += [(i, "https://shop.example/q", f"<p>only{i}</p><div>{seldom}</div><article>story {i}</article>") for i in (2000, 2001)]
+    copied = " ".join(f"copied{k}" for k in range(30))
+    rows += [(i, "https://shop.example/r", f"<p>{copied}</p>") for i in (3000, 3001)]
+    got = {r["page_id"]: r["text"] for r in main_texts(_pages(spark, rows), BoilerplateRules(host_pages=host_pages)).collect()}
+    want = {i: f"own{i} text{i}" for i in range(1200)} | {i: f"only{i} story {i}" for i in (2000, 2001)}
+    assert got == want | {3000: copied, 3001: copied}
