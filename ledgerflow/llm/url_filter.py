@@ -124,8 +124,9 @@ def _features(df: DataFrame) -> DataFrame:
 def train_url_model(labelled: DataFrame, rules: TreeRules | None = None) -> UrlModel:
     """Fit the trees on (url, bad) with bad 0 or 1; rows with a null in either are not used.
 
-    The suffixes are counted in one half of the labelled URLs and the trees are fitted on the
-    other, so that no tree sees a count that holds its own label.  With labels of one kind only,
+    For fitting, the suffixes are counted in one half of the labelled URLs and the trees are fitted
+    on the other, so that no tree sees a count that holds its own label.  The model judges by the
+    counts over all labelled URLs.  With labels of one kind only,
     there is no tree and the share of bad labels decides.
     """
     rules = rules or TreeRules()
@@ -135,12 +136,16 @@ def train_url_model(labelled: DataFrame, rules: TreeRules | None = None) -> UrlM
     pairs = F.explode(F.array(*[
         F.struct(F.lit(name).alias("kind"), _suffix("host", labels).alias("suffix")) for name, labels in _SUFFIXES.items()
     ]))
-    suffixes = saved(
-        rows.where(half == 0).select(pairs.alias("s"), "bad").groupBy("s.kind", "s.suffix").agg(
-            F.count(F.lit(1)).alias("urls"), F.sum("bad").alias("bad")
-        ),
-        "suffixes",
-    )
+
+    def counted(part: DataFrame) -> DataFrame:
+        return saved(
+            part.select(pairs.alias("s"), "bad").groupBy("s.kind", "s.suffix").agg(
+                F.count(F.lit(1)).alias("urls"), F.sum("bad").alias("bad")
+            ),
+            "suffixes",
+        )
+
+    suffixes = counted(rows)
     total = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")).first()
     share = (total["bad"] or 0) / max(total["n"], 1)
     if share in (0, 1):
@@ -149,7 +154,7 @@ def train_url_model(labelled: DataFrame, rules: TreeRules | None = None) -> UrlM
     fitted = rows.where((half == 1) & draw)
     if fitted.select("bad").distinct().count() < 2:
         return UrlModel(None, suffixes, share, rules)
-    ready = _features(_with_suffix_statistics(_lexical(fitted), suffixes, share))
+    ready = _features(_with_suffix_statistics(_lexical(fitted), counted(rows.where(half == 0)), share))
     trees = GBTClassifier(
         labelCol="bad", maxIter=rules.trees, maxDepth=rules.depth, stepSize=0.3, seed=1, maxBins=32
     ).fit(ready.select("features", "bad"))

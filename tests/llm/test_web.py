@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm.main_text import BoilerplateRules, main_texts, shared_tokens
 from ledgerflow.llm.url_filter import UrlRule, judge_urls, train_url_model
@@ -110,3 +111,17 @@ def test_boilerplate_goes_at_any_size_of_host_and_copied_pages_stay(spark, host_
     got = {r["page_id"]: r["text"] for r in main_texts(_pages(spark, rows), BoilerplateRules(host_pages=host_pages)).collect()}
     want = {i: f"own{i} text{i}" for i in range(1200)} | {i: f"only{i} story {i}" for i in (2000, 2001)}
     assert got == want | {3000: copied, 3001: copied}
+
+
+def test_urls_are_judged_by_all_labels_of_their_host(spark):
+    draw = random.Random(7)
+    name = lambda: "".join(draw.choices("abcdefgh", k=8))
+    hosts = {name(): k % 2 for k in range(400)}
+    rows = [(f"http://{host}.example.org/{name()}", bad, host) for host, bad in hosts.items() for _ in range(4)]
+    labelled = spark.createDataFrame(rows, "url string, bad int, name string")
+    # Hosts without a URL in the half that is counted for fitting.
+    uncounted = labelled.groupBy("name").agg(F.min(F.pmod(F.xxhash64("url"), F.lit(2))).alias("half")).where("half = 1")
+    pages = [(k, f"http://{r['name']}.example.org/{name()}", "") for k, r in enumerate(uncounted.orderBy("name").collect())]
+    got = judge_urls(_pages(spark, pages), [], train_url_model(labelled.select("url", "bad"))).collect()
+    right = [(r["verdict"] == "block") == bool(hosts[r["host"].split(".")[0]]) for r in got]
+    assert len(right) > 10 and sum(right) > 0.9 * len(right)
