@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.conversation_repair import repair_conversations, turn_digests
 from ledgerflow.llm.decontamination import benchmark_overlaps
 from ledgerflow.llm.exact_duplicates import exact_duplicates
 from ledgerflow.llm.language import language_of, train
 from ledgerflow.llm.main_text import main_texts
 from ledgerflow.llm.mixing import MixTarget, mix_sources
 from ledgerflow.llm.near_duplicates import near_duplicates
+from ledgerflow.llm.periodic_runs import periodic_runs
+from ledgerflow.llm.quality_rules import judge_quality, train_quality_trees
 from ledgerflow.llm.repeated_lines import drop_repeated_lines
 from ledgerflow.llm.shared import shared_folder, table
 from ledgerflow.llm.sharding import reshard, text_size, with_slots, write_shards
@@ -146,3 +149,49 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     model = train_url_model(labelled_urls(pages, table(spark, folder, "labels")))
     return judge_urls(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict", "bad_score")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of all runs and of
+    the text without their repeats."""
+    found = periodic_runs(docs)
+    # The longest run; of equally long ones the first, then that with the least period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.col3")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept, learnt from the labelled ones."""
+    docs = table(spark, folder, "documents")
+    return judge_quality(docs, train_quality_trees(docs, table(spark, folder, "labels")))
+
+
+def repair_digests(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for every conversation in ``conv_ids``.
+
+    A conversation without any turn needs no edit and has an empty digest.
+    """
+    repair = repair_conversations(turns)
+    found, digests = repair.conversations, turn_digests(repair).withColumnRenamed("conv_id", "_digest_of")
+    rows = conv_ids.select(F.col("conv_id").cast("long").alias("_id")).distinct()
+    rows = rows.join(found, F.col("_id").eqNullSafe(F.col("conv_id")), "left")
+    rows = rows.join(digests, F.col("_id").eqNullSafe(F.col("_digest_of")), "left")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return rows.select(
+        F.col("_id").alias("conv_id"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
