@@ -5,11 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.main_text import BoilerplateRules, main_texts, shared_tokens
+from ledgerflow.llm.main_text import FURNITURE, main_texts, page_blocks
 from ledgerflow.llm.url_filter import UrlRule, judge_urls, train_url_model
 from ledgerflow.llm.web_archive import archived_pages
 
@@ -62,19 +61,32 @@ def test_unmarked_boilerplate_of_a_host_goes_and_unique_text_stays(spark):
     assert got == own | {99: same}
 
 
-def test_shared_tokens_equal_a_search_of_all_windows():
-    draw = np.random.default_rng(3)
-    tokens, page = draw.integers(0, 3, 400), np.sort(draw.integers(0, 6, 400))
-    seen = {}
-    for i in range(len(tokens) - 7):
-        if page[i] == page[i + 7]:
-            seen.setdefault(tuple(tokens[i : i + 8]), []).append(i)
-    want = np.zeros(400, bool)
-    for places in seen.values():
-        if len({page[i] for i in places}) > 1:
-            for i in places:
-                want[i : i + 8] = True
-    assert (shared_tokens(tokens, page, 8) == want).all()
+def test_removed_words_equal_a_search_of_all_windows(spark):
+    """Made-up pages of few words on few hosts: what eight words in a row share with another page goes."""
+    draw = random.Random(3)
+    pages = [(k, f"https://h{k % 3}.example/p", draw.choices(["la", "lo"], k=draw.randint(0, 60)) + [f"end{k}"]) for k in range(60)]
+    holders = {}
+    for k, url, words in pages:
+        for i in range(len(words) - 7):
+            holders.setdefault((url, *words[i : i + 8]), set()).add(k)
+    want = {}
+    for k, url, words in pages:
+        gone = {j for i in range(len(words) - 7) if len(holders[(url, *words[i : i + 8])]) > 1 for j in range(i, i + 8)}
+        want[k] = " ".join(w for j, w in enumerate(words) if j not in gone)
+    rows = [(k, url, f"<div>{' '.join(words)}</div>") for k, url, words in pages]
+    assert {r["page_id"]: r["text"] for r in main_texts(_pages(spark, rows)).collect()} == want
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ('<body class="single comments-open"><article class="post no-comments"><p>Story</p></article></body>', "Story"),
+    ('<article>One <div class="share-price-table">Price 7</div></article>', "One Price 7"),
+    ('<article><div><form><input name="q">Search</div><p>After the form</p></article>', "After the form"),
+    ('<div class="site-footer">Imprint</div><div id="commentList"><article>Nice!</article></div><p>Text', "Text"),
+    ('<ul><li class="ad"><div>Buy</div>now<li>Point one<li>Point two</ul>', "Point one Point two"),
+    ('<article><p>Kept<aside>Not this<p>nor this</aside><p>Kept too</article>', "Kept Kept too"),
+])
+def test_furniture_is_told_by_whole_names_and_ends_with_its_parent(page, text):
+    assert " ".join(t for role, t in page_blocks(page) if role != FURNITURE) == text
 
 
 def test_longest_rule_decides_and_trees_judge_the_rest(spark):
@@ -100,15 +112,14 @@ def test_longest_rule_decides_and_trees_judge_the_rest(spark):
     assert judge_urls(_pages(spark, rows[:2]), [], empty).where("verdict = 'allow'").count() == 2
 
 
-@pytest.mark.parametrize("host_pages", [5000, 500, 10])
-def test_boilerplate_goes_at_any_size_of_host_and_copied_pages_stay(spark, host_pages):
+def test_boilerplate_of_a_large_host_goes_and_copied_pages_stay(spark):
     menu = " ".join(f"item{k}" for k in range(40))
     seldom = "this notice stands on two pages of the whole shop and nowhere else"
     rows = [(i, "https://shop.example/p", f"<div>{menu}</div><p>own{i} text{i}</p>") for i in range(1200)]
     rows += [(i, "https://shop.example/q", f"<p>only{i}</p><div>{seldom}</div><article>story {i}</article>") for i in (2000, 2001)]
     copied = " ".join(f"copied{k}" for k in range(30))
     rows += [(i, "https://shop.example/r", f"<p>{copied}</p>") for i in (3000, 3001)]
-    got = {r["page_id"]: r["text"] for r in main_texts(_pages(spark, rows), BoilerplateRules(host_pages=host_pages)).collect()}
+    got = {r["page_id"]: r["text"] for r in main_texts(_pages(spark, rows)).collect()}
     want = {i: f"own{i} text{i}" for i in range(1200)} | {i: f"only{i} story {i}" for i in (2000, 2001)}
     assert got == want | {3000: copied, 3001: copied}
 
