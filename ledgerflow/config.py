@@ -99,10 +99,9 @@ class ScoringRules:
 class QuantileRules:
     """Settings of the exact and approximate order-statistic operators."""
 
-    # Exact quantiles sort only the values within about this share around a wanted rank, at
-    # places that a sketch of the given accuracy estimates; neither changes the result.
-    sketch_accuracy: int = 10_000
-    bracket_halfwidth: float = 1e-3
+    # Exact quantiles sort only the values in the range of a wanted rank; a range spans about this
+    # part of its values' size.  It does not change the result.
+    range_steps: int = 1000
     # Approximate edges: 1 / accuracy is the sketch's rank error (here 0.1 percent).
     approx_accuracy: int = 1000
 

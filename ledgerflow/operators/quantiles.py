@@ -1,19 +1,19 @@
 """Exact and approximate quantiles per group, without sorting whole groups in one task.
 
 Exact interpolated quantiles need the values at two adjacent ranks, floor(q(n-1)) and
-ceil(q(n-1)).  Each group's values are cut into value ranges at a few points around every wanted
-quantile, which a ``percentile_approx`` sketch estimates.  The ranges' exact counts tell which
-range holds a wanted rank, and only the values of that range are shuffled and sorted.
+ceil(q(n-1)).  A first pass counts each group's values in fixed value ranges, a histogram that
+every task can fill by itself.  The ranges' counts tell which range holds a wanted rank, and a second
+pass shuffles and sorts only the values of these ranges.  Several measures share both passes.
 
-The sketch only decides how many values a range has, never the result: the ranges cover all
-values, and their order is that of the values, because casting to double keeps the order.
+The ranges decide how many values are sorted, never the result: they cover all values, and their
+order is that of the values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, QuantileRules
@@ -36,68 +36,95 @@ def _rank_ceil(n: str, fraction: Fraction):
     return F.expr(f"cast((({n} - 1) * {k}) div {m} + if((({n} - 1) * {k}) % {m} = 0, 0, 1) as bigint)")
 
 
+def _range_of(value: Column, steps: int) -> Column:
+    """The number of a value's range: ranges are narrow near zero and widen with the value."""
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * steps)).cast("long")
+
+
 def exact_quantiles(
     values: DataFrame,
     groups: Sequence[str],
     value: str,
     fractions: Sequence[Fraction],
     rules: QuantileRules = DEFAULT_RULES.quantiles,
-    payload: str | None = None,
 ) -> DataFrame:
-    """Per group: ``n`` and, for fraction i, ``q{i}_low`` / ``q{i}_high`` (the values at ranks
+    """:func:`exact_quantiles_of` a single measure, without the ``measure`` and payload columns."""
+    found = exact_quantiles_of(values, groups, {value: (value, value)}, fractions, rules)
+    return found.drop("measure", *[c for c in found.columns if c.endswith("_payload")])
+
+
+def exact_quantiles_of(
+    table: DataFrame,
+    groups: Sequence[str],
+    measures: dict[str, tuple[str, str]],
+    fractions: Sequence[Fraction],
+    rules: QuantileRules = DEFAULT_RULES.quantiles,
+) -> DataFrame:
+    """Per group and measure: ``n`` and, for fraction i, ``q{i}_low`` / ``q{i}_high`` (the values at ranks
     floor and ceil of q(n-1), 0-based) and ``q{i}_weight`` (the fractional part of q(n-1)).
 
-    The interpolated quantile is ``low + weight * (high - low)``.  NULL values are ignored;
-    groups without values are absent.  With ``payload`` (a column equal on rows with equal
-    values, such as a display form of the value), ``q{i}_low_payload`` and
-    ``q{i}_high_payload`` carry it for the two order statistics.
+    ``measures`` maps each name in the ``measure`` column to the column that is ranked and to its
+    reported form, which may be rounded but never falls as the ranked value grows.  The reported forms
+    of the two values are ``q{i}_low_payload`` and ``q{i}_high_payload``.  The interpolated quantile is
+    ``low + weight * (high - low)``.  NULL values are ignored; groups without values are absent.
+    The ranked columns must be of one type, and so must the reported ones.
 
     Meant for at most some thousand groups, such as metrics and calendar dates: a few rows per
     group are broadcast, however many values a group has.
     """
     groups = list(groups)
-    v = F.col(value)
-    p = F.col(payload) if payload else F.lit(None)
-    present = values.select(*groups, v.alias("_v"), p.alias("_p")).where(F.col("_v").isNotNull())
-    near = rules.bracket_halfwidth
-    points = sorted({min(1.0, max(0.0, k / m + side * near)) for k, m in fractions for side in (-100, -1, 1, 100)})
-    cuts = present.groupBy(*groups).agg(
-        F.percentile_approx(F.col("_v").cast("double"), points, rules.sketch_accuracy).alias("_cuts")
-    )
-    part = sum((F.col("_v").cast("double") > F.col("_cuts")[i]).cast("int") for i in range(len(points)))
-    parted = present.join(F.broadcast(cuts), groups).withColumn("_part", part).drop("_cuts")
+    keys = [*groups, "measure"]
 
-    by_group = Window.partitionBy(*groups)
-    ranges = parted.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_size"))
-    ranges = ranges.withColumn("_end", F.sum("_size").over(by_group.orderBy("_part"))).withColumn(
-        "n", F.sum("_size").over(by_group)
+    places = {name: _range_of(F.col(shown).cast("double"), rules.range_steps) for name, (_, shown) in measures.items()}
+    each = [F.struct(F.lit(name).alias("measure"), place.alias("_range")) for name, place in places.items()]
+    counted = table.select(*groups, F.explode(F.array(*each)).alias("_m")).where("_m._range is not null")
+
+    by_key = Window.partitionBy(*keys)
+    ranges = counted.select(*groups, "_m.*").groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    ranges = ranges.withColumn("_end", F.sum("_size").over(by_key.orderBy("_range"))).withColumn(
+        "n", F.sum("_size").over(by_key)
     )
     ranks = [rank for fraction in fractions for rank in (_rank_floor("n", fraction), _rank_ceil("n", fraction))]
     start = F.col("_end") - F.col("_size")
     wanted = F.lit(False)
     for rank in ranks:
         wanted = wanted | ((start <= rank) & (rank < F.col("_end")))
-    ranges = ranges.where(wanted).select(*groups, "_part", "n", start.alias("_before"))
-
-    # Only the values of the wanted ranges are shuffled, as counts per distinct value.
-    hist = parted.join(F.broadcast(ranges), [*groups, "_part"])
-    hist = hist.groupBy(*groups, "_part", "n", "_before", "_v").agg(
-        F.count(F.lit(1)).alias("_c"), F.max("_p").alias("_p")
+    ranges = ranges.where(wanted).select(*keys, "_range", "n", start.alias("_before"))
+
+    # Only the values of the wanted ranges are shuffled, as counts per distinct value.  Most rows have
+    # none, and their ranked values are not even worked out.
+    by_group = ranges.groupBy(*groups).agg(
+        *[
+            F.map_from_entries(F.collect_list(F.when(F.col("measure") == name, F.struct("_range", F.struct("n", "_before"))))).alias(f"_in_{name}")
+            for name in measures
+        ]
     )
-    before = Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = hist.withColumn("_start", F.col("_before") + F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    found = [
+        F.when(
+            F.map_contains_key(f"_in_{name}", place),
+            F.struct(
+                F.lit(name).alias("measure"), place.alias("_range"), F.element_at(f"_in_{name}", place).alias("_of"),
+                F.col(ranked).alias("_v"), F.col(shown).alias("_p"),
+            ),
+        )
+        for (name, (ranked, shown)), place in zip(measures.items(), places.values(), strict=True)
+    ]
+    near = table.join(F.broadcast(by_group), groups).select(*groups, F.explode(F.array_compact(F.array(*found))).alias("_m"))
+    hist = near.select(*groups, "_m.measure", "_m._range", "_m._of.*", "_m._v", "_m._p")
+    hist = hist.groupBy(*keys, "_range", "n", "_before", "_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_p").alias("_p"))
+    before = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    placed = hist.withColumn("_start", F.col("_before") + F.coalesce(F.sum("_c").over(before), F.lit(0)))
     aggs = [F.max("n").alias("n")]
     for i, fraction in enumerate(fractions):
         for side, rank in (("low", _rank_floor("n", fraction)), ("high", _rank_ceil("n", fraction))):
             covers = (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
             aggs.append(F.max(F.when(covers, F.col("_v"))).alias(f"q{i}_{side}"))
-            if payload:
-                aggs.append(F.max(F.when(covers, F.col("_p"))).alias(f"q{i}_{side}_payload"))
+            aggs.append(F.max(F.when(covers, F.col("_p"))).alias(f"q{i}_{side}_payload"))
     weights = [
         (F.expr(f"((n - 1) * {k}) % {m}").cast("double") / float(m)).alias(f"q{i}_weight")
         for i, (k, m) in enumerate(fractions)
     ]
-    return ranked.groupBy(*groups).agg(*aggs).select("*", *weights)
+    return placed.groupBy(*keys).agg(*aggs).select("*", *weights)
 
 
 def interpolate(low: str, high: str, weight: str):

@@ -380,12 +380,8 @@ def at_risk_trend(shares: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring
     )
 
 
-def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Accounts per (segment before, segment after); NONE where an account is absent."""
-    a = before.select("account_id", F.col("segment").alias("from_segment"))
-    b = after.select("account_id", F.col("segment").alias("to_segment"))
-    moved = a.join(b, "account_id", "full")
-    return moved.groupBy(
-        F.coalesce("from_segment", F.lit("NONE")).alias("from_segment"),
-        F.coalesce("to_segment", F.lit("NONE")).alias("to_segment"),
-    ).agg(_count().alias("accounts"))
+def segment_migration(scored: DataFrame, first, last) -> DataFrame:
+    """Accounts per (segment at the first date, segment at the last); NONE where an account is absent."""
+    at = {"from_segment": first, "to_segment": last}
+    moved = scored.groupBy("account_id").agg(*[F.max(F.when(F.col("as_of") == F.lit(d), F.col("segment"))).alias(c) for c, d in at.items()])
+    return moved.groupBy(*[F.coalesce(c, F.lit("NONE")).alias(c) for c in at]).agg(_count().alias("accounts"))

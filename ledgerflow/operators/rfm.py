@@ -16,14 +16,12 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, QuantileRules, ScoringRules
-from ledgerflow.operators.quantiles import TERTILES, approx_quantiles, exact_quantiles, interpolate
+from ledgerflow.operators.quantiles import TERTILES, approx_quantiles, exact_quantiles_of, interpolate
 
 METRICS: tuple[str, ...] = ("recency_days", "frequency", "monetary_avg")
 # Column each metric is ranked by: the metric itself, or the exact cent quotient for spend.
@@ -92,6 +90,10 @@ def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date]) -> DataFra
             F.sum(_cents(F.col("amount"))).alias("_cents"),
         )
     )
+    # Every row is repeated for many dates below.  A stated number of partitions keeps adaptive
+    # execution from merging them by their size before that.
+    tasks = int(completed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_bucket = per_bucket.repartition(tasks, "account_id")
     order = Window.partitionBy("account_id").orderBy("_b")
     running = order.rowsBetween(Window.unboundedPreceding, 0)
     cumulative = per_bucket.select(
@@ -107,41 +109,26 @@ def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date]) -> DataFra
     return _finish_metrics(per_date.withColumn("as_of", date_of))
 
 
-def _metric_values(metrics: DataFrame, names: Sequence[str] = METRICS, kind: str = "decimal(38,18)") -> DataFrame:
-    """Long form (as_of, metric, value, display): the ranking value as ``kind`` and the metric as
-    reported (a double; equal ranking values have equal display values).
-
-    Each metric is read by itself, so the rows stay narrow and are counted before any shuffle.
-    """
-    parts = [
-        metrics.select(
-            "as_of",
-            F.lit(name).alias("metric"),
-            F.col(RANK_COLUMN[name]).cast(kind).alias("value"),
-            F.col(name).cast("double").alias("display"),
-        )
-        for name in names
-    ]
-    return reduce(DataFrame.unionByName, parts)
+def _display_values(metrics: DataFrame) -> DataFrame:
+    """Long form (as_of, metric, display): each metric as reported, a double."""
+    return metrics.select("as_of", *[F.col(name).cast("double").alias(name) for name in METRICS]).unpivot(
+        "as_of", list(METRICS), "metric", "display"
+    )
 
 
 def tertile_points(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quantiles) -> DataFrame:
     """Per (as_of, metric): n, the order statistics around both tertile positions and weights.
 
-    The integer metrics are ranked as longs and only spend as the exact decimal quotient, so
-    most of the ranking works on compact fixed-width values.
+    All metrics are ranked in the same two passes over the accounts: spend as its exact quotient, the
+    others as they are.
     """
-    whole = _metric_values(metrics, ("recency_days", "frequency"), "long")
-    spend = _metric_values(metrics, ("monetary_avg",))
-    parts = []
-    for part in (whole, spend):
-        pts = exact_quantiles(part, ["as_of", "metric"], "value", TERTILES, rules, payload="display")
-        parts.append(
-            pts.withColumns(
-                {c: F.col(c).cast("decimal(38,18)") for c in ("q0_low", "q0_high", "q1_low", "q1_high")}
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    ranked = metrics.select(
+        "as_of",
+        *[F.col(RANK_COLUMN[name]).cast("decimal(38,18)").alias(f"{name}_rank") for name in METRICS],
+        *[F.col(name).cast("double").alias(name) for name in METRICS],
+    )
+    measures = {name: (f"{name}_rank", name) for name in METRICS}
+    return exact_quantiles_of(ranked, ["as_of"], measures, TERTILES, rules).withColumnRenamed("measure", "metric")
 
 
 def tertile_edges(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quantiles) -> DataFrame:
@@ -158,18 +145,18 @@ def tertile_edges(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quant
     )
 
 
-def _thresholds_wide(points: DataFrame, low_col: str, high_col: str) -> DataFrame:
-    """One row per as_of with the two score thresholds of each metric as columns."""
-    aggs = []
-    for m in METRICS:
-        aggs.append(F.max(F.when(F.col("metric") == m, F.col(low_col))).alias(f"_{m}_t1"))
-        aggs.append(F.max(F.when(F.col("metric") == m, F.col(high_col))).alias(f"_{m}_t2"))
+def _thresholds_wide(points: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """One row per as_of with, for each metric m, column ``_<m>_<name>`` for every name in ``columns``."""
+    aggs = [
+        F.max(F.when(F.col("metric") == m, F.col(column))).alias(f"_{m}_{name}") for m in METRICS for name, column in columns.items()
+    ]
     return points.groupBy("as_of").agg(*aggs)
 
 
 def exact_thresholds(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quantiles) -> DataFrame:
-    """Per as_of: v(floor(p)) of both tertile positions for each metric."""
-    return _thresholds_wide(tertile_points(metrics, rules), "q0_low", "q1_low")
+    """Per as_of: v(floor(p)) of both tertile positions for each metric, exact and as reported."""
+    columns = {"exact1": "q0_low", "exact2": "q1_low", "t1": "q0_low_payload", "t2": "q1_low_payload"}
+    return _thresholds_wide(tertile_points(metrics, rules), columns)
 
 
 def approx_tertile_points(metrics: DataFrame, accuracy: int = DEFAULT_RULES.quantiles.approx_accuracy) -> DataFrame:
@@ -177,7 +164,7 @@ def approx_tertile_points(metrics: DataFrame, accuracy: int = DEFAULT_RULES.quan
 
     The sketch runs over the reported values (doubles), so each edge is one of them.
     """
-    return approx_quantiles(_metric_values(metrics), ["as_of", "metric"], "display", [1 / 3, 2 / 3], accuracy)
+    return approx_quantiles(_display_values(metrics), ["as_of", "metric"], "display", [1 / 3, 2 / 3], accuracy)
 
 
 def approx_tertile_edges(metrics: DataFrame, accuracy: int = DEFAULT_RULES.quantiles.approx_accuracy) -> DataFrame:
@@ -187,13 +174,20 @@ def approx_tertile_edges(metrics: DataFrame, accuracy: int = DEFAULT_RULES.quant
 
 
 def approx_thresholds(metrics: DataFrame, accuracy: int = DEFAULT_RULES.quantiles.approx_accuracy) -> DataFrame:
-    return _thresholds_wide(approx_tertile_points(metrics, accuracy), "q0", "q1")
+    return _thresholds_wide(approx_tertile_points(metrics, accuracy), {"t1": "q0", "t2": "q1"})
+
+
+def _above(metric: str, threshold: int, exact: bool) -> Column:
+    """Whether a metric exceeds a threshold; the exact values are compared where the reported ones tie."""
+    shown, limit = F.col(metric).cast("double"), F.col(f"_{metric}_t{threshold}")
+    if not exact or RANK_COLUMN[metric] == metric:
+        return shown > limit
+    ranked = F.col(RANK_COLUMN[metric]).cast("decimal(38,18)")
+    return F.when(shown == limit, ranked > F.col(f"_{metric}_exact{threshold}")).otherwise(shown > limit)
 
 
 def _bin(metric: str, exact: bool = True) -> Column:
-    x = F.col(RANK_COLUMN[metric]).cast("decimal(38,18)") if exact else F.col(metric).cast("double")
-    t1, t2 = F.col(f"_{metric}_t1"), F.col(f"_{metric}_t2")
-    return (1 + (x > t1).cast("int") + (x > t2).cast("int")).cast("int")
+    return (1 + _above(metric, 1, exact).cast("int") + _above(metric, 2, exact).cast("int")).cast("int")
 
 
 def segment_expr(rules: ScoringRules = DEFAULT_RULES.scoring) -> Column:
@@ -239,9 +233,9 @@ def score_accounts(
 ) -> DataFrame:
     """Exact tertile scores and segments for every (as_of, account) row of ``metrics``.
 
-    The metrics feed both the edges and the scoring join, so they are persisted once.
+    The edges and the scoring join read the same shuffled metrics, which Spark keeps for the query
+    alone: nothing is cached beyond it.
     """
-    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
     return apply_scores(metrics, exact_thresholds(metrics, quantiles), scoring)
 
 

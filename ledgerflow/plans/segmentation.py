@@ -446,6 +446,4 @@ def segment_migration(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT
     stored = DataFolder(spark, data_dir).stored()
     first, last = rules.scoring.migration_from, rules.scoring.migration_to
     both = rfm.calendar_scores(stored, [first, last], rules.scoring, rules.quantiles)
-    before = both.where(F.col("as_of") == F.lit(first))
-    after = both.where(F.col("as_of") == F.lit(last))
-    return reports.segment_migration(before, after)
+    return reports.segment_migration(both, first, last)

@@ -88,13 +88,13 @@ def test_segments_follow_first_matching_rule(spark):
     assert got == ["HIGH_VALUE", "NEW_CUSTOMER", "AT_RISK", "AT_RISK", "DORMANT"]
 
 
-def test_order_statistics_equal_sorting_for_any_sketch(spark):
+def test_order_statistics_equal_sorting_for_any_ranges(spark):
     rng = random.Random(7)
-    values = [rng.randint(0, 5000) for _ in range(3000)] + [2500] * 400
+    values = [rng.randint(-3000, 5000) for _ in range(3000)] + [2500] * 400
     df = spark.createDataFrame([("g", v) for v in values], "g string, v long").repartition(5)
     s = sorted(values)
     n = len(s)
-    for rules in (QuantileRules(), QuantileRules(sketch_accuracy=2, bracket_halfwidth=1e-9)):
+    for rules in (QuantileRules(), QuantileRules(range_steps=1), QuantileRules(range_steps=10**6)):
         got = quantiles.exact_quantiles(df, ["g"], "v", quantiles.TERTILES, rules).first()
         for i, (k, m) in enumerate(quantiles.TERTILES):
             lo, hi = (k * (n - 1)) // m, -((-k * (n - 1)) // m)
@@ -203,11 +203,11 @@ def test_approximate_edges_and_quartiles_stay_within_one_percent_in_rank(spark,
         assert low <= value <= high and value in totals
 
 
-def test_scores_do_not_depend_on_the_sketch(spark, data_root):
+def test_scores_do_not_depend_on_the_ranges(spark, data_root):
     from ledgerflow.sources.tables import DataFolder
 
     stored = DataFolder(spark, f"{data_root}/sf0.01").stored()
-    coarse = QuantileRules(sketch_accuracy=10, bracket_halfwidth=0.2)
+    coarse = QuantileRules(range_steps=2)
     cols = ["as_of", "account_id", "r_score", "f_score", "m_score", "segment"]
     usual = rfm.calendar_scores(stored, [AS_OF]).select(*cols)
     other = rfm.calendar_scores(stored, [AS_OF], quantiles=coarse).select(*cols)
