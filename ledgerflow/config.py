@@ -90,9 +90,10 @@ class ScoringRules:
     weekly_last: _dt.date = _dt.date(2024, 6, 30)
     migration_from: _dt.date = _dt.date(2024, 3, 31)
     migration_to: _dt.date = _dt.date(2024, 6, 30)
-    high_value_drop: float = 0.9
+    # Weekly HIGH_VALUE share: a relative drop of more than this percentage alerts.
+    high_value_drop_pct: int = 10
     # A province's weekly HIGH_VALUE share falling by more than this many points alerts.
-    province_drop_points: float = 10.0
+    province_drop_points: int = 10
 
 
 @dataclass(frozen=True)

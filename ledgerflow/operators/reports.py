@@ -28,6 +28,11 @@ def _pct(part, whole):
     return F.when(whole > 0, (part * 100).cast("double") / whole.cast("double"))
 
 
+def _whole(count: str):
+    """A count as a decimal, so that products of counts stay exact."""
+    return F.col(count).cast("decimal(16,0)")
+
+
 def mean_spend_half_up(digits: int = 2):
     """Unweighted mean of the accounts' mean spend, rounded half up from the exact value.
 
@@ -344,9 +349,14 @@ def province_drift_alert(joined: DataFrame, rules: ScoringRules = DEFAULT_RULES.
     )
     share = _pct(F.col("high_value"), F.col("accounts"))
     with_share = per_week.select("as_of", "province", "accounts", "high_value", share.alias("share"))
-    previous = F.lag("share").over(Window.partitionBy("province").orderBy("as_of"))
-    out = with_share.withColumn("previous_share", previous)
+    by_date = Window.partitionBy("province").orderBy("as_of")
+    out = with_share.withColumns(
+        {f"previous_{c}": F.lag(c).over(by_date) for c in ("share", "accounts", "high_value")}
+    )
     change = F.col("share") - F.col("previous_share")
+    # Both shares over the common denominator: a fall of exactly the limit does not alert.
+    n, before = _whole("accounts"), _whole("previous_accounts")
+    fall = 100 * (_whole("previous_high_value") * n - _whole("high_value") * before)
     return out.select(
         "as_of",
         "province",
@@ -355,17 +365,26 @@ def province_drift_alert(joined: DataFrame, rules: ScoringRules = DEFAULT_RULES.
         "share",
         "previous_share",
         change.alias("change_points"),
-        F.coalesce(change < -rules.province_drop_points, F.lit(False)).alias("alert"),
+        F.coalesce(fall > rules.province_drop_points * n * before, F.lit(False)).alias("alert"),
     )
 
 
 def high_value_drift_alert(shares: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring) -> DataFrame:
-    hv = shares.where(F.col("segment") == rules.segments[0])
-    prev = F.lag("pct").over(Window.orderBy("as_of"))
-    out = hv.select("as_of", F.col("pct").alias("share"), prev.alias("previous_share"))
-    return out.withColumn(
-        "alert",
-        F.coalesce(F.col("share") < F.col("previous_share") * rules.high_value_drop, F.lit(False)),
+    """HIGH_VALUE share per date and the one before, with an alert when it fell by more than the set
+    percentage of itself.  The shares are compared as exact ratios of account counts."""
+    is_high = F.col("segment") == rules.segments[0]
+    weeks = shares.groupBy("as_of").agg(
+        F.max(F.when(is_high, F.col("pct"))).alias("share"),
+        F.sum(F.when(is_high, F.col("accounts"))).alias("_high"),
+        F.sum("accounts").alias("_all"),
+    )
+    by_date = Window.orderBy("as_of")
+    weeks = weeks.withColumns({f"previous{c}": F.lag(c).over(by_date) for c in ("share", "_high", "_all")})
+    left = 100 * _whole("_high") * _whole("previous_all")
+    limit = (100 - rules.high_value_drop_pct) * _whole("previous_high") * _whole("_all")
+    known = F.col("share").isNotNull() & F.col("previousshare").isNotNull()
+    return weeks.select(
+        "as_of", "share", F.col("previousshare").alias("previous_share"), F.coalesce(known & (left < limit), F.lit(False)).alias("alert")
     )
 
 

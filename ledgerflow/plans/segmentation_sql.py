@@ -329,8 +329,18 @@ shares AS (
 WEEKLY_SEGMENT_SHARES_SQL = f"WITH {WEEKLY_CTES} SELECT as_of, segment, accounts, pct FROM shares"
 
 HIGH_VALUE_DRIFT_ALERT_SQL = f"""WITH {WEEKLY_CTES},
-hv AS (SELECT as_of, pct AS share, lag(pct) OVER (ORDER BY as_of) AS previous_share FROM shares WHERE segment = 'HIGH_VALUE')
-SELECT as_of, share, previous_share, coalesce(share < previous_share * 0.9, false) AS alert FROM hv"""
+weeks AS (
+  SELECT as_of, max(pct) FILTER (WHERE segment = 'HIGH_VALUE') AS share,
+         sum(accounts) FILTER (WHERE segment = 'HIGH_VALUE')::HUGEINT AS high, sum(accounts)::HUGEINT AS n
+  FROM shares GROUP BY as_of
+),
+hv AS (
+  SELECT *, lag(share) OVER w AS previous_share, lag(high) OVER w AS previous_high, lag(n) OVER w AS previous_n
+  FROM weeks WINDOW w AS (ORDER BY as_of)
+)
+SELECT as_of, share, previous_share,
+       share IS NOT NULL AND previous_share IS NOT NULL AND coalesce(10 * high * previous_n < 9 * previous_high * n, false) AS alert
+FROM hv"""
 
 AT_RISK_TREND_SQL = f"""WITH {WEEKLY_CTES},
 ar AS (SELECT as_of, pct, lag(pct) OVER (ORDER BY as_of) AS prev FROM shares WHERE segment = 'AT_RISK')
@@ -345,10 +355,11 @@ province_shares AS (
   SELECT *, (high_value * 100)::DOUBLE / accounts::DOUBLE AS share FROM per_week
 ),
 with_prev AS (
-  SELECT *, lag(share) OVER (PARTITION BY province ORDER BY as_of) AS previous_share FROM province_shares
+  SELECT *, lag(share) OVER w AS previous_share, lag(high_value) OVER w AS previous_high, lag(accounts) OVER w AS previous_n
+  FROM province_shares WINDOW w AS (PARTITION BY province ORDER BY as_of)
 )
 SELECT as_of, province, accounts, high_value, share, previous_share, share - previous_share AS change_points,
-       coalesce(share - previous_share < -10.0, false) AS alert
+       coalesce(10 * (previous_high::HUGEINT * accounts - high_value::HUGEINT * previous_n) > previous_n::HUGEINT * accounts, false) AS alert
 FROM with_prev"""
 
 _MIGRATION_DATES = ", ".join(

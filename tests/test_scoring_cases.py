@@ -1,4 +1,4 @@
-"""Hand-built accounts exercising metrics, tertile ties, the sketch path and segments."""
+"""Hand-built accounts exercising metrics, tertile ties, order statistics, segments and alerts."""
 
 from __future__ import annotations
 
@@ -224,3 +224,17 @@ def test_tenure_bands_turn_over_on_the_anniversary(spark):
     scored = spark.createDataFrame([(f"A{i}", "AT_RISK") for i in range(len(since))], "account_id string, segment string")
     bands = {r.tenure_band: r["count"] for r in reports.segment_tenure_mix(scored, customers).collect()}
     assert bands == {"1_to_3y": 1, "under_1y": 1, "after_scoring_date": 1, "5y_plus": 1, "3_to_5y": 1, "unknown": 1}
+
+
+def test_drift_alerts_spare_a_drop_of_exactly_the_limit(spark):
+    days = [dt.date(2024, 1, 7) + dt.timedelta(days=7 * k) for k in range(3)]
+    # 10 of 15 accounts, then 9 of 15 (exactly 10 percent less), then 8 of 15.
+    counts = [(d, s, n) for d, high in zip(days, (10, 9, 8), strict=True) for s, n in (("HIGH_VALUE", high), ("AT_RISK", 15 - high))]
+    shares = spark.createDataFrame(counts, "as_of date, segment string, accounts long").withColumn("pct", F.col("accounts") * 100 / 15)
+    alerts = [r["alert"] for r in reports.high_value_drift_alert(shares).orderBy("as_of").collect()]
+    assert alerts == [False, False, True]
+    # 10 of 30 accounts, then 7 of 30 (exactly 10 points less), then 3 of 30.
+    rows = [(d, "ON", "HIGH_VALUE" if k < high else "DORMANT") for d, high in zip(days, (10, 7, 3), strict=True) for k in range(30)]
+    joined = spark.createDataFrame(rows, "as_of date, province string, segment string")
+    alerts = [r["alert"] for r in reports.province_drift_alert(joined).orderBy("as_of").collect()]
+    assert alerts == [False, False, True]
