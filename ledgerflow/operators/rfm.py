@@ -53,18 +53,37 @@ def _finish_metrics(df: DataFrame) -> DataFrame:
     )
 
 
-def account_metrics(completed: DataFrame, as_of: _dt.date) -> DataFrame:
-    """RFM metrics per account over all given rows, as of one date.
+def account_totals(completed: DataFrame) -> DataFrame:
+    """Latest date, number and exact spend in cents of each account's rows.
 
-    Rows dated after ``as_of`` count and give a negative recency.  Keeps ``_cents`` (the exact
-    spend sum in cents) and ``_spend_key`` (its exact quotient by frequency) for exact scoring.
+    Totals of separate sets of rows can be merged (:func:`merge_totals`) without reading the rows again.
     """
-    per_account = completed.groupBy("account_id").agg(
+    return completed.groupBy("account_id").agg(
         F.max("transaction_date").alias("_last"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum(_cents(F.col("amount"))).alias("_cents"),
     )
-    return _finish_metrics(per_account.withColumn("as_of", F.lit(as_of)))
+
+
+def merge_totals(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The totals over the rows behind both."""
+    return first.unionByName(second).groupBy("account_id").agg(
+        F.max("_last").alias("_last"), F.sum("frequency").alias("frequency"), F.sum("_cents").alias("_cents")
+    )
+
+
+def metrics_of_totals(totals: DataFrame, as_of: _dt.date) -> DataFrame:
+    """RFM metrics per account from its totals, as of one date."""
+    return _finish_metrics(totals.withColumn("as_of", F.lit(as_of)))
+
+
+def account_metrics(completed: DataFrame, as_of: _dt.date) -> DataFrame:
+    """RFM metrics per account over all given rows, as of one date.
+
+    Rows dated after ``as_of`` count and give a negative recency.  Keeps ``_cents`` (the exact
+    spend sum in cents) and ``_spend_key`` (its exact quotient by frequency) for exact scoring.
+    """
+    return metrics_of_totals(account_totals(completed), as_of)
 
 
 def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:

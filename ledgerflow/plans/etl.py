@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, REASON_AMOUNT, REASON_DATE, REASON_TYPE, Rules
 from ledgerflow.operators import cleansing, profiling
+from ledgerflow.operators.lookups import not_stored
 from ledgerflow.plans.lineage import run_folder, written
 from ledgerflow.plans.load_runs import constraint_breaks, load_runs
 from ledgerflow.sources import feed
 from ledgerflow.schemas import REJECT_COLUMNS, TRANSACTIONS_SCHEMA
+from ledgerflow.sources.journal import Journal
 from ledgerflow.sources.tables import (
     DataFolder,
     append_rows,
     committed_snapshots,
     path_exists,
+    publish_snapshot,
     read_csv_folder,
     run_id,
     with_defaults,
@@ -208,7 +211,7 @@ def etl_post_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_to_append(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """Clean rows whose transaction id is not stored yet (a rerun yields none)."""
-    return clean.join(stored.select("transaction_id"), "transaction_id", "left_anti")
+    return not_stored(clean, stored)
 
 
 def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,18 +247,39 @@ def append_violations(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def run_append(clean: DataFrame, stored: DataFrame, table_dir: str, rules: Rules = DEFAULT_RULES) -> AppendResult:
+def run_append(
+    clean: DataFrame, stored: DataFrame, table_dir: str, rules: Rules = DEFAULT_RULES, journal: Journal | None = None
+) -> AppendResult:
     """Validate, then append the not-yet-stored clean rows with ``loaded_at`` = write time.
 
     Nothing is written when any row breaks a constraint.  Returns the inserted count, taken
-    from the write itself; running again on the result inserts 0.
+    from the write itself; running again on the result inserts 0.  With a ``journal``, the rows are recorded
+    there first.
     """
+    clean = clean.persist()
     rows = written(rows_to_append(clean, stored), "rows-to-append")
+    clean.unpersist()
     violations = append_violations(rows, rules)
     if not violations.isEmpty():
         return AppendResult(0, violations, rows)
     loaded = with_defaults(rows, TRANSACTIONS_SCHEMA, {"is_flagged": 0, "loaded_at": F.localtimestamp()})
-    return AppendResult(append_rows(loaded, table_dir), violations, rows)
+    if journal is None:
+        return AppendResult(append_rows(loaded, table_dir), violations, rows)
+    run = journal.record({"rows": loaded})
+    return AppendResult(append_recorded(journal, run, table_dir), violations, rows)
+
+
+def append_recorded(journal: Journal, run: str, table_dir: str, resumed: bool = False) -> int:
+    """Append the rows that a run recorded, and finish it; a resumed run skips those that are there.
+
+    Returns how many were appended.
+    """
+    rows = journal.read("rows", run)
+    if resumed and path_exists(journal.spark, table_dir):
+        rows = not_stored(rows, journal.spark.read.schema(TRANSACTIONS_SCHEMA).parquet(table_dir))
+    appended = append_rows(rows, table_dir)
+    journal.finish(run)
+    return appended
 
 
 def reject_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,10 +343,12 @@ def run_etl(spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules
     """
     root = warehouse_dir.rstrip("/")
     table_dir = f"{root}/transactions"
+    journal = resumed_journal(spark, root)
     landed = feed.require_rows(DataFolder(spark, data_dir).landed(), "landing table")
     tagged = cleansing.tagged_batch(landed, rules.feed, count_as="_landed").persist()
     rejects_path = write_csv_folder(cleansing.rejected_rows(tagged), f"{root}/rejected_transactions/snapshot={run_id()}")
-    result = run_append(cleansing.clean_rows(tagged), stored_with_appends(spark, data_dir, table_dir), table_dir, rules)
+    stored = stored_with_appends(spark, data_dir, table_dir)
+    result = run_append(cleansing.clean_rows(tagged), stored, table_dir, rules, journal)
     counts = profiling.batch_counts(tagged).withColumn("inserted", F.lit(result.inserted).cast("long"))
     counts = written(counts, "batch-counts")
     tagged.unpersist()
@@ -344,24 +370,42 @@ def run_load_runs(spark: SparkSession, data_dir: str, warehouse_dir: str, rules:
     """Run every delivered feed file in delivery order and write the outcome.
 
     Appends the accepted rows to ``<warehouse>/transactions`` and writes the per-file audit and
-    the rejects as new snapshots.  A file that an earlier audit decided is not run again, and
-    ids already stored are skipped, so a rerun appends nothing, also for a refused file whose
-    faulty ids a later file has stored since.
+    the rejects as new snapshots.  All three are recorded in the warehouse's journal before any is
+    published, so a run that stops anywhere is finished by the next one as it was decided.  A file that an
+    earlier run decided is not run again, and ids already stored are skipped, so a rerun appends nothing.
     """
     root = warehouse_dir.rstrip("/")
-    table_dir = f"{root}/transactions"
     folder = DataFolder(spark, data_dir)
+    journal = resumed_journal(spark, root)
     feed_files = folder.feed_files()
-    for earlier in committed_snapshots(spark, f"{root}/load_runs"):
-        feed_files = feed_files.join(spark.read.parquet(earlier).select("feed_file"), "feed_file", "left_anti")
-    result = load_runs(folder.landed(), feed_files, stored_with_appends(spark, data_dir, table_dir), rules)
-    # Both read the stored table, which the append changes, so they are worked out before it.
-    # The audit is published last: only then do its files count as decided.
-    run = run_id()
-    runs = written(result.runs, "load-run-audit")
-    rejects_path = write_csv_folder(result.rejects, f"{root}/load_run_rejects/snapshot={run}")
-    appended = append_rows(result.appended, table_dir)
-    runs_path = f"{root}/load_runs/snapshot={run}"
-    runs.write.mode("errorifexists").parquet(runs_path)
+    if audits := committed_snapshots(spark, f"{root}/load_runs"):
+        feed_files = feed_files.join(spark.read.parquet(*audits).select("feed_file"), "feed_file", "left_anti")
+    result = load_runs(folder.landed(), feed_files, stored_with_appends(spark, data_dir, f"{root}/transactions"), rules)
+    run = journal.record({"rows": result.appended, "audit": result.runs, "rejects": result.rejects})
     result.release()
-    return LoadRunsWrite(appended, runs_path, rejects_path, stored_with_appends(spark, data_dir, table_dir))
+    appended, runs_path, rejects_path = publish_load(journal, run, root)
+    return LoadRunsWrite(appended, runs_path, rejects_path, stored_with_appends(spark, data_dir, f"{root}/transactions"))
+
+
+def publish_load(journal: Journal, run: str, root: str, resumed: bool = False) -> tuple[int, str, str]:
+    """Publish what a load recorded: rejects, per-file audit and rows, in this order.
+
+    Returns the number of rows appended and where the audit and the rejects are.
+    """
+    spark = journal.spark
+    rejects = lambda folder: write_csv_folder(journal.read("rejects", run), folder)
+    audit = lambda folder: journal.read("audit", run).write.parquet(folder)
+    rejects_path = publish_snapshot(spark, f"{root}/load_run_rejects", run, rejects)
+    runs_path = publish_snapshot(spark, f"{root}/load_runs", run, audit)
+    return append_recorded(journal, run, f"{root}/transactions", resumed), runs_path, rejects_path
+
+
+def resumed_journal(spark: SparkSession, root: str) -> Journal:
+    """The warehouse's journal, after finishing the runs that stopped on the way."""
+    journal = Journal(spark, root)
+    for run in journal.runs(finished=False):
+        if path_exists(spark, f"{root}/journal/run={run}/audit"):
+            publish_load(journal, run, root, resumed=True)
+        else:
+            append_recorded(journal, run, f"{root}/transactions", resumed=True)
+    return journal

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, LoadRules, Rules
 from ledgerflow.operators.cleansing import clean_rows, keep_first, rejected_rows, tag_rows
+from ledgerflow.operators.lookups import not_stored
 from ledgerflow.plans.lineage import cut_lineage
 from ledgerflow.sources.feed import header_accepted
 from ledgerflow.schemas import CLEAN_COLUMNS
@@ -123,8 +124,7 @@ def load_runs(
     tagged = tag_rows(keep_first(landed, order=("line_no",), scope=("feed_file",)), rules.feed)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     clean = clean_rows(tagged, keep=("feed_file",)).join(eligible, "feed_file", "inner")
-    stored_ids = stored.select("transaction_id")
-    fresh = clean.join(stored_ids, "transaction_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = not_stored(clean, stored).persist(StorageLevel.MEMORY_AND_DISK)
     breaks = constraint_breaks(fresh, rules.load)
 
     # Candidate violations and where their ids occur among eligible files: small sets.

@@ -353,9 +353,9 @@ def replace_if_valid(
     return found, {name: write_snapshot(rows, f"{root}/{name}") for name, rows in tables.items()}
 
 
-def scores_to_write(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def scores_to_write(metrics: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Scored accounts computed once, with ``scored_at`` and the exact-spend columns."""
-    scores = rfm.scored_accounts(stored, rules.scoring, rules.quantiles)
+    scores = rfm.score_accounts(metrics, rules.scoring, rules.quantiles)
     return written(scores.withColumn("scored_at", F.localtimestamp()), "scores")
 
 
@@ -372,7 +372,7 @@ def run_replace_scores(
 ) -> TableReplacement:
     """Replace ``<warehouse>/rfm_scores`` when the scores break no rule of that table."""
     folder = DataFolder(spark, data_dir)
-    rows = scores_to_write(folder.stored(), rules).select(*RFM_COLUMNS, "scored_at")
+    rows = scores_to_write(_metrics(spark, data_dir, rules), rules).select(*RFM_COLUMNS, "scored_at")
     violations = constraints.score_violations(rows, folder.customers_raw())
     return TableReplacement(rows, *replace_if_valid({"rfm_scores": rows}, violations, warehouse_dir, "rfm_scores"))
 
@@ -393,7 +393,7 @@ def run_segmentation(
     The violations and the segment report of the run are written either way.
     """
     folder = DataFolder(spark, data_dir)
-    scores = scores_to_write(folder.stored(), rules).select(*RFM_COLUMNS, "scored_at")
+    scores = scores_to_write(_metrics(spark, data_dir, rules), rules).select(*RFM_COLUMNS, "scored_at")
     raw = folder.customers_raw()
     tables = {"customers": constraints.type_customers(raw), "rfm_scores": scores}
     violations = constraints.constraint_violations(raw, scores)

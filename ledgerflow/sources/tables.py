@@ -58,7 +58,8 @@ def run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -66,13 +67,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists; a storage fault raises instead of reading as absent."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return fs.exists(jpath)
 
 
 def committed_snapshots(spark: SparkSession, table_dir: str) -> list[str]:
     """Snapshot folders of a table that Spark committed, oldest first."""
-    fs, root = _fs(spark, table_dir)
+    fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []
@@ -91,6 +92,19 @@ def write_snapshot(df: DataFrame, table_dir: str, run: str | None = None) -> str
     return target
 
 
+def publish_snapshot(spark: SparkSession, table_dir: str, run: str, write) -> str:
+    """The snapshot that a run publishes, by ``write(folder)`` unless an earlier attempt of the run did.
+
+    An attempt that stopped before its commit is left alone and superseded.
+    """
+    done = [path for path in committed_snapshots(spark, table_dir) if f"/snapshot={run}." in path]
+    if done:
+        return done[-1]
+    target = f"{table_dir.rstrip('/')}/snapshot={run}.{uuid.uuid4().hex[:8]}"
+    write(target)
+    return target
+
+
 def read_current(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
     """The latest committed snapshot of a table, or None when it has none."""
     snaps = committed_snapshots(spark, table_dir)
@@ -136,7 +150,7 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]) ->
 
 def _batch_parts(spark: SparkSession, table_dir: str) -> dict[int, str]:
     """Committed part folder per micro-batch id (the first committed attempt wins)."""
-    fs, root = _fs(spark, table_dir)
+    fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
         return {}
     parts: dict[int, str] = {}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.config import FEED_COLUMNS
@@ -119,3 +120,75 @@ def test_risk_report_holds_every_chart_dataset(spark, data_root):
     assert sum(r.value for r in shares) == accounts
     alert = segmentation.at_risk_alert(spark, data).first()
     assert summary["alert"] == float(alert.alert) and summary["at_risk_pct"] == alert.at_risk_pct
+
+
+#: A made-up file f1 that is refused for T2's status; the later f2 stores T2.
+_REFUSED = [
+    ("T1", "ACC-0", "2024-06-01", "-10.00", "DEBIT", "GAS", "COMPLETED", "f1", 1),
+    ("T2", "ACC-1", "2024-06-01", "-20.00", "DEBIT", "GAS", "unknown", "f1", 2),
+    ("T2", "ACC-1", "2024-06-02", "-20.00", "DEBIT", "GAS", "COMPLETED", "f2", 1),
+    ("T3", "ACC-2", "2024-06-02", "-30.00", "FEE", "GAS", "COMPLETED", "f2", 2),
+]
+
+
+def _feed(spark, root, lines, mode="overwrite"):
+    """Lands the lines, a file a day."""
+    at = lambda file: dt.datetime(2024, 6, int(file[1:]), 8)
+    spark.createDataFrame([(*line, at(line[7])) for line in lines], LANDING_SCHEMA).write.mode(mode).parquet(
+        os.path.join(root, "transactions_raw.parquet")
+    )
+    files = [(file, at(file), list(FEED_COLUMNS)) for file in sorted({line[7] for line in lines})]
+    spark.createDataFrame(files, FEED_FILES_SCHEMA).write.mode(mode).parquet(os.path.join(root, "feed_files.parquet"))
+
+
+@pytest.mark.parametrize("stop_at", ["publish_snapshot", "write_csv_folder", "append_rows", "finish"])
+def test_a_load_that_stops_anywhere_is_finished_as_decided(spark, scratch_dir, monkeypatch, stop_at):
+    from ledgerflow.plans import etl
+    from ledgerflow.sources.journal import Journal
+
+    data, warehouse = _folder(spark, os.path.join(scratch_dir, "data")), os.path.join(scratch_dir, "warehouse")
+    _feed(spark, data, _REFUSED)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(*((Journal, "finish") if stop_at == "finish" else (etl, stop_at)), stop)
+        with pytest.raises(RuntimeError):
+            etl.run_load_runs(spark, data, warehouse)
+    load = etl.run_load_runs(spark, data, warehouse)
+    # T1's file stays refused although T2 is stored by now.
+    assert sorted(r.transaction_id for r in load.stored.collect()) == ["S1", "S2", "T2", "T3"]
+    audits = spark.read.parquet(*committed_snapshots(spark, f"{warehouse}/load_runs"))
+    assert sorted((r.feed_file, r.outcome) for r in audits.collect()) == [("f1", "refused_constraint"), ("f2", "loaded")]
+    assert etl.run_load_runs(spark, data, warehouse).appended == 0
+
+
+def test_a_refresh_reads_only_new_transactions_and_equals_a_full_run(spark, scratch_dir, monkeypatch):
+    from ledgerflow.operators import rfm
+
+    data, warehouse = _folder(spark, os.path.join(scratch_dir, "data")), os.path.join(scratch_dir, "warehouse")
+    refresh.run_portfolio_refresh(spark, data, warehouse)
+    more = [(f"N{k}", f"ACC-{k}", "2024-06-28", f"-{k}.25", "DEBIT", "GAS", ("COMPLETED", "PENDING")[k % 2], "f9", k) for k in range(5)]
+    _feed(spark, data, more, mode="append")
+    read = []
+    count = rfm.account_totals
+    monkeypatch.setattr(rfm, "account_totals", lambda rows: read.append(rows.count()) or count(rows))
+    second = refresh.run_portfolio_refresh(spark, data, warehouse)
+    assert second.appended == 5 and read == [3]
+    full = refresh.run_portfolio_refresh(spark, data, os.path.join(scratch_dir, "other"))
+    assert second.scores.exceptAll(full.scores).count() == 0 and full.scores.exceptAll(second.scores).count() == 0
+    again = refresh.run_portfolio_refresh(spark, data, warehouse)
+    assert again.appended == 0 and again.scores.exceptAll(full.scores).count() == 0
+
+
+def test_a_small_load_does_not_shuffle_the_stored_ids(spark):
+    from ledgerflow.operators.lookups import not_stored
+
+    stored = spark.range(100_000).select(F.col("id").cast("string").alias("transaction_id"))
+    rows = spark.createDataFrame([("5",), ("x",), (None,), ("x",)], "transaction_id string")
+    new = not_stored(rows, stored)
+    plan = new._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+    for found in (new, not_stored(rows, stored, most_sent=1)):
+        assert sorted(r[0] or "" for r in found.collect()) == ["", "x", "x"]
