@@ -319,6 +319,7 @@ def load_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 class EtlRun:
     """What one batch run of the feed did."""
 
+    profile: DataFrame  # missing values of each feed column in the landed rows
     audit: DataFrame  # one row: extracted, duplicates, rejects by reason, clean, flagged, inserted
     rejects_path: str  # the header CSV folder holding this run's rejects
     inserted: int
@@ -326,6 +327,14 @@ class EtlRun:
     post_load: DataFrame  # (check, key, value) over the stored table after the run
 
 
+def etl_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the landed feed as one batch, from the profile to the verified load, and returns the stored
+    table after it.  A batch with any row that breaks a constraint appends nothing."""
+    warehouse = run_folder(spark, "etl")
+    run_etl(spark, data_dir, warehouse)
+    return stored_with_appends(spark, data_dir, f"{warehouse}/transactions")
+
+
 def stored_with_appends(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
     """The data folder's stored transactions plus the rows earlier runs appended."""
     stored = DataFolder(spark, data_dir).stored()
@@ -353,7 +362,7 @@ def run_etl(spark: SparkSession, data_dir: str, warehouse_dir: str, rules: Rules
     counts = written(counts, "batch-counts")
     tagged.unpersist()
     post_load = profiling.post_load_check(stored_with_appends(spark, data_dir, table_dir))
-    return EtlRun(counts, rejects_path, result.inserted, result.violations, post_load)
+    return EtlRun(profiling.profile_nulls(landed), counts, rejects_path, result.inserted, result.violations, post_load)
 
 
 @dataclass

@@ -259,6 +259,21 @@ APPEND_LOAD_SQL = f"""WITH {TAGGED_BATCH_CTES}
 SELECT {CLEAN_COLUMNS_SQL} FROM clean c
 WHERE NOT EXISTS (SELECT 1 FROM transactions_loaded l WHERE l.transaction_id = c.transaction_id)"""
 
+#: The stored table after the batch run, without the load time, which only the run knows.
+ETL_PIPELINE_SQL = f"""WITH {TAGGED_BATCH_CTES},
+fresh AS (
+  SELECT {CLEAN_COLUMNS_SQL} FROM clean c
+  WHERE NOT EXISTS (SELECT 1 FROM transactions_loaded l WHERE l.transaction_id = c.transaction_id)
+),
+refused AS (
+  SELECT count(*) AS n FROM fresh
+  WHERE transaction_id IS NULL OR account_id IS NULL
+     OR coalesce(status NOT IN ('COMPLETED', 'PENDING', 'FAILED', 'REVERSED'), true)
+)
+SELECT {CLEAN_COLUMNS_SQL} FROM transactions_loaded
+UNION ALL
+SELECT fresh.* FROM fresh, refused WHERE n = 0"""
+
 REJECT_SINK_SQL = f"""WITH {TAGGED_BATCH_CTES}
 SELECT transaction_id, account_id, transaction_date, amount, transaction_type, merchant_category,
        status, feed_file, CAST(line_no AS VARCHAR) AS line_no, rejection_reason

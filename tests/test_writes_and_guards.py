@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import etl, segmentation
+from ledgerflow.plans import etl, etl_sql, segmentation
 from ledgerflow.schemas import TRANSACTIONS_SCHEMA
 from ledgerflow.sources.feed import EmptySourceError, feed_scan, require_rows
 from ledgerflow.sources.tables import DataFolder, committed_snapshots, read_current
+from tests.compare import diff
 
 
 def test_missing_source_raises_file_not_found(spark, scratch_dir):
@@ -196,3 +197,40 @@ def test_csv_lines_are_numbered_in_file_order_across_splits(spark, scratch_dir):
     for name, n in (("feed_a.csv", 300), ("feed_b.csv", 7)):
         got = sorted((r.line_no, r.transaction_id) for r in rows if r.feed_file == name)
         assert got == [(i, f"TXN-{name[5]}{i:05d}") for i in range(1, n + 1)]
+
+
+def test_the_stored_table_after_a_batch_run(spark, data_root, scratch_dir):
+    for data in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        problem = diff(etl.etl_pipeline(spark, data).drop("loaded_at"), data, etl_sql.ETL_PIPELINE_SQL)
+        assert problem is None, problem
+    # A small batch without violations is appended.
+    data = os.path.join(scratch_dir, "data")
+    sound = "transaction_id is not null and account_id is not null and status = 'COMPLETED'"
+    for name, rows in (("transactions_raw", sound), ("transactions_loaded", "account_id like '%7'")):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").where(rows).write.parquet(f"{data}/{name}.parquet")
+    after = etl.etl_pipeline(spark, data)
+    assert diff(after.drop("loaded_at"), data, etl_sql.ETL_PIPELINE_SQL) is None
+    assert after.count() > DataFolder(spark, data).stored().count() and after.where("loaded_at is null").isEmpty()
+
+
+def test_catalog_tables_fill_what_an_insert_leaves_out(spark, scratch_dir):
+    from ledgerflow.sources.catalog import create_tables, described_tables, insert_rows
+
+    spark.sql(f"CREATE DATABASE defaults_test LOCATION '{scratch_dir}/db'")
+    assert create_tables(spark, "defaults_test", ["transactions"]) == ["transactions"]
+    rows = spark.createDataFrame([("T1", "A"), ("T2", "B")], "transaction_id string, account_id string")
+    insert_rows(rows.withColumn("amount", F.lit("9000.00").cast("decimal(18,2)")), "defaults_test.transactions")
+    assert create_tables(spark, "defaults_test") == ["customers", "rfm_scores"]
+    assert create_tables(spark, "defaults_test") == []
+    found = spark.table("defaults_test.transactions").collect()
+    assert [r.is_flagged for r in found] == [0, 0] and len({r.loaded_at for r in found} - {None}) == 1
+    insert_rows(rows.withColumn("is_flagged", F.lit(1)), "defaults_test.transactions")
+    assert spark.table("defaults_test.transactions").where("is_flagged = 1 and merchant_category is null").count() == 2
+    insert_rows(spark.createDataFrame([("A",)], "account_id string"), "defaults_test.rfm_scores")
+    assert spark.table("defaults_test.rfm_scores").first().scored_at is not None
+    columns = {(r.table_name, r.column_name): r for r in described_tables(spark, "defaults_test").collect()}
+    assert len(columns) == 9 + 6 + 10
+    assert tuple(columns["transactions", "amount"])[2:] == (4, "decimal(18,2)", True, False, 4)
+    assert tuple(columns["transactions", "loaded_at"])[2:] == (9, "timestamp", False, True, 4)
+    assert tuple(columns["transactions", "merchant_category"])[4:] == (False, False, 4)
+    assert tuple(columns["customers", "age"])[2:] == (3, "int", True, False, 0)
