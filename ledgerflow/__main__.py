@@ -28,20 +28,7 @@ def _query(name: str):
     raise SystemExit(f"unknown query: {name}")
 
 
-def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="ledgerflow", description=__doc__.splitlines()[0])
-    sub = parser.add_subparsers(dest="command", required=True)
-    for command in ("etl", "load-runs", "segment", "refresh"):
-        p = sub.add_parser(command)
-        p.add_argument("data")
-        p.add_argument("warehouse")
-    q = sub.add_parser("query")
-    q.add_argument("name")
-    q.add_argument("data")
-    q.add_argument("out")
-    args = parser.parse_args(argv)
-
-    spark = SparkSession.builder.appName(f"ledgerflow-{args.command}").getOrCreate()
+def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
     from ledgerflow.plans import etl, refresh, segmentation
 
     if args.command == "etl":
@@ -59,6 +46,27 @@ def main(argv: list[str] | None = None) -> int:
     else:
         _query(args.name)(spark, args.data).write.mode("errorifexists").parquet(args.out)
         summary = {"query": args.name, "out": args.out}
+    return summary
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="ledgerflow", description=__doc__.splitlines()[0])
+    sub = parser.add_subparsers(dest="command", required=True)
+    for command in ("etl", "load-runs", "segment", "refresh"):
+        p = sub.add_parser(command)
+        p.add_argument("data")
+        p.add_argument("warehouse")
+    q = sub.add_parser("query")
+    q.add_argument("name")
+    q.add_argument("data")
+    q.add_argument("out")
+    args = parser.parse_args(argv)
+
+    spark = SparkSession.builder.appName(f"ledgerflow-{args.command}").getOrCreate()
+    from ledgerflow.plans.lineage import run_scope
+
+    with run_scope(spark):
+        summary = _run(spark, args)
     print(json.dumps(summary, default=str))
     return 0
 

@@ -8,14 +8,13 @@ missing-value tokens become NULL at the scan so that every later rule sees one n
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.config import FEED_COLUMNS, MISSING_TOKENS
 from ledgerflow.functions.text import missing_to_null
+from ledgerflow.plans.lineage import written
 from ledgerflow.schemas import (
     CUSTOMERS_RAW_SCHEMA,
     FEED_FILES_SCHEMA,
@@ -73,81 +72,78 @@ def read_customers_raw(spark: SparkSession, path: str) -> DataFrame:
     return _read_declared(spark, path, CUSTOMERS_RAW_SCHEMA)
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Replace ``_split`` / ``_rid`` by ``line_no``, the 1-based data line within each file.
+def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder that are not empty, with their place.
 
-    ``scanned`` must carry, captured at the scan, ``feed_file``, ``_split`` (the split's start
-    offset in its file) and ``_rid`` (``monotonically_increasing_id``): a split is read in
-    file order by one task, so its rows have consecutive ids.  Per-split row counts and first
-    ids (one row per split) give each split's offset within its file; no file is ever sorted
-    or gathered in one task.
+    ``_split`` is where the part of the file that one task reads begins.  A part is read in file order,
+    so its lines have consecutive ids, the same ones whenever these files are read in this session.
     """
-    # Both sides below must see the same row ids: read the scan once.
-    scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
-    splits = scanned.groupBy("feed_file", "_split").agg(
-        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n")
+    return spark.read.text(folder).where(F.trim("value") != "").select(
+        "value",
+        F.col("_metadata.file_name").alias("feed_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_rid"),
     )
+
+
+def _file_parts(lines: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """One row per part of a file: its first id, the lines before it, and the file's header if registered."""
+    parts = lines.groupBy("feed_file", "_split").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("feed_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "feed_file", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    return parts.select("feed_file", "_split", "_first", before).join(
+        feed_files.select("feed_file", "header"), "feed_file", "left"
     )
-    numbered = scanned.join(offsets, ["feed_file", "_split"], "inner")
-    line_no = (F.col("_before") + F.col("_rid") - F.col("_first") + 1).cast("long")
-    return numbered.withColumn("line_no", line_no).drop("_split", "_rid", "_first", "_before")
 
 
 def read_feed_csv(spark: SparkSession, folder: str, feed_files: DataFrame) -> DataFrame:
     """Delivered feed CSV files in ``folder`` as landed lines, bound by each file's header.
 
-    Spark's CSV reader binds the columns of every file by position to one header, so files are
-    grouped by the header the register records for them (a handful of variants), each group
-    is read with its own declared all-text schema, and feed columns are selected by name: a
-    reordered file reads correctly, a renamed or missing column comes back NULL and an extra
-    column is ignored.  A file whose real header differs from its registered one stops the read.
-    Missing-value tokens become NULL.  Adds ``feed_file`` (the file name),
-    ``line_no`` (the data line within the file, see :func:`number_lines`) and ``received_at``
-    (the file's modification time), in the landing schema.  Files must not hold quoted line
-    breaks (each line is one record).  Raises ``FileNotFoundError`` for a missing folder.
+    The folder is read as lines of text, and each line's fields are bound by name to the header that
+    the register ``feed_files`` records for its file: a reordered file reads correctly, a renamed or
+    missing column comes back NULL and an extra column is ignored.  Files that are not registered
+    are left out, and a registered file that is not there has no lines.  A file whose real header differs
+    from its registered one stops the read.  Missing-value tokens become NULL.
+
+    Adds ``feed_file`` (the file name), ``line_no`` (the data line within the file) and ``received_at`` (the
+    file's modification time), in the landing schema.  A first pass counts the lines of each part of a
+    file, so no file is ever gathered in one task.  Files must not hold quoted line breaks (each
+    line is one record).  Raises ``FileNotFoundError`` for a missing folder.
     """
-    variants = [tuple(r.header) for r in feed_files.select("header").distinct().collect()]
-    parts = []
-    for header in variants:
-        names = [
-            r.feed_file
-            for r in feed_files.where(F.col("header") == F.array(*[F.lit(h) for h in header]))
-            .select("feed_file")
-            .collect()
-        ]
-        schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
-        try:
-            raw = (
-                spark.read.schema(schema)
-                .option("header", True)
-                .option("enforceSchema", False)
-                .option("escape", '"')
-                .csv([f"{folder.rstrip('/')}/{n}" for n in names])
-            )
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                raise FileNotFoundError(folder) from exc
-            raise
-        cols = [
-            (F.col(c) if c in header else F.lit(None)).cast("string").alias(c) for c in FEED_COLUMNS
-        ]
-        scanned = raw.select(
-            *cols,
-            F.col("_metadata.file_name").alias("feed_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_rid"),
-        )
-        parts.append(number_lines(scanned).select(*[f.name for f in LANDING_SCHEMA.fields]))
-    if not parts:
+    widest = feed_files.agg(F.max(F.size("header"))).first()[0]
+    if widest is None:
         raise EmptySourceError(f"{folder}: the register lists no feed files")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return map_missing_tokens(out)
+    try:
+        lines = _text_lines(spark, folder)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise FileNotFoundError(folder) from exc
+        raise
+    # Saved, so that its size decides whether it is sent to all tasks.
+    parts = written(_file_parts(lines, feed_files), "file-parts")
+    names = [f"_{k}" for k in range(widest)]
+    fields = F.from_csv("value", ", ".join(f"{name} string" for name in names), {"escape": '"'})
+    rows = lines.join(parts, ["feed_file", "_split"], "left").withColumn("_fields", fields)
+    rows = rows.withColumn("_fields", F.array(*[F.col("_fields")[name] for name in names]))
+    line_no = F.col("_before") + F.col("_rid") - F.col("_first")
+    same = F.slice("_fields", F.lit(1), F.size("header")) == F.col("header")
+    fail = lambda reason: F.raise_error(F.concat(F.col("feed_file"), F.lit(f": {reason}"))).cast("boolean")
+    is_data = (
+        # Settings that cut files into parts were changed between the two passes.
+        F.when(F.col("_first").isNull(), fail("read in other parts than counted"))
+        .when(F.col("header").isNull(), False)
+        .when(line_no > 0, True)
+        .when(same, False)
+        .otherwise(fail("the header is not the registered one"))
+    )
+    found = rows.where(is_data).select(
+        *[F.try_element_at("_fields", F.nullif(F.array_position("header", c), F.lit(0)).cast("int")).alias(c) for c in FEED_COLUMNS],
+        "feed_file",
+        line_no.cast("long").alias("line_no"),
+        "received_at",
+    )
+    return map_missing_tokens(found.select(*[f.name for f in LANDING_SCHEMA.fields]))
 
 
 def require_rows(df: DataFrame, what: str = "source") -> DataFrame:

@@ -192,3 +192,20 @@ def test_a_small_load_does_not_shuffle_the_stored_ids(spark):
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
     for found in (new, not_stored(rows, stored, most_sent=1)):
         assert sorted(r[0] or "" for r in found.collect()) == ["", "x", "x"]
+
+
+def test_a_scheduled_run_leaves_only_its_results(spark, scratch_dir):
+    from ledgerflow import __main__ as command
+    from ledgerflow.plans.lineage import checkpoint_dir
+
+    data = _folder(spark, os.path.join(scratch_dir, "data"))
+    _feed(spark, data, _REFUSED)
+    shared = checkpoint_dir(spark).removeprefix("file:")
+    before, cached = set(os.listdir(shared)), spark.sparkContext._jsc.getPersistentRDDs().size()
+    for job in ("etl", "load-runs", "segment", "refresh"):
+        assert command.main([job, data, os.path.join(scratch_dir, job)]) == 0
+    assert command.main(["query", "risk_report", data, os.path.join(scratch_dir, "report")]) == 0
+    assert set(os.listdir(shared)) == before
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+    assert spark.read.parquet(os.path.join(scratch_dir, "report")).count() > 0
+    assert read_current(spark, os.path.join(scratch_dir, "refresh", "rfm_scores")).count() > 0

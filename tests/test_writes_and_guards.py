@@ -191,7 +191,13 @@ def test_csv_lines_are_numbered_in_file_order_across_splits(spark, scratch_dir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
         assert spark.read.option("header", True).csv(folder).rdd.getNumPartitions() > 3
-        rows = read_feed_csv(spark, folder, register).select("transaction_id", "feed_file", "line_no").collect()
+        found = read_feed_csv(spark, folder, register).select("transaction_id", "feed_file", "line_no")
+        rows = found.collect()
+        only_b = read_feed_csv(spark, folder, register.where("feed_file = 'feed_b.csv'"))
+        assert only_b.count() == 7
+        swapped = register.withColumn("header", F.reverse("header"))
+        with pytest.raises(Exception, match="the header is not the registered one"):
+            read_feed_csv(spark, folder, swapped).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     for name, n in (("feed_a.csv", 300), ("feed_b.csv", 7)):
