@@ -19,9 +19,9 @@ from pyspark.sql import SparkSession
 
 
 def _query(name: str):
-    from ledgerflow.plans import corrections, customers, etl, history, refresh, segmentation, trials
+    from ledgerflow.plans import corrections, customers, dashboard, etl, history, line_trail, refresh, segmentation, trials
 
-    for module in (etl, segmentation, refresh, customers, corrections, trials, history):
+    for module in (etl, segmentation, refresh, customers, corrections, trials, history, line_trail, dashboard):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith(("run_", "write_", "_")):
             return fn

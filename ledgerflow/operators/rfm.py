@@ -86,9 +86,11 @@ def account_metrics(completed: DataFrame, as_of: _dt.date) -> DataFrame:
     return metrics_of_totals(account_totals(completed), as_of)
 
 
-def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date]) -> DataFrame:
+def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date], counts_from: str = "transaction_date") -> DataFrame:
     """RFM metrics per (as_of, account) for each date, using only rows dated on or before it.
 
+    ``counts_from`` names another date column, from which on a row counts.
+
     Rows are first aggregated per account and calendar bucket (the first as-of date on or after
     the row's date), a combinable aggregate, so no transaction is copied per date.  One window
     pass per account then turns the account's active buckets (at most ``len(dates)`` rows,
@@ -97,7 +99,7 @@ def calendar_metrics(completed: DataFrame, dates: Sequence[_dt.date]) -> DataFra
     """
     dates = sorted(dates)
     n = len(dates)
-    d = F.col("transaction_date")
+    d = F.col(counts_from)
     bucket = sum((d > F.lit(x)).cast("int") for x in dates)
     per_bucket = (
         completed.where(d <= F.lit(dates[-1]))

@@ -9,6 +9,7 @@ checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,8 +232,8 @@ class AppendResult:
     rows: DataFrame  # the clean rows that were not stored yet
 
 
-def append_violations(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """(transaction_id, rule) for each row the stored table's constraints refuse."""
+def append_violations(rows: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
+    """(transaction_id, rule) for each row the stored table's constraints refuse, plus columns in ``keep``."""
     status_ok = F.coalesce(F.col("status").isin(*rules.load.valid_statuses), F.lit(False))
     which = F.filter(
         F.array(
@@ -243,7 +244,7 @@ def append_violations(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         lambda x: x.isNotNull(),
     )
     return rows.where(constraint_breaks(rows, rules.load)).select(
-        "transaction_id", F.explode(which).alias("rule")
+        *keep, "transaction_id", F.explode(which).alias("rule")
     )
 
 

@@ -50,6 +50,9 @@ class LoadRunResult:
     appended: DataFrame  # rows appended by accepted runs
     runs: DataFrame  # per-file audit: outcome and counts
     rejects: DataFrame  # per-file rejected rows with reasons
+    judged: DataFrame  # the first line of each id in each file, typed, with its rejection reason
+    fresh: DataFrame  # clean lines of files with a sound header whose id the stored table lacks
+    origins: DataFrame  # transaction_id and file of every appended row
     cached: tuple[DataFrame, ...] = ()  # what the frames above share
 
     def release(self) -> None:
@@ -136,12 +139,12 @@ def load_runs(
 
     accepted = eligible.join(refused, list(_ORDER), "left_anti")
     row = F.struct(*CLEAN_COLUMNS)
-    appended = (
+    first = (
         fresh.join(accepted, list(_ORDER), "left_semi")
         .groupBy("transaction_id")
-        .agg(F.min_by(row, F.struct(*_ORDER)).alias("_r"))
-        .select("_r.*")
+        .agg(F.min_by(row, F.struct(*_ORDER)).alias("_r"), F.min(F.struct(*_ORDER)).alias("_at"))
     )
+    appended = first.select("_r.*")
     stamp = F.localtimestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz")
     appended = appended.withColumn("loaded_at", stamp)
     final = stored.unionByName(appended)
@@ -180,4 +183,5 @@ def load_runs(
         )
     )
     rejects = rejected_rows(tagged).join(files.where("header_ok").select("feed_file"), "feed_file", "left_semi")
-    return LoadRunResult(final, appended, runs, rejects, cached=(suspects, fresh, tagged, files))
+    origins = first.select("transaction_id", "_at.*")
+    return LoadRunResult(final, appended, runs, rejects, tagged, fresh, origins, cached=(suspects, fresh, tagged, files))
