@@ -15,10 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.shared import saved
 from ledgerflow.llm.word_hashes import slices
 
 UNDETERMINED = "und"
+#: Words are runs of letters and the marks on them; marks alone, as in some emoji, are no word.
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
+_LETTER = r"\p{L}"
 _MEMO_WORDS = 500_000
 
 
@@ -78,8 +81,8 @@ def train(docs: DataFrame, rules: LanguageRules | None = None) -> LanguageModel:
     draw = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1_000_003)) / F.lit(1_000_003.0)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, rules.sample_documents / sizes[k]))])
     words = F.explode(F.split(F.lower("text"), _NOT_LETTERS))
-    counts = labelled.where(draw < share[F.col("lang")]).select("lang", words.alias("word")).where("word <> ''")
-    counts = counts.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = labelled.where(draw < share[F.col("lang")]).select("lang", words.alias("word")).where(F.col("word").rlike(_LETTER))
+    counts = saved(counts.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
     vocabulary: dict[str, np.ndarray] = {}
     for k, language in enumerate(languages):
         top = counts.where(F.col("lang") == language).orderBy(F.desc("n"), "word").limit(rules.max_words)
@@ -117,18 +120,18 @@ def scored_texts(model: LanguageModel, texts: pa.Array, memo: dict[str, np.ndarr
         known = pc.fill_null(pc.index_in(distinct, value_set=model.words), -1).to_numpy()
         table = np.zeros((len(distinct), len(model.languages)), np.float32)
         table[known >= 0] = model.word_scores[known[known >= 0]]
-        unseen = np.flatnonzero(known < 0)
+        is_word = pc.match_substring_regex(distinct, _LETTER).to_numpy(zero_copy_only=False)
+        unseen = np.flatnonzero((known < 0) & is_word)
         for i, word in zip(unseen, distinct.take(pa.array(unseen)).to_pylist(), strict=True):
-            if word:
-                found = memo.get(word)
-                if found is None:
-                    found = model.unseen(word)
-                    if len(memo) < _MEMO_WORDS:
-                        memo[word] = found
-                table[i] = found
+            found = memo.get(word)
+            if found is None:
+                found = model.unseen(word)
+                if len(memo) < _MEMO_WORDS:
+                    memo[word] = found
+            table[i] = found
         codes = coded.indices.to_numpy()
         owner = np.repeat(np.arange(len(part)), pc.list_value_length(words).to_numpy())
-        letters = np.bincount(owner, pc.not_equal(distinct, "").to_numpy(zero_copy_only=False)[codes], len(part))
+        letters = np.bincount(owner, is_word[codes], len(part))
         total = np.stack([np.bincount(owner, table[codes, k], len(part)) for k in range(len(model.languages))], axis=1)
         best = total.argmax(axis=1)
         odds = np.exp(total - total.max(axis=1, keepdims=True))

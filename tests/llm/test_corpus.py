@@ -31,11 +31,12 @@ def test_languages_of_held_out_texts_and_of_unseen_words(spark):
     rows = [(k, " ".join(draw.choices(WORDS[lang], k=12)), lang, "s") for k, lang in enumerate(["en", "de"] * 60)]
     model = train(_docs(spark, [*rows[:80], (900, None, "en", "s"), (901, "text", None, "s")]))
     odd = [(500, None, None, None), (501, "", None, None), (502, "12 !?", None, None),
-           (503, "waterlight thinking", None, None), (504, "WASSERLICHT denkende", None, None), (505, "the " * 50_000, None, None)]
+           (503, "waterlight thinking", None, None), (504, "WASSERLICHT denkende", None, None), (505, "the " * 50_000, None, None),
+           (506, "\u2764\ufe0f \u2600\ufe0f 12", None, None), (507, "1\ufe0f\u20e3", None, None)]
     out = _docs(spark, rows[80:] + odd).select("doc_id", language_of(F.col("text"), model).alias("l"))
     got = {r["doc_id"]: tuple(r["l"]) for r in out.collect()}
     assert all(got[k][0] == lang for k, _, lang, _ in rows[80:])
-    assert [got[k] for k in (500, 501, 502)] == [("und", 0.0)] * 3
+    assert [got[k] for k in (500, 501, 502, 506, 507)] == [("und", 0.0)] * 5
     assert [got[k][0] for k in (503, 504, 505)] == ["en", "de", "en"]
     assert all(0 <= score <= 1 for _, score in got.values())
     none = train(_docs(spark, []))
