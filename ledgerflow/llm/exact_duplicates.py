@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.shared import saved
 
-#: Bytes of distinct text that the table of one task may hold.
+#: Memory that the table of one task may use for distinct texts.
 TABLE_BYTES = 128 << 20
+#: What an entry takes besides its text: the objects for its content, hash, count and id, and its slots.
+ENTRY_BYTES = 200
 
 _GROUP = "sha256 string, keep_id long, rows long, text binary, level int"
 
@@ -28,7 +30,8 @@ class ContentTable:
     """Distinct contents with their row count and largest id, by open addressing.
 
     Collisions probe the next slot, and a slot matches only if the complete contents are equal.
-    The slot array doubles at two thirds; contents are refused once ``room`` bytes are used.
+    The slot array doubles at two thirds; contents are refused once ``room`` bytes are used,
+    where an entry takes its content and ``ENTRY_BYTES``.
     """
 
     def __init__(self, room: int):
@@ -58,10 +61,11 @@ class ContentTable:
             if doc_id is not None and (self.largest[entry] is None or doc_id > self.largest[entry]):
                 self.largest[entry] = doc_id
             return True
-        if self.room < len(content) and self.contents:
+        needed = len(content) + ENTRY_BYTES
+        if self.room < needed and self.contents:
             self.room = 0
             return False
-        self.room -= len(content)
+        self.room -= needed
         self.slots[at] = len(self.contents)
         self.hashes.append(code)
         self.contents.append(content)

@@ -32,6 +32,20 @@ def _windows(docs: DataFrame) -> DataFrame:
     )
 
 
+def _without(lines: str, gone: str) -> Column:
+    """The lines whose places are not in the sorted array ``gone``, in time linear in both.
+
+    Each removed line, and the end of the text, closes a run of lines that stay.
+    """
+
+    def run_before(end: Column, k: Column) -> Column:
+        start = F.when(k == 0, 0).otherwise(F.get(gone, k - 1) + 1)
+        return F.slice(lines, start + 1, F.greatest(end - start, F.lit(0)))
+
+    last = F.slice(lines, F.array_max(gone) + 2, F.size(lines))
+    return F.concat(F.flatten(F.transform(gone, run_before)), last)
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines: doc_id, text, lines_removed.
 
@@ -57,15 +71,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         .where(~(same_doc & (F.col("at") == F.col("first.at"))))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct(begin.alias("begin"), (F.col("at") + WINDOW - 1).alias("end"))).alias("later"))
-        .select("doc_id", F.array_distinct(
+        .select("doc_id", F.sort_array(F.array_distinct(
             F.flatten(F.transform("later", lambda lines: F.sequence(lines["begin"], lines["end"])))
-        ).alias("gone"))
+        )).alias("gone"))
     )
-    marked = F.transform(_lines(F.col("text")), lambda line, at: F.when(~F.array_contains("gone", at), line))
-    joined = docs.join(gone, "doc_id", "left")
+    # The generator works the lines out once per text, not once per removed line.
+    lines = F.explode(F.array(F.when(F.col("gone").isNotNull(), _lines(F.col("text")))))
+    joined = docs.join(gone, "doc_id", "left").select("*", lines.alias("lines"))
     return joined.select(
         "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.array_compact(marked), "\n")).alias("text"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(_without("lines", "gone"), "\n")).alias("text"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"),
     )

@@ -64,7 +64,7 @@ def cheapest_transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[in
 
 @dataclass(frozen=True)
 class Resharded:
-    """The documents with ``shard``, the bytes moved, and the shards whose files change."""
+    """The documents with ``shard``, the bytes moved, and the shards whose files change or go."""
 
     rows: DataFrame
     transfers: dict[tuple[int, int], int]
@@ -83,18 +83,19 @@ def text_size() -> Column:
 def reshard(docs: DataFrame, old_shard: Column, shares: list[float]) -> Resharded:
     """Deal ``docs`` to ``len(shares)`` new shards, filled in proportion to ``shares``.
 
-    ``old_shard`` gives each row's present shard from 0 to ``len(shares) - 1`` (null: 0).  A new
-    shard's size misses its share by at most half a document at each end of a transfer.
+    ``old_shard`` gives each row's present shard, numbered from 0 (null or negative: 0).  There may be
+    more or fewer old shards than new ones; old shards without a new one are emptied.  A new shard's
+    size misses its share by at most half a document at each end of a transfer.
     The result has all columns of ``docs`` and ``shard`` (a column of that name is replaced).
     Rows equal in doc_id and text stay together.  Null and empty texts have a size of one.
     An empty table has empty shards.
     """
-    old = F.coalesce(old_shard.cast("int"), F.lit(0))
+    old = F.greatest(old_shard.cast("int"), F.lit(0))
     rows = saved(docs.select(old.alias("old"), _order().alias("order"), text_size().alias("size")), "sized")
     found = {r["old"]: (r["bytes"], r["n"]) for r in rows.groupBy("old").agg(
         F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")
     ).collect()}
-    sizes = [found.get(k, (0, 0))[0] for k in range(len(shares))]
+    sizes = [found.get(k, (0, 0))[0] for k in range(max([len(shares), *(k + 1 for k in found)]))]
     ends = [round(sum(sizes) * sum(shares[: k + 1]) / sum(shares)) for k in range(len(shares))]
     transfers = cheapest_transfers(sizes, [b - a for a, b in zip([0, *ends], ends, strict=False)])
 

@@ -14,6 +14,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -160,22 +161,19 @@ def write_archives(pages: DataFrame, folder: str, rules: ArchiveRules | None = N
         for record in rows:
             name = f"pages-{uuid.uuid4().hex}.warc.zst"
             with store.open_output_stream(f"{root}/{name}") as stream:
-                n = write_archive(_chained(record, rows), stream, rules)
+                # Unlike a generator that delegates, a chain leaves the rest open for the next archive.
+                n = write_archive(chain([record], rows), stream, rules)
             yield pa.RecordBatch.from_pydict({"archive": [name], "records": [n]})
 
     return saved(_with_revisits(pages, rules).mapInArrow(write, "archive string, records long"), "archives")
 
 
-def _chained(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """The records of the listed archives: page_id, url, record_type, refers_to, payload_bytes,
     payload_digest (hex SHA-1) and payload (null for revisits).
 
-    The payload of every response is checked against the digest in its header.
+    The payload of every response is checked against the digest in its header.  Each archive is read by
+    a task of its own.
     """
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -205,7 +203,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield batch(rows)
 
-    return archives.select("archive").repartition("archive").mapInArrow(
+    # Without a fixed number, adaptive execution would merge the few names into one task.
+    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(
         read,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
         "payload_digest string, payload binary",

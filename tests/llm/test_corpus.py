@@ -126,6 +126,17 @@ def test_shards_get_equal_bytes_and_gapless_slots(spark):
     assert empty.affected == [] and with_slots(empty.rows, 0).count() == 0
 
 
+@pytest.mark.parametrize(("before", "after"), [(8, 4), (3, 7)])
+def test_fewer_and_more_shards_get_equal_bytes(spark, before, after):
+    rows = [(k, "t" * 9, "en", "s") for k in range(4000)]
+    dealt = reshard(_docs(spark, rows), F.col("doc_id") % before, [1.0] * after)
+    sizes = {r["shard"]: r["count"] for r in dealt.rows.groupBy("shard").count().collect()}
+    assert set(sizes) == set(range(after)) and max(sizes.values()) - min(sizes.values()) <= before
+    stay = dealt.rows.where(F.col("doc_id") % before == F.col("shard")).count()
+    assert abs(stay - min(before, after) * 4000 // max(before, after)) <= before
+    assert dealt.affected == list(range(max(before, after)))
+
+
 def test_pipeline_on_real_tables_and_on_odd_ones(spark, data_root):
     import corpus_pipeline
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.exact_duplicates import exact_duplicates
+from ledgerflow.llm.exact_duplicates import ENTRY_BYTES, ContentTable, exact_duplicates
 from ledgerflow.llm.near_duplicates import (
     NearDuplicateRules, Weights, band_hashes, corpus_weights, near_duplicates, weighted_jaccard,
 )
@@ -120,6 +120,12 @@ def test_exact_duplicates_with_and_without_spilling(spark, texts, room):
     }
 
 
+def test_short_texts_are_charged_for_their_entries():
+    table, texts = ContentTable(100 * (ENTRY_BYTES + 4)), [b"%04d" % k for k in range(101)]
+    assert [table.add(text, 1, None) for text in texts] == [True] * 100 + [False]
+    assert table.add(texts[5], 1, None)
+
+
 def test_exact_duplicates_of_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a", "", ""), (3, "a", "", ""), (None, "b", "", "")], SCHEMA)
     got = sorted((r["text_sha256"], r["doc_id"] or 0, r["keep_id"], r["kept"]) for r in exact_duplicates(docs).collect())
@@ -148,3 +154,26 @@ def test_lines_of_an_earlier_document_go_where_other_windows_occur_first(spark):
     docs = spark.createDataFrame([(i, t, "", "") for i, t in rows], SCHEMA)
     got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in drop_repeated_lines(docs).collect()}
     assert got == {1: ("p\na\nb\nc\nq", 0), 2: ("w\nx", 3), 3: ("", 5), 4: ("r\nr\nr", 1)}
+
+
+def _without_later_windows(docs: dict[int, list[str]]) -> dict[int, str]:
+    """The lines that stay, found by going through all windows in order."""
+    first, out = {}, {}
+    for doc, lines in sorted(docs.items()):
+        gone = set()
+        for at in range(len(lines) - 2):
+            window = tuple(lines[at : at + 3])
+            held = first.setdefault(window, (doc, at))
+            if held != (doc, at) and any(window):
+                gone |= {k for k in range(at, at + 3) if held[0] != doc or k >= held[1] + 3}
+        out[doc] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    return out
+
+
+def test_lines_that_stay_equal_a_search_through_all_windows(spark):
+    draw = random.Random(6)
+    docs = {k: draw.choices(["a", "b", "c", ""], k=draw.randint(1, 14)) for k in range(150)}
+    docs[200] = [f"line {k % 30_000}" for k in range(60_000)]
+    rows = [(k, "\n".join(lines), "", "") for k, lines in docs.items()]
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == _without_later_windows(docs)

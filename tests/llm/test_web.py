@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.main_text import FURNITURE, main_texts, page_blocks
 from ledgerflow.llm.url_filter import UrlRule, judge_urls, train_url_model
-from ledgerflow.llm.web_archive import archived_pages
+from ledgerflow.llm.web_archive import ArchiveRules, archived_pages, read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, digest string, host string"
 
@@ -34,6 +34,15 @@ def test_archives_give_back_every_payload_once(spark):
     assert archived_pages(_pages(spark, [])).count() == 0
 
 
+def test_each_archive_is_read_by_a_task_of_its_own(spark, scratch_dir):
+    draw = random.Random(2)
+    pages = _pages(spark, [(k, "http://a", draw.randbytes(3000).hex()) for k in range(60)])
+    rules = ArchiveRules(sample_bytes=10_000, archive_bytes=30_000)
+    archives = write_archives(pages, f"file://{scratch_dir}", rules)
+    read = read_archives(archives, f"file://{scratch_dir}").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in read) == 60 and len(read) > archives.count() // 2 > 1
+
+
 ARTICLE = """<html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header>Site</header><nav><ul><li>Home</li></ul></nav><div class="cookie-notice">We use <b>cookies</b></div>
 <article><header><h1>Head&nbsp;line</h1></header><p>One &amp; t<b>w</b>o<br>three<p>Four   five
