@@ -6,6 +6,9 @@
     python -m ledgerflow refresh    DATA WAREHOUSE   load all files, rescore and report
     python -m ledgerflow query NAME DATA OUT         write one query's rows as Parquet
 
+With ``--publish DATABASE``, etl, segment and refresh let that database's tables read the output that they
+replaced (rejected_transactions, customers, rfm_scores, portfolio_summary), so readers need only a table's name.
+
 The session comes from the environment (``spark-submit`` settings or Spark defaults).
 """
 
@@ -19,9 +22,11 @@ from pyspark.sql import SparkSession
 
 
 def _query(name: str):
-    from ledgerflow.plans import corrections, customers, dashboard, etl, history, line_trail, refresh, segmentation, trials
+    from ledgerflow.plans import (
+        behaviour, corrections, customers, dashboard, etl, history, line_trail, refresh, segmentation, trials,
+    )
 
-    for module in (etl, segmentation, refresh, customers, corrections, trials, history, line_trail, dashboard):
+    for module in (behaviour, etl, segmentation, refresh, customers, corrections, trials, history, line_trail, dashboard):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith(("run_", "write_", "_")):
             return fn
@@ -30,22 +35,30 @@ def _query(name: str):
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> dict:
     from ledgerflow.plans import etl, refresh, segmentation
+    from ledgerflow.sources.catalog import REJECTS_FORMAT, publish
 
+    tables, rejects = {}, {}
     if args.command == "etl":
         run = etl.run_etl(spark, args.data, args.warehouse)
+        rejects = {"rejected_transactions": run.rejects_path}
         summary = {"inserted": run.inserted, "rejects": run.rejects_path, **run.audit.first().asDict()}
     elif args.command == "load-runs":
         load = etl.run_load_runs(spark, args.data, args.warehouse)
         summary = {"appended": load.appended, "runs": load.runs_path, "rejects": load.rejects_path}
     elif args.command == "segment":
         run = segmentation.run_segmentation(spark, args.data, args.warehouse)
+        tables = run.written
         summary = {"written": run.written, "violations": run.violations.count()}
     elif args.command == "refresh":
         run = refresh.run_portfolio_refresh(spark, args.data, args.warehouse)
+        tables = {name: run.written[name] for name in ("rfm_scores", "portfolio_summary") if name in run.written}
         summary = {"appended": run.appended, "written": run.written, "violations": run.violations.count()}
     else:
         _query(args.name)(spark, args.data).write.mode("errorifexists").parquet(args.out)
         summary = {"query": args.name, "out": args.out}
+    if getattr(args, "publish", None):
+        publish(spark, args.publish, tables)
+        publish(spark, args.publish, rejects, **REJECTS_FORMAT)
     return summary
 
 
@@ -56,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(command)
         p.add_argument("data")
         p.add_argument("warehouse")
+        if command != "load-runs":
+            p.add_argument("--publish", metavar="DATABASE")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("data")

@@ -2,6 +2,8 @@
 
 An insert may leave out columns that have a default: the table fills them.  Parquet tables do not
 enforce required columns, so these are marked in the column's comment, and the load jobs check them.
+
+Jobs that replace a table write a new folder each time.  :func:`publish` lets the table's name lead to it.
 """
 
 from __future__ import annotations
@@ -64,3 +66,24 @@ def described_tables(spark: SparkSession, database: str, names: Iterable[str] =
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+#: How the jobs write rejected rows.
+REJECTS_FORMAT = {"source": "csv", "header": "true", "escape": '"', "multiLine": "true"}
+
+
+def publish(spark: SparkSession, database: str, outputs: dict[str, str], source: str = "parquet", **options: str) -> None:
+    """Let each table of ``outputs`` (name -> folder that a finished job wrote) read that folder from now on.
+
+    A table changes in one step of the catalog: who reads it by name gets the earlier output before, and
+    only the new one after.  Missing tables are created with the folder's columns.  No file is touched.
+    """
+    for name, folder in outputs.items():
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            location = folder.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+        else:
+            columns = spark.read.format(source).options(**options).load(folder).schema
+            spark.catalog.createTable(table, folder, source, columns, **options)

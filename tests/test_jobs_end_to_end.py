@@ -209,3 +209,24 @@ def test_a_scheduled_run_leaves_only_its_results(spark, scratch_dir):
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
     assert spark.read.parquet(os.path.join(scratch_dir, "report")).count() > 0
     assert read_current(spark, os.path.join(scratch_dir, "refresh", "rfm_scores")).count() > 0
+
+
+def test_readers_by_name_see_only_the_latest_output(spark, scratch_dir):
+    from ledgerflow import __main__ as command
+    from ledgerflow.sources.catalog import create_tables
+
+    data, warehouse = _folder(spark, os.path.join(scratch_dir, "data")), os.path.join(scratch_dir, "it's a warehouse")
+    spark.sql(f"CREATE DATABASE published LOCATION '{scratch_dir}/db'")
+    create_tables(spark, "published", ["rfm_scores"])
+    for _ in range(2):
+        for job in ("etl", "segment", "refresh"):
+            assert command.main([job, data, warehouse, "--publish", "published"]) == 0
+        scores = spark.table("published.rfm_scores")
+        latest = read_current(spark, os.path.join(warehouse, "rfm_scores"))
+        assert scores.count() == 4 and scores.where("scored_at is null").isEmpty()
+        assert scores.drop("scored_at").exceptAll(latest.drop("scored_at")).isEmpty()
+        assert spark.table("published.customers").count() == 4
+        assert spark.table("published.portfolio_summary").count() == 1
+        rejected = spark.table("published.rejected_transactions").collect()
+        assert [(r.transaction_id, r.transaction_date) for r in rejected] == [("T101", "bad")]
+    assert len(committed_snapshots(spark, os.path.join(warehouse, "rfm_scores"))) == 4
