@@ -2,7 +2,8 @@
 
 A seed is a fixed mask over eight neighbouring words: words under a 0 are not looked at.  The
 seed hashes of all document positions are joined with those of the benchmark, and every hit
-is verified by comparing the words around it.  All steps are built-in column expressions.
+is verified by comparing the words around it.  Seeds carry ids and positions only; words are
+fetched for hits.  All steps are built-in column expressions.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.shared import saved
+
 #: Any 13 neighbouring words with up to three replaced ones keep a hit of one of these masks.
 MASKS = ("11001011", "10100111", "11110001", "11001101", "10001111")
 #: With these as well, so do 8 to 12 words with as many replaced ones as the agreement allows.
@@ -23,8 +26,8 @@ class OverlapRules:
     """``window`` words around a hit must agree in at least ``agreement`` of their places.
 
     ``masks`` find whole windows; ``short_masks`` are used too if an item is shorter than a window.
-    ``broadcast_seeds``: benchmark seeds up to this number are sent to every executor (about
-    100 MB at most); a larger benchmark is joined by a shuffle.
+    ``broadcast_seeds``: benchmark seeds up to this number are sent to every executor (a few
+    numbers each, about 20 MB at most); a larger benchmark is joined by a shuffle.
     """
 
     window: int = 13
@@ -34,26 +37,30 @@ class OverlapRules:
     broadcast_seeds: int = 200_000
 
 
-def _words(text: Column) -> Column:
-    """Hashes of the lower-cased words (runs of letters and digits) of a text.
+def _with_words(df: DataFrame) -> DataFrame:
+    """(id, version, words) of (id, text): hashes of the lower-cased words (runs of letters and digits).
 
-    The array comes out of a generator, which works it out once per text; as a plain
-    expression it would be worked out again for every position that refers to it.
+    ``version`` tells different texts of one id apart.  Both come out of a generator, which works
+    them out once per text; as plain expressions they would be worked out again for every
+    position that refers to them.
     """
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.explode(F.array(F.transform(words, lambda w: F.xxhash64(w))))
+    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+    found = F.struct(
+        F.xxhash64("text").alias("version"), F.transform(words, lambda w: F.xxhash64(w)).alias("words")
+    )
+    return df.select("id", F.inline(F.array(found)))
 
 
-def _seeds(df: DataFrame, words: str, masks: tuple[str, ...]) -> DataFrame:
-    """One row per position and mask: the columns of ``df``, ``at`` and ``seed``."""
-    placed = df.select("*", F.posexplode(words).alias("at", "_word")).where(
-        F.col("at") <= F.size(words) - len(masks[0])
+def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """(id, version, at, seed): one row per position and mask."""
+    placed = texts.select("*", F.posexplode("words").alias("at", "_word")).where(
+        F.col("at") <= F.size("words") - len(masks[0])
     )
     hashes = [
-        F.xxhash64(F.lit(k), *[F.get(F.col(words), F.col("at") + i) for i, used in enumerate(mask) if used == "1"])
+        F.xxhash64(F.lit(k), *[F.get(F.col("words"), F.col("at") + i) for i, used in enumerate(mask) if used == "1"])
         for k, mask in enumerate(masks)
     ]
-    return placed.drop("_word").select("*", F.explode(F.array(*hashes)).alias("seed"))
+    return placed.select("id", "version", "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules | None = None) -> DataFrame:
@@ -68,41 +75,45 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRule
     """
     rules = rules or OverlapRules()
     span = len(rules.masks[0])
-    items = benchmark.select("item_id", _words(F.col("text")).alias("item_words"))
-    short = F.size("item_words").between(span, rules.window - 1)
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    items = _with_words(benchmark.select(F.col("item_id").alias("id"), "text"))
+    short = F.size("words").between(span, rules.window - 1)
     masks = rules.masks if items.where(short).isEmpty() else rules.masks + rules.short_masks
-    seeds = _seeds(items, "item_words", masks).withColumnRenamed("at", "item_at")
+    seeds = _seeds(items, masks).toDF("item_id", "item_version", "item_at", "seed")
     if seeds.limit(rules.broadcast_seeds + 1).count() <= rules.broadcast_seeds:
         seeds = F.broadcast(seeds)
-    texts = docs.select("doc_id", _words(F.col("text")).alias("doc_words"))
-    # Only hits leave the join with their words; the aggregate also keeps the comparison below
-    # from being moved into the join, where every position would carry its whole text.
-    hits = (
-        _seeds(texts, "doc_words", masks)
+    hits = saved(
+        _seeds(_with_words(texts), masks)
         .join(seeds, "seed")
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), F.xxhash64("doc_words"))
-        .agg(
-            F.min("item_at").alias("low"), F.max("item_at").alias("high"),
-            F.first("doc_words").alias("doc_words"), F.first("item_words").alias("item_words"),
-        )
+        .groupBy("id", "version", "item_id", "item_version", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.min("item_at").alias("low"), F.max("item_at").alias("high")),
+        "hits",
     )
-    size = F.least(F.lit(rules.window), F.size("item_words"))
+    # Around a hit, the windows from item word ``first`` on are compared; the text's words for them are cut out.
     first = F.greatest(F.lit(0), -F.col("shift"), F.col("low") - (rules.window - span))
-    last = F.least(F.size("item_words"), F.size("doc_words") - F.col("shift")) - size
+    wanted = hits.withColumn("first", first).withColumnsRenamed({"id": "doc_id", "version": "doc_version"})
+    same_text = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("version") == F.col("doc_version"))
+    hit_texts = texts.withColumn("version", F.xxhash64("text")).join(wanted, same_text, "left_semi")
+    passages = _with_words(hit_texts).join(wanted, same_text).select(
+        "doc_id", "item_id", "item_version", "shift", "first", "high",
+        F.slice("words", F.col("first") + F.col("shift") + 1, F.col("high") - F.col("first") + rules.window).alias("passage"),
+    )
+    same_item = F.col("id").eqNullSafe(F.col("item_id")) & (F.col("version") == F.col("item_version"))
+    pairs = passages.join(items.distinct(), same_item)
+    size = F.least(F.lit(rules.window), F.size("words"))
+    last = F.least(F.col("high"), F.size("words") - size, F.col("first") + F.size("passage") - size)
 
     def agreeing(start: Column) -> Column:
         """Agreeing places of the window from item word ``start``, with its place in the text."""
-        pairs = F.zip_with(
-            F.slice("item_words", start + 1, size),
-            F.slice("doc_words", start + F.col("shift") + 1, size),
+        places = F.zip_with(
+            F.slice("words", start + 1, size),
+            F.slice("passage", start - F.col("first") + 1, size),
             lambda a, b: F.when(a == b, 1),
         )
-        return F.struct(F.size(F.array_compact(pairs)).alias("words"), (-start - F.col("shift")).alias("before"))
+        return F.struct(F.size(F.array_compact(places)).alias("words"), (-start - F.col("shift")).alias("before"))
 
-    windows = F.transform(F.sequence(first, F.least(last, F.col("high"))), agreeing)
-    verified = hits.where(first <= F.least(last, F.col("high"))).select(
-        "doc_id", "item_id", size.alias("size"), F.array_max(windows).alias("best")
-    )
+    best = F.array_max(F.transform(F.sequence("first", last), agreeing))
+    verified = pairs.where(F.col("first") <= last).select("doc_id", "item_id", size.alias("size"), best.alias("best"))
     return (
         verified.where(F.col("best.words") >= F.ceil(F.col("size") * rules.agreement))
         .groupBy("doc_id", "item_id")

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.decontamination import benchmark_overlaps
+from ledgerflow.llm.decontamination import OverlapRules, benchmark_overlaps
 from ledgerflow.llm.language import language_of, train
 from ledgerflow.llm.mixing import MixTarget, leaf_budgets, mix_sources
 from ledgerflow.llm.sharding import cheapest_transfers, reshard, text_size, with_slots
@@ -72,6 +72,37 @@ def test_every_accepted_pattern_of_replaced_words_is_found(spark):
         assert benchmark_overlaps(_docs(spark, rows), benchmark).count() == len(rows)
 
 
+def _best_window(doc: list[str], item: list[str]) -> tuple[int, int] | None:
+    """(start, words) of the best agreeing window, by comparing all windows of both."""
+    size = min(13, len(item))
+    agree = lambda at, start: sum(a == b for a, b in zip(doc[at : at + size], item[start : start + size], strict=True))
+    words, before = max(
+        (agree(at, start), -at) for at in range(len(doc) - size + 1) for start in range(len(item) - size + 1)
+    )
+    return (-before, words) if words >= math.ceil(size * 0.75) else None
+
+
+@pytest.mark.parametrize("broadcast_seeds", [200_000, 0])
+def test_leaks_equal_a_search_of_all_windows(spark, broadcast_seeds):
+    draw = random.Random(8)
+    items = {k: [f"i{k}w{n}" for n in range(draw.choice([9, 12, 20, 45]))] for k in range(6)}
+    items[9] = [f"long{n}" for n in range(10_000)]
+    rows = []
+    for k in range(60):
+        item = draw.choice([items[n] for n in range(6)])
+        start = draw.randrange(len(item) - 8)
+        part = [w if draw.random() > 0.2 else f"new{draw.random()}" for w in item[start : start + draw.randint(8, 30)]]
+        rows.append((k, [f"d{draw.random()}".replace(".", "") for _ in range(15)] + part + ["end"] * 5))
+    rows = [(k, [w.replace(".", "") for w in words]) for k, words in rows]
+    found = {(k, n): _best_window(words, items[n]) for k, words in rows for n in range(6)}
+    rows.append((100, items[9][500:9000]))
+    found[100, 9] = (0, 13)
+    docs = _docs(spark, [(k, " ".join(words), None, None) for k, words in rows])
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in items.items()], "item_id long, text string")
+    out = benchmark_overlaps(docs, benchmark, OverlapRules(broadcast_seeds=broadcast_seeds)).collect()
+    assert {(r["doc_id"], r["item_id"]): (r["start"], r["words"]) for r in out} == {k: v for k, v in found.items() if v}
+
+
 def test_budgets_fill_siblings_before_ancestors(spark):
     leaves = [("a", "en", "big", 1000.0), ("a", "en", "tiny", 10.0), ("a", "de", "x", 1000.0), ("b", "en", "y", 1000.0)]
     table = spark.createDataFrame(leaves, "domain string, lang string, source string, available double")
