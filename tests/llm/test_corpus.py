@@ -177,3 +177,26 @@ def test_pipeline_on_real_tables_and_on_odd_ones(spark, data_root):
         assert set(out.columns) == {*documents.columns, "shard", "slot"}
         ids = [r["doc_id"] for r in out.select("doc_id").where("doc_id is not null").collect()]
         assert len(ids) == len(set(ids)) and 0 < len(ids) <= documents.count()
+
+
+def test_each_pipeline_stage_drops_only_what_it_should(spark, scratch_dir):
+    import corpus_pipeline as pipeline
+
+    draw = random.Random(5)
+    text = lambda lang, n=60: " ".join(draw.choices(WORDS[lang], k=n))
+    rows = [(k, text(lang), lang, "s") for k, lang in enumerate(["en", "de"] * 40)]
+    leak = " ".join(f"question{k}" for k in range(20))
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    ids = lambda stage, docs: sorted(r["doc_id"] for r in stage(spark, _docs(spark, docs), scratch_dir).select("doc_id").collect())
+    every = [row[0] for row in rows]
+
+    odd = [(200, None, "en", "s"), (201, "", "en", "s"), (202, "12 34", "en", "s")]
+    assert ids(pipeline.identify_language, rows + odd) == every
+    copies = [(300, rows[7][1], "de", "s"), (301, rows[7][1] + " wohin", "de", "t"), (7, rows[7][1], "de", "s")]
+    assert ids(pipeline.drop_near_duplicates, rows + copies) == every
+    leaks = [(400, f"{text('en')} {leak} {text('en')}", "en", "s"), (401, leak.upper(), None, None)]
+    assert ids(pipeline.drop_benchmark_leaks, rows + leaks + odd) == every + [200, 201, 202]
+    dealt = pipeline.deal_to_shards(spark, _docs(spark, rows + odd), scratch_dir).collect()
+    assert sorted(r["doc_id"] for r in dealt) == every + [200, 201, 202] and {r["shard"] for r in dealt} <= set(range(16))
+    mixed = ids(pipeline.mix_to_weights, rows + odd)
+    assert set(mixed) < {*every, 200, 201, 202} and len(mixed) == len(set(mixed)) > 0.8 * len(rows)
