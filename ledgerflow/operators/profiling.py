@@ -199,10 +199,10 @@ def feed_file_audit(
 
 def file_batch_counts(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed) -> DataFrame:
     """Per landed file, cleaned within that file alone: lines, duplicates, rejects, clean, flagged."""
-    lines = landed.groupBy("feed_file").agg(F.count(F.lit(1)).alias("lines_read"))
-    tagged = tag_rows(keep_first(landed, order=("line_no",), scope=("feed_file",)), rules)
+    tagged = tag_rows(keep_first(landed, order=("line_no",), scope=("feed_file",), count_as="_landed"), rules)
     reason = F.col("rejection_reason")
-    kept = tagged.groupBy("feed_file").agg(
+    counts = tagged.groupBy("feed_file").agg(
+        F.sum("_landed").alias("lines_read"),
         F.count(F.lit(1)).alias("_kept"),
         F.count_if(reason == REASON_TYPE).alias("rejected_type"),
         F.count_if(reason == REASON_DATE).alias("rejected_date"),
@@ -210,7 +210,7 @@ def file_batch_counts(landed: DataFrame, rules: FeedRules = DEFAULT_RULES.feed)
         F.count_if(reason.isNull()).alias("clean"),
         F.count_if(reason.isNull() & (F.col("is_flagged") == 1)).alias("flagged"),
     )
-    return lines.join(kept, "feed_file", "inner").select(
+    return counts.select(
         "feed_file",
         "lines_read",
         (F.col("lines_read") - F.col("_kept")).alias("duplicates"),

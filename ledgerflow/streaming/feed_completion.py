@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.schemas import LANDING_SCHEMA
 from ledgerflow.sources.tables import read_batch_parts, write_batch_part
+from ledgerflow.streaming.feed_stream import landing_files_stream
 
 LANDED_SCHEMA = "feed_file string, landed bigint"
 RELEASED_SCHEMA = "feed_file string, announced bigint, landed bigint"
@@ -62,19 +62,13 @@ def start_release(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start following the landing folder; releases land in ``<out_dir>/released``.
 
     ``manifest`` reads the announced files (``feed_file``, ``line_count``) at each call.
     """
-    lines = (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-        .select("feed_file", "line_no")
-        .dropDuplicates()
-    )
+    lines = landing_files_stream(spark, landing_dir, files_per_batch).select("feed_file", "line_no").dropDuplicates()
     writer = lines.writeStream.foreachBatch(
         lambda df, batch_id: release_batch(df, batch_id, manifest, out_dir)
     ).option("checkpointLocation", checkpoint_dir)

@@ -34,7 +34,7 @@ def _run(spark, root, halves):
     for half, late in zip(halves, ([], [("late", 1)])):
         manifest = spark.createDataFrame(ANNOUNCED + late, "feed_file string, line_count bigint")
         _land(spark, root, landing, half)
-        feed_completion.start_release(spark, landing, lambda: manifest, out, ckpt).awaitTermination()
+        feed_completion.start_release(spark, landing, lambda: manifest, out, ckpt, files_per_batch=1).awaitTermination()
     report = feed_completion.completion_report(manifest, feed_completion.landed_lines(spark, out))
     return sorted(map(tuple, report.collect())), feed_completion.released_files(spark, out).collect()
 

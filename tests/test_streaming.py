@@ -81,7 +81,7 @@ def _run_twice(paths, landing, start):
 def test_flagged_stream_emits_each_first_large_clean_row_once(spark, scratch_dir):
     paths, landing = _write_landing(spark, scratch_dir)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run_twice(paths, landing, lambda: feed_stream.start_flagged_stream(spark, landing, out, ckpt))
+    _run_twice(paths, landing, lambda: feed_stream.start_flagged_stream(spark, landing, out, ckpt, files_per_batch=1))
     got = feed_stream.flagged_table(spark, out)
     expected = clean_transactions(_all_rows(spark)).where("is_flagged = 1")
     assert sorted(r.transaction_id or "" for r in got.collect()) == sorted(
@@ -94,7 +94,7 @@ def test_flagged_stream_emits_each_first_large_clean_row_once(spark, scratch_dir
 def test_flagged_stream_finds_new_ids_of_files_that_sort_before_others(spark, scratch_dir):
     paths, landing = _write_landing(spark, scratch_dir)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run_twice(paths[::-1], landing, lambda: feed_stream.start_flagged_stream(spark, landing, out, ckpt))
+    _run_twice(paths[::-1], landing, lambda: feed_stream.start_flagged_stream(spark, landing, out, ckpt, files_per_batch=1))
     got = [r.transaction_id for r in feed_stream.flagged_table(spark, out).collect()]
     assert len(got) == 5 and set(got) == {"T1", "T3", "T5", "T6", None}
 
@@ -112,7 +112,7 @@ def test_ingest_stream_matches_batch_load_runs(spark, scratch_dir, listed_late):
     def start():
         late = unlisted.pop(0)
         register = files.where(~F.col("feed_file").isin(late)) if late else files
-        return feed_stream.start_ingest(spark, landing, lambda: register, base, out, ckpt)
+        return feed_stream.start_ingest(spark, landing, lambda: register, base, out, ckpt, files_per_batch=1)
 
     _run_twice(paths, landing, start)
     got = feed_stream.stored_table(spark, base, out).drop("loaded_at")
@@ -125,7 +125,7 @@ def test_ingest_stream_matches_batch_load_runs(spark, scratch_dir, listed_late):
 def test_file_audit_stream_counts_within_each_file(spark, scratch_dir):
     paths, landing = _write_landing(spark, scratch_dir)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    _run_twice(paths, landing, lambda: feed_stream.start_file_audit(spark, landing, out, ckpt))
+    _run_twice(paths, landing, lambda: feed_stream.start_file_audit(spark, landing, out, ckpt, files_per_batch=1))
     got = feed_stream.file_audit_table(spark, out)
     expected = file_batch_counts(_all_rows(spark))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -133,6 +133,19 @@ def test_file_audit_stream_counts_within_each_file(spark, scratch_dir):
     assert (f2.lines_read, f2.duplicates, f2.clean, f2.flagged) == (4, 1, 3, 3)
 
 
+@pytest.mark.parametrize("batch_bytes, batches", [(None, 1), (1, 4)])
+def test_backlog_is_read_by_volume_in_whole_files(spark, scratch_dir, monkeypatch, batch_bytes, batches):
+    if batch_bytes:
+        monkeypatch.setattr(feed_stream, "BATCH_BYTES", batch_bytes)
+    paths, landing = _write_landing(spark, scratch_dir)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    _land(paths, landing)
+    feed_stream.start_file_audit(spark, landing, out, ckpt).awaitTermination()
+    assert len(glob.glob(os.path.join(out, "file_audit", "batch=*"))) == batches
+    got, expected = feed_stream.file_audit_table(spark, out), file_batch_counts(_all_rows(spark))
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
 def test_replayed_batch_writes_nothing_twice(spark, scratch_dir):
     from ledgerflow.sources.tables import read_batch_parts, write_batch_part
 
