@@ -2,9 +2,9 @@
 
 A page is cut into blocks.  Blocks in menus, headers, footers, sidebars, notices, adverts,
 forms and reader comments are page furniture; blocks in a marked article are its text.  All
-others are open, and there the host decides: the token streams of the furniture and open
-blocks of its pages are joined, and what long substrings that distinct pages share cover is removed
-from the open blocks.
+others are open, and there the host decides: the token streams of its whole pages are joined, and
+what long substrings that distinct pages share cover is removed from the open blocks.  So an
+unmarked teaser goes that quotes another page's article, and the article itself stays whole.
 
 The host's suffix array is spread over the tasks by the first words of the suffixes, and ordered by
 these only: suffixes that share a long substring stand together whatever follows.  Pages of equal
@@ -143,13 +143,12 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
 
 
 def _stream(blocks: list[tuple[int, str]]) -> tuple[list[str], list[int]]:
-    """The words of a page's furniture and open blocks, and each one's open block (-1: none)."""
+    """All words of a page, and each one's open block (-1: none)."""
     words, place = [], []
     for k, (role, text) in enumerate(blocks):
-        if role != ARTICLE:
-            found = text.split(" ")
-            words += found
-            place += [k if role == OPEN else -1] * len(found)
+        found = text.split(" ")
+        words += found
+        place += [k if role == OPEN else -1] * len(found)
     return words, place
 
 

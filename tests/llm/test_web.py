@@ -133,6 +133,15 @@ def test_boilerplate_of_a_large_host_goes_and_copied_pages_stay(spark):
     assert got == want | {3000: copied, 3001: copied}
 
 
+def test_unmarked_teaser_of_another_article_goes_and_the_article_stays(spark):
+    opening = "the harbour opened again on monday after two weeks of repairs"
+    rows = [(1, "https://news.example/1", f"<article><p>{opening}</p><p>ships came</p></article>"),
+            (2, "https://news.example/2", f"<div>{opening}</div><article>bread is dearer</article>"),
+            (3, "https://other.example/3", f"<div>{opening}</div><article>another host</article>")]
+    got = {r["page_id"]: r["text"] for r in main_texts(_pages(spark, rows)).collect()}
+    assert got == {1: f"{opening} ships came", 2: "bread is dearer", 3: f"{opening} another host"}
+
+
 def test_urls_are_judged_by_all_labels_of_their_host(spark):
     draw = random.Random(7)
     name = lambda: "".join(draw.choices("abcdefgh", k=8))
