@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow.config import UNICODE_SPACE_CLASS
 from ledgerflow.functions.text import _col, strip_space
 
 # Date shapes the feed may use, tried in this order; the first real calendar date wins.
@@ -18,8 +19,8 @@ DATE_RULES: tuple[tuple[str, str], ...] = (
     (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),  # month/day/year
 )
 
-# An optionally signed plain decimal numeral: digits with at most one decimal point.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# An optionally signed plain decimal numeral, digits with at most one decimal point, between white space.
+AMOUNT_PATTERN = rf"^{UNICODE_SPACE_CLASS}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)){UNICODE_SPACE_CLASS}*$"
 
 # An optionally signed whole number.
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
@@ -46,8 +47,8 @@ def parse_amount(c: str | Column, scale: int = 2) -> Column:
     Surrounding white space is allowed; thousands separators, currency signs, exponents and
     any other text give NULL.  The cast rounds from the exact text (4999.995 -> 5000.00).
     """
-    t = strip_space(_col(c))
-    return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(f"decimal(18,{scale})"))
+    # Text of another shape gives an empty numeral, which is no number.
+    return F.regexp_extract(_col(c), AMOUNT_PATTERN, 1).try_cast(f"decimal(18,{scale})")
 
 
 def parse_whole_number(c: str | Column) -> Column:

@@ -48,13 +48,14 @@ def keep_first(
     so whichever copy is returned is the same row.  With ``count_as``, a column of that name
     holds how many landed rows the key had, from the same aggregate.
     """
-    cols = landed.columns
-    aggs = [F.min_by(F.struct(*cols), F.struct(*order)).alias("_first")]
+    keys = [*scope, key if isinstance(key, str) else key.alias("_key")]
+    # What the rows are grouped by need not be carried along a second time.
+    carried = [c for c in landed.columns if c not in [k for k in keys if isinstance(k, str)]]
+    aggs = [F.min_by(F.struct(*carried), F.struct(*order)).alias("_first")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    key_col = F.col(key) if isinstance(key, str) else key
-    out = landed.groupBy(*scope, key_col.alias("_key")).agg(*aggs)
-    return out.select("_first.*", *([count_as] if count_as else []))
+    out = landed.groupBy(*keys).agg(*aggs)
+    return out.select(*[f"_first.{c}" if c in carried else c for c in landed.columns], *([count_as] if count_as else []))
 
 
 def duplicate_rows(

@@ -108,9 +108,8 @@ def restated_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = DataFolder(spark, data_dir)
     result = load_runs(folder.landed(), folder.feed_files(), folder.stored())
-    loaded = result.appended.join(result.origins, "transaction_id")
     columns = ("account_id", "transaction_date", "amount", "status")
     rows = folder.stored().select(*columns, F.to_date("loaded_at").alias("known_on"))
-    rows = written(rows.unionByName(loaded.select(*columns, F.to_date("delivered_at").alias("known_on"))), "known-rows")
+    rows = written(rows.unionByName(result.origins.select(*columns, F.to_date("delivered_at").alias("known_on"))), "known-rows")
     result.release()
     return restatements(rows, rfm.weekly_dates())

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from ledgerflow.config import DEFAULT_RULES, Rules
 from ledgerflow.operators.cleansing import clean_rows, keep_first, tag_rows
 from ledgerflow.operators.lookups import not_stored
-from ledgerflow.plans.etl import append_recorded, append_violations, resumed_journal, run_load_runs, stored_with_appends
+from ledgerflow.plans.etl import append_recorded, append_violations, resumed_journal, run_load_runs
 from ledgerflow.plans.lineage import run_folder, written
 from ledgerflow.plans.load_runs import LoadRunResult, constraint_breaks, load_runs
 from ledgerflow.schemas import CLEAN_COLUMNS
 from ledgerflow.sources.feed import header_accepted
 from ledgerflow.sources.tables import DataFolder, committed_snapshots, write_snapshot
 
+_ORDER = ("delivered_at", "feed_file")
+
 
 def line_outcomes(landed: DataFrame, feed_files: DataFrame, result: LoadRunResult, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per landed line: feed_file, line_no, transaction_id, outcome, stored_file and stored_line.
@@ -33,8 +35,8 @@ def line_outcomes(landed: DataFrame, feed_files: DataFrame, result: LoadRunResul
     kept = result.judged.select(*place, "rejection_reason", constraint_breaks(result.judged, rules.load).alias("breaks"), F.lit(True).alias("first"))
     # A line without an id is never stored, so it needs no look at the stored table.
     fresh = result.fresh.select("feed_file", "transaction_id", F.lit(True).alias("fresh"))
-    at = F.struct("delivered_at", "feed_file").alias("stored_at")
-    origins = result.origins.join(result.judged.select(*place, "transaction_id"), ["feed_file", "transaction_id"])
+    at = F.struct(*_ORDER).alias("stored_at")
+    origins = result.origins.select("transaction_id", *_ORDER).join(result.judged.select(*place, "transaction_id"), ["feed_file", "transaction_id"])
     origins = origins.select("transaction_id", at, F.col("feed_file").alias("stored_file"), F.col("line_no").alias("stored_line"))
     lines = landed.select(*place, "transaction_id").distinct()
     lines = lines.join(kept, place, "left").join(files, "feed_file", "left").join(fresh, ["feed_file", "transaction_id"], "left")
@@ -82,21 +84,21 @@ def recover_lines(
     besides.  Their clean rows whose id is not stored are good unless they break a constraint; of several
     with one id the earliest file's counts, and makes later ones superfluous, bad or not.
     """
-    order = ("delivered_at", "feed_file")
     expected = F.array(*[F.lit(c) for c in sorted(rules.load.expected_header)])
     has_all = F.array_sort(F.filter("header", lambda c: F.array_contains(expected, c))) == expected
     refused = feed_files.join(outcomes.select("feed_file", "outcome"), "feed_file").where("outcome <> 'loaded'")
     taken = (F.col("outcome") == "refused_constraint") | ((F.col("outcome") == "refused_header") & has_all)
-    lines = landed.join(refused.where(taken).select(*order), "feed_file")
+    # The register has one row per file: sent to the landed lines, it spares their shuffle.
+    lines = landed.drop("received_at").join(F.broadcast(refused.where(taken).select(*_ORDER)), "feed_file")
     judged = tag_rows(keep_first(lines, order=("line_no",), scope=("feed_file",)), rules.feed)
-    clean = written(clean_rows(judged, keep=("line_no", *order)), "refused-lines")
+    clean = written(clean_rows(judged, keep=("line_no", *_ORDER)), "refused-lines")
     fresh = written(not_stored(clean, stored), "recovered-lines")
     breaks = constraint_breaks(fresh, rules.load)
     first = fresh.where(~breaks).groupBy("transaction_id").agg(
-        F.min_by(F.struct(*CLEAN_COLUMNS), F.struct(*order)).alias("_row"), F.min(F.struct(*order)).alias("_at")
+        F.min_by(F.struct(*CLEAN_COLUMNS), F.struct(*_ORDER)).alias("_row"), F.min(F.struct(*_ORDER)).alias("_at")
     )
     bad = fresh.where(breaks).join(first.select("transaction_id", "_at"), "transaction_id", "left")
-    bad = bad.where(F.col("_at").isNull() | (F.col("_at") > F.struct(*order)))
+    bad = bad.where(F.col("_at").isNull() | (F.col("_at") > F.struct(*_ORDER)))
     quarantine = append_violations(bad, rules, keep=("feed_file", "line_no"))
     return Recovery(
         first.select("_row.*", F.col("_at.feed_file").alias("recovered_from")), quarantine, refused.where(~taken).select("feed_file", "outcome")
@@ -119,8 +121,10 @@ def run_recovery(spark: SparkSession, data_dir: str, warehouse_dir: str, rules:
     write_snapshot(found.left_out, f"{root}/refused_files")
     journal = resumed_journal(spark, root)
     append_recorded(journal, journal.record({"rows": rows.drop("recovered_from")}), f"{root}/transactions")
-    files = rows.select("transaction_id", "recovered_from")
-    return stored_with_appends(spark, data_dir, f"{root}/transactions").join(files, "transaction_id", "left")
+    # ``before`` reads the files that were there before, and no recovered id was among them: the two parts make
+    # up the stored table without a look at every id.
+    recovered = rows.select(*before.columns, "recovered_from")
+    return before.withColumn("recovered_from", F.lit(None).cast("string")).unionByName(recovered)
 
 
 def recover_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:

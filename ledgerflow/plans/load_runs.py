@@ -15,7 +15,7 @@ set-based, in a few jobs whatever the number of files:
    justified by the files accepted so far" from "no suspect file accepted" reaches the
    sequential answer after at most (longest chain of such dependencies + 1) rounds over the
    small set of candidate rows;
-4. each new id is stored from its earliest accepted file (``min_by``, a combinable aggregate).
+4. each new id is stored from its earliest accepted file (``min``, a combinable aggregate).
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from ledgerflow.config import DEFAULT_RULES, LoadRules, Rules
 from ledgerflow.operators.cleansing import clean_rows, keep_first, rejected_rows, tag_rows
 from ledgerflow.operators.lookups import not_stored
 from ledgerflow.plans.lineage import cut_lineage
-from ledgerflow.sources.feed import header_accepted
+from ledgerflow.sources.feed import file_line_counts, header_accepted
 from ledgerflow.schemas import CLEAN_COLUMNS
 
 _ORDER = ("delivered_at", "feed_file")
@@ -52,7 +52,7 @@ class LoadRunResult:
     rejects: DataFrame  # per-file rejected rows with reasons
     judged: DataFrame  # the first line of each id in each file, typed, with its rejection reason
     fresh: DataFrame  # clean lines of files with a sound header whose id the stored table lacks
-    origins: DataFrame  # transaction_id and file of every appended row
+    origins: DataFrame  # every appended row as delivered, with its file and the file's delivery
     cached: tuple[DataFrame, ...] = ()  # what the frames above share
 
     def release(self) -> None:
@@ -111,7 +111,7 @@ def load_runs(
     """Outcome of running every feed file, in delivery order, against the stored table."""
     files = header_accepted(feed_files, rules.load.expected_header)
     # Distinct lines per file: a line that landed twice counts once.
-    per_file = landed.groupBy("feed_file").agg(F.count_distinct("line_no").alias("_lines"))
+    per_file = file_line_counts(landed).withColumnRenamed("data_lines", "_lines")
     # One row per delivered file, read by every step below: kept once it is first computed.
     files = (
         files.join(per_file, "feed_file", "left")
@@ -124,7 +124,7 @@ def load_runs(
     # appended rows), so each is computed once.
     # Copies of a landed line share its id and line number, so keep-first within the file
     # also keeps exactly one copy of each line.
-    tagged = tag_rows(keep_first(landed, order=("line_no",), scope=("feed_file",)), rules.feed)
+    tagged = tag_rows(keep_first(landed.drop("received_at"), order=("line_no",), scope=("feed_file",)), rules.feed)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     clean = clean_rows(tagged, keep=("feed_file",)).join(eligible, "feed_file", "inner")
     fresh = not_stored(clean, stored).persist(StorageLevel.MEMORY_AND_DISK)
@@ -138,13 +138,11 @@ def load_runs(
         refused = _refused_files(suspects, fresh, eligible)
 
     accepted = eligible.join(refused, list(_ORDER), "left_anti")
-    row = F.struct(*CLEAN_COLUMNS)
-    first = (
-        fresh.join(accepted, list(_ORDER), "left_semi")
-        .groupBy("transaction_id")
-        .agg(F.min_by(row, F.struct(*_ORDER)).alias("_r"), F.min(F.struct(*_ORDER)).alias("_at"))
-    )
-    appended = first.select("_r.*")
+    # A file has one row per id, so the least row is that of the earliest file.
+    row = F.struct(*_ORDER, *[c for c in CLEAN_COLUMNS if c != "transaction_id"])
+    first = fresh.join(accepted, list(_ORDER), "left_semi").groupBy("transaction_id").agg(F.min(row).alias("_r"))
+    delivered = first.select("transaction_id", "_r.*")
+    appended = delivered.select(*CLEAN_COLUMNS)
     stamp = F.localtimestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz")
     appended = appended.withColumn("loaded_at", stamp)
     final = stored.unionByName(appended)
@@ -183,5 +181,4 @@ def load_runs(
         )
     )
     rejects = rejected_rows(tagged).join(files.where("header_ok").select("feed_file"), "feed_file", "left_semi")
-    origins = first.select("transaction_id", "_at.*")
-    return LoadRunResult(final, appended, runs, rejects, tagged, fresh, origins, cached=(suspects, fresh, tagged, files))
+    return LoadRunResult(final, appended, runs, rejects, tagged, fresh, delivered, cached=(suspects, fresh, tagged, files))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import normalize_type, parse_amount, parse_date
 from ledgerflow.operators import cleansing, profiling
 from ledgerflow.schemas import LANDING_SCHEMA
-from ledgerflow.sources.feed import map_missing_tokens
+from ledgerflow.sources.feed import file_line_counts, map_missing_tokens
 
 T0 = dt.datetime(2024, 3, 1, 8, 0)
 
@@ -169,3 +170,11 @@ def test_audit_counts_add_up(spark, data_root):
     per_file = profiling.feed_file_audit(folder.landed(), folder.feed_files()).collect()
     assert all(r.lines == r.duplicates + r.rejected + r.clean for r in per_file)
     assert sum(r.lines for r in per_file) == row.extracted
+
+
+def test_lines_are_counted_once_and_shuffled_as_marks(spark):
+    lines = [("a", n % 200) for n in range(500)] + [("b", 63), ("b", 64), ("b", -1), ("b", 64), ("c", None)]
+    counts = file_line_counts(spark.createDataFrame(lines, "feed_file string, line_no long").repartition(3))
+    assert {row.feed_file: row.data_lines for row in counts.collect()} == {"a": 200, "b": 3, "c": 0}
+    assert "hashpartitioning(feed_file#" in (plan := counts._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(r"hashpartitioning\(feed_file#\d+, line_no", plan)

@@ -120,6 +120,12 @@ def test_recovered_lines_match_file_by_file_recovery(spark, data_root, folder):
     result.release()
 
 
+def test_the_table_after_a_recovery_is_read_without_matching_ids(spark, data_root, scratch_dir):
+    found = run_recovery(spark, f"{data_root}/odd", scratch_dir)
+    assert found.where("recovered_from is not null").count() > 0
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_second_recovery_appends_nothing(spark, data_root, scratch_dir):
     first = run_recovery(spark, f"{data_root}/sf0.001", scratch_dir)
     rows = first.count()
