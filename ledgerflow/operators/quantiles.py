@@ -12,11 +12,14 @@ order is that of the values.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RULES, QuantileRules
+from ledgerflow.functions.text import _col
 
 # A quantile as an exact fraction: (numerator, denominator), e.g. (1, 3) for the first tertile.
 Fraction = tuple[int, int]
@@ -56,18 +59,19 @@ def exact_quantiles(
 def exact_quantiles_of(
     table: DataFrame,
     groups: Sequence[str],
-    measures: dict[str, tuple[str, str]],
+    measures: dict[str, tuple[str | Column, str | Column]],
     fractions: Sequence[Fraction],
     rules: QuantileRules = DEFAULT_RULES.quantiles,
 ) -> DataFrame:
     """Per group and measure: ``n`` and, for fraction i, ``q{i}_low`` / ``q{i}_high`` (the values at ranks
     floor and ceil of q(n-1), 0-based) and ``q{i}_weight`` (the fractional part of q(n-1)).
 
-    ``measures`` maps each name in the ``measure`` column to the column that is ranked and to its
+    ``measures`` maps each name in the ``measure`` column to the value that is ranked and to its
     reported form, which may be rounded but never falls as the ranked value grows.  The reported forms
     of the two values are ``q{i}_low_payload`` and ``q{i}_high_payload``.  The interpolated quantile is
     ``low + weight * (high - low)``.  NULL values are ignored; groups without values are absent.
-    The ranked columns must be of one type, and so must the reported ones.
+    The ranked values must be of one type, and so must the reported ones.  Both can be expressions over
+    ``table``; a ranked one is then worked out only for rows near a wanted rank.
 
     Meant for at most some thousand groups, such as metrics and calendar dates: a few rows per
     group are broadcast, however many values a group has.
@@ -75,7 +79,7 @@ def exact_quantiles_of(
     groups = list(groups)
     keys = [*groups, "measure"]
 
-    places = {name: _range_of(F.col(shown).cast("double"), rules.range_steps) for name, (_, shown) in measures.items()}
+    places = {name: _range_of(_col(shown).cast("double"), rules.range_steps) for name, (_, shown) in measures.items()}
     each = [F.struct(F.lit(name).alias("measure"), place.alias("_range")) for name, place in places.items()]
     counted = table.select(*groups, F.explode(F.array(*each)).alias("_m")).where("_m._range is not null")
 
@@ -104,12 +108,13 @@ def exact_quantiles_of(
             F.map_contains_key(f"_in_{name}", place),
             F.struct(
                 F.lit(name).alias("measure"), place.alias("_range"), F.element_at(f"_in_{name}", place).alias("_of"),
-                F.col(ranked).alias("_v"), F.col(shown).alias("_p"),
+                _col(ranked).alias("_v"), _col(shown).alias("_p"),
             ),
         )
         for (name, (ranked, shown)), place in zip(measures.items(), places.values(), strict=True)
     ]
-    near = table.join(F.broadcast(by_group), groups).select(*groups, F.explode(F.array_compact(F.array(*found))).alias("_m"))
+    is_near = reduce(or_, [F.map_contains_key(f"_in_{name}", place) for name, place in places.items()])
+    near = table.join(F.broadcast(by_group), groups).where(is_near).select(*groups, F.explode(F.array_compact(F.array(*found))).alias("_m"))
     hist = near.select(*groups, "_m.measure", "_m._range", "_m._of.*", "_m._v", "_m._p")
     hist = hist.groupBy(*keys, "_range", "n", "_before", "_v").agg(F.count(F.lit(1)).alias("_c"), F.max("_p").alias("_p"))
     before = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)

@@ -24,8 +24,6 @@ from ledgerflow.config import DEFAULT_RULES, QuantileRules, ScoringRules
 from ledgerflow.operators.quantiles import TERTILES, approx_quantiles, exact_quantiles_of, interpolate
 
 METRICS: tuple[str, ...] = ("recency_days", "frequency", "monetary_avg")
-# Column each metric is ranked by: the metric itself, or the exact cent quotient for spend.
-RANK_COLUMN = {"recency_days": "recency_days", "frequency": "frequency", "monetary_avg": "_spend_key"}
 
 
 def completed_transactions(stored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring) -> DataFrame:
@@ -39,6 +37,19 @@ def _cents(amount: Column) -> Column:
     return (F.abs(amount) * 100).cast("long")
 
 
+def _spend_key() -> Column:
+    """The exact mean spend in cents."""
+    return F.col("_cents").cast("decimal(20,0)") / F.col("frequency").cast("decimal(19,0)")
+
+
+def _ranked(metric: str) -> Column:
+    """What a metric is ranked by: the metric itself, or the exact quotient for spend.
+
+    The quotient is slow to work out, and only values near a tertile edge need it.
+    """
+    return (_spend_key() if metric == "monetary_avg" else F.col(metric)).cast("decimal(38,18)")
+
+
 def _finish_metrics(df: DataFrame) -> DataFrame:
     """Derive the metric columns from (as_of, account_id, _last, frequency, _cents)."""
     return df.select(
@@ -49,7 +60,7 @@ def _finish_metrics(df: DataFrame) -> DataFrame:
         # The double nearest the exact quotient: one IEEE division of two exact integers.
         (F.col("_cents").cast("double") / (F.col("frequency") * 100).cast("double")).alias("monetary_avg"),
         F.col("_cents"),
-        (F.col("_cents").cast("decimal(20,0)") / F.col("frequency").cast("decimal(19,0)")).alias("_spend_key"),
+        _spend_key().alias("_spend_key"),
     )
 
 
@@ -143,13 +154,8 @@ def tertile_points(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quan
     All metrics are ranked in the same two passes over the accounts: spend as its exact quotient, the
     others as they are.
     """
-    ranked = metrics.select(
-        "as_of",
-        *[F.col(RANK_COLUMN[name]).cast("decimal(38,18)").alias(f"{name}_rank") for name in METRICS],
-        *[F.col(name).cast("double").alias(name) for name in METRICS],
-    )
-    measures = {name: (f"{name}_rank", name) for name in METRICS}
-    return exact_quantiles_of(ranked, ["as_of"], measures, TERTILES, rules).withColumnRenamed("measure", "metric")
+    measures = {name: (_ranked(name), F.col(name).cast("double")) for name in METRICS}
+    return exact_quantiles_of(metrics, ["as_of"], measures, TERTILES, rules).withColumnRenamed("measure", "metric")
 
 
 def tertile_edges(metrics: DataFrame, rules: QuantileRules = DEFAULT_RULES.quantiles) -> DataFrame:
@@ -201,10 +207,9 @@ def approx_thresholds(metrics: DataFrame, accuracy: int = DEFAULT_RULES.quantile
 def _above(metric: str, threshold: int, exact: bool) -> Column:
     """Whether a metric exceeds a threshold; the exact values are compared where the reported ones tie."""
     shown, limit = F.col(metric).cast("double"), F.col(f"_{metric}_t{threshold}")
-    if not exact or RANK_COLUMN[metric] == metric:
+    if not exact or metric != "monetary_avg":
         return shown > limit
-    ranked = F.col(RANK_COLUMN[metric]).cast("decimal(38,18)")
-    return F.when(shown == limit, ranked > F.col(f"_{metric}_exact{threshold}")).otherwise(shown > limit)
+    return F.when(shown == limit, _ranked(metric) > F.col(f"_{metric}_exact{threshold}")).otherwise(shown > limit)
 
 
 def _bin(metric: str, exact: bool = True) -> Column:

@@ -238,3 +238,10 @@ def test_drift_alerts_spare_a_drop_of_exactly_the_limit(spark):
     joined = spark.createDataFrame(rows, "as_of date, province string, segment string")
     alerts = [r["alert"] for r in reports.province_drift_alert(joined).orderBy("as_of").collect()]
     assert alerts == [False, False, True]
+
+
+def test_ranked_values_are_worked_out_only_near_a_wanted_rank(spark):
+    far = (F.col("id") < 20) | (F.col("id") > 80)
+    ranked = F.when(far, F.raise_error(F.lit("not needed")).cast("long")).otherwise(F.col("id"))
+    found = quantiles.exact_quantiles_of(spark.range(101).withColumn("g", F.lit(1)), ["g"], {"id": (ranked, "id")}, quantiles.TERTILES).first()
+    assert (found.n, found.q0_low, found.q0_high, found.q1_low, found.q1_high) == (101, 33, 34, 66, 67)
