@@ -72,6 +72,21 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_snapshot(figures, f"{root}/dashboard_extract"))
 
 
+def segment_pairs(restated: DataFrame, reported: DataFrame) -> DataFrame:
+    """Accounts ``n`` per as_of, restated and reported segment; every reported account is restated too.
+
+    An account's segments are gathered in one row of at most as many dates as the calendar has.  Scores lie
+    by account already, so neither side is shuffled by account and date.
+    """
+    by_date = F.map_from_entries(F.collect_list(F.struct("as_of", "segment")))
+    both = restated.groupBy("account_id").agg(by_date.alias("_restated")).join(
+        reported.groupBy("account_id").agg(by_date.alias("_reported")), "account_id", "left"
+    )
+    dated = both.select("_reported", F.explode("_restated").alias("as_of", "restated"))
+    pairs = dated.select("as_of", "restated", F.try_element_at("_reported", "as_of").alias("reported"))
+    return pairs.groupBy("as_of", "restated", "reported").agg(F.count(F.lit(1)).alias("n"))
+
+
 def restatements(stored: DataFrame, dates: Sequence[dt.date], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per date and segment: accounts as reported then, as restated now, and in the segment by both.
 
@@ -83,14 +98,9 @@ def restatements(stored: DataFrame, dates: Sequence[dt.date], rules: Rules = DEF
     )
     restated, reported = (
         rfm.score_accounts(rfm.calendar_metrics(completed, dates, column), rules.scoring, rules.quantiles)
-        .select("as_of", "account_id", F.col("segment").alias(name))
-        for column, name in (("transaction_date", "restated"), ("reported_from", "reported"))
-    )
-    # Every reported account is restated too.
-    pairs = restated.join(reported, ["account_id", "as_of"], "left").groupBy("as_of", "restated", "reported").agg(
-        F.count(F.lit(1)).alias("n")
+        for column in ("transaction_date", "reported_from")
     )
-    pairs = written(pairs, "restatements")
+    pairs = written(segment_pairs(restated, reported), "restatements")
     grid = stored.sparkSession.createDataFrame([(d, s) for d in dates for s in rules.scoring.segments], "as_of date, segment string")
     found = grid.join(pairs, "as_of", "left").groupBy("as_of", "segment")
     counted = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -41,3 +43,17 @@ def test_restatements_match_scoring_what_was_known(spark, data_root):
         kept = Counter(s for account, s in reported.items() if restated[account] == s)
         reported, restated = Counter(reported.values()), Counter(restated.values())
         assert all(got[day, s] == (reported[s], restated[s], kept[s]) for s in SEGMENTS)
+
+
+def test_scores_by_account_are_compared_without_a_shuffle_by_date(spark):
+    day = lambda n: dt.date(2024, 1, 7) + dt.timedelta(days=7 * n)
+    columns = "account_id string, as_of date, segment string"
+    by_account = lambda rows: spark.createDataFrame(rows, columns).repartition(3, "account_id")
+    restated = by_account([("A", day(0), "DORMANT"), ("A", day(1), "AT_RISK"), ("B", day(1), "AT_RISK"), ("C", day(1), "DORMANT")])
+    reported = by_account([("A", day(1), "DORMANT"), ("B", day(1), "AT_RISK")])
+    pairs = dashboard.segment_pairs(restated, reported)
+    assert {tuple(row) for row in pairs.collect()} == {
+        (day(0), "DORMANT", None, 1), (day(1), "AT_RISK", "DORMANT", 1), (day(1), "AT_RISK", "AT_RISK", 1), (day(1), "DORMANT", None, 1)
+    }
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(account_id#\d+, as_of", plan)
