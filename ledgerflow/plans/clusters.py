@@ -7,7 +7,9 @@ groups of their own.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -56,12 +58,19 @@ def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
 
 
 def _start_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[tuple[float, ...]]:
-    """The best centres of several searches over the points' cells, each weighted by its points."""
+    """The best centres of several searches over the points' cells, each weighted by its points.
+
+    A search is a long row of very short jobs, so the searches run side by side.
+    """
     cells = points.groupBy(*[F.floor(F.col(axis) * CELLS).alias(f"_{axis}") for axis in axes]).agg(
         *[F.avg(axis).alias(axis) for axis in axes], F.count(F.lit(1)).cast("double").alias("weight")
     )
     cells = VectorAssembler(inputCols=list(axes), outputCol="features").transform(written(cells, "cells").coalesce(1))
-    models = [KMeans(k=k, seed=seed, maxIter=50, weightCol="weight").fit(cells) for seed in range(STARTS)]
+    search = inheritable_thread_target(points.sparkSession)(
+        lambda seed: KMeans(k=k, seed=seed, maxIter=50, weightCol="weight").fit(cells)
+    )
+    with ThreadPoolExecutor(STARTS) as pool:
+        models = list(pool.map(search, range(STARTS)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [tuple(centre) for centre in best.clusterCenters()]
 

@@ -127,7 +127,12 @@ def load_runs(
     tagged = tag_rows(keep_first(landed.drop("received_at"), order=("line_no",), scope=("feed_file",)), rules.feed)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     clean = clean_rows(tagged, keep=("feed_file",)).join(eligible, "feed_file", "inner")
-    fresh = not_stored(clean, stored).persist(StorageLevel.MEMORY_AND_DISK)
+    # Ids begin alike; rows are sorted by a hash first, once for the stored ids and for the earliest file.
+    of_id = F.xxhash64("transaction_id")
+    id_key = ["_hash", "transaction_id"]
+    hashed = not_stored(clean.withColumn("_hash", of_id), stored.withColumn("_hash", of_id), id_key)
+    hashed = hashed.persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = hashed.drop("_hash")
     breaks = constraint_breaks(fresh, rules.load)
 
     # Candidate violations and where their ids occur among eligible files: small sets.
@@ -140,7 +145,7 @@ def load_runs(
     accepted = eligible.join(refused, list(_ORDER), "left_anti")
     # A file has one row per id, so the least row is that of the earliest file.
     row = F.struct(*_ORDER, *[c for c in CLEAN_COLUMNS if c != "transaction_id"])
-    first = fresh.join(accepted, list(_ORDER), "left_semi").groupBy("transaction_id").agg(F.min(row).alias("_r"))
+    first = hashed.join(accepted, list(_ORDER), "left_semi").groupBy(*id_key).agg(F.min(row).alias("_r"))
     delivered = first.select("transaction_id", "_r.*")
     appended = delivered.select(*CLEAN_COLUMNS)
     stamp = F.localtimestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp_ntz")
@@ -181,4 +186,4 @@ def load_runs(
         )
     )
     rejects = rejected_rows(tagged).join(files.where("header_ok").select("feed_file"), "feed_file", "left_semi")
-    return LoadRunResult(final, appended, runs, rejects, tagged, fresh, delivered, cached=(suspects, fresh, tagged, files))
+    return LoadRunResult(final, appended, runs, rejects, tagged, fresh, delivered, cached=(suspects, hashed, tagged, files))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import random
+import threading
 
 import numpy as np
 import pytest
 
+from ledgerflow.plans import clusters
 from ledgerflow.plans.clusters import METRICS, cluster_accounts, with_mid_shares
 from ledgerflow.plans.behaviour import segment_overlap
 
@@ -53,6 +55,20 @@ def test_split_is_as_good_as_the_best_of_all(spark):
     assert spend == sorted(spend, reverse=True)
 
 
+def test_searches_for_a_split_run_side_by_side(spark, monkeypatch):
+    draw = random.Random(5)
+    metrics = [(draw.randint(0, 90), draw.randint(1, 9), float(draw.randint(5, 500))) for _ in range(40)]
+    all_started = threading.Barrier(clusters.STARTS, timeout=60)
+
+    class Search(clusters.KMeans):
+        def fit(self, *args):
+            all_started.wait()
+            return super().fit(*args)
+
+    monkeypatch.setattr(clusters, "KMeans", Search)
+    assert {r["cluster"] for r in cluster_accounts(_accounts(spark, metrics)).collect()} == {1, 2, 3, 4}
+
+
 def test_few_distinct_accounts_and_none(spark):
     metrics = [(1, 1, 5.0), (1, 1, 5.0), (9, 2, 7.0), (3, 3, 1.0)]
     clustered = cluster_accounts(_accounts(spark, metrics))
